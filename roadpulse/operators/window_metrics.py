@@ -63,8 +63,8 @@ def with_fit(moments: DataFrame, threshold: float = TREND_THRESHOLD) -> DataFram
     x_varies = F.col("max_x") > F.col("min_x")
     y_varies = F.col("max_cars_per_hour") > F.col("min_cars_per_hour")
     fitted = x_varies & y_varies
-    slope = F.when(fitted, F.col("sxy") / F.col("sxx")).otherwise(F.lit(0.0))
-    r2 = F.when(fitted, F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy")))
+    slope = F.when(fitted, F.coalesce(F.try_divide(F.col("sxy"), F.col("sxx")), F.lit(0.0))).otherwise(F.lit(0.0))
+    r2 = F.when(fitted, F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx") * F.col("syy")))
     return (
         moments.withColumn("slope_per_second", slope)
         .withColumn(
