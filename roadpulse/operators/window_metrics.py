@@ -29,24 +29,34 @@ def windowed_points(readings: DataFrame, size: str = HOUR, slide: str | None = N
     return window_offset(tumbling_window(valid, size, slide))
 
 
-def _moment_aggregates() -> list:
+def moment_expressions() -> list[tuple[str, F.Column]]:
+    """Named aggregate functions of one window: statistics of ``value`` and centred sums of ``x``, ``value``.
+
+    Plain aggregate functions, so they also work as window aggregates with ``.over``.
+    """
     y, x = F.col("value"), F.col("x")
     return [
-        F.count(F.lit(1)).alias("records_count"),
-        F.avg(y).alias("avg_cars_per_hour"),
-        F.min(y).alias("min_cars_per_hour"),
-        F.max(y).alias("max_cars_per_hour"),
-        F.coalesce(F.stddev_samp(y), F.lit(0.0)).alias("stddev_cars_per_hour"),
-        F.regr_avgx(y, x).alias("mean_x"),
-        F.regr_avgy(y, x).alias("mean_y"),
-        F.regr_sxx(y, x).alias("sxx"),
-        F.regr_sxy(y, x).alias("sxy"),
-        F.regr_syy(y, x).alias("syy"),
-        F.min(x).alias("min_x"),
-        F.max(x).alias("max_x"),
+        ("records_count", F.count(F.lit(1))),
+        ("avg_cars_per_hour", F.avg(y)),
+        ("min_cars_per_hour", F.min(y)),
+        ("max_cars_per_hour", F.max(y)),
+        ("stddev_cars_per_hour", F.stddev_samp(y)),
+        ("mean_x", F.regr_avgx(y, x)),
+        ("mean_y", F.regr_avgy(y, x)),
+        ("sxx", F.regr_sxx(y, x)),
+        ("sxy", F.regr_sxy(y, x)),
+        ("syy", F.regr_syy(y, x)),
+        ("min_x", F.min(x)),
+        ("max_x", F.max(x)),
     ]
 
 
+def _moment_aggregates() -> list[F.Column]:
+    # The sample deviation of a single reading is reported as 0.
+    return [(F.coalesce(e, F.lit(0.0)) if n == "stddev_cars_per_hour" else e).alias(n)
+            for n, e in moment_expressions()]
+
+
 def window_moments(readings: DataFrame, size: str = HOUR, slide: str | None = None) -> DataFrame:
     """One row per sensor and window: descriptive statistics and centred regression sums."""
     return windowed_points(readings, size, slide).groupBy(*KEY).agg(*_moment_aggregates())

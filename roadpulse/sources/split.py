@@ -1,0 +1,16 @@
+"""Writing one tagged DataFrame into several tables in a single pass."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_by_destination(tagged: DataFrame, root: str, column: str = "destination",
+                         sort_by: list[str] | None = None) -> None:
+    """Write rows under ``root/<column>=<value>/`` for each destination value, in one job."""
+    df = tagged.sortWithinPartitions(column, *(sort_by or []))
+    df.write.mode("overwrite").partitionBy(column).parquet(root)
+
+
+def read_destination(spark: SparkSession, root: str, value: str, column: str = "destination") -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/{column}={value}")
