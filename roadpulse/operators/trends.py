@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.timeparts import utc_date, utc_hour
 
-HOUR = F.expr("INTERVAL 1 HOUR")
+
+
+def _one_hour() -> F.Column:
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def _hour_index(c: str = "window_start") -> F.Column:
@@ -20,7 +23,7 @@ def _hour_index(c: str = "window_start") -> F.Column:
 
 def trend_transitions(regression: DataFrame) -> DataFrame:
     """Label pairs of the same sensor's windows exactly one hour apart, counted."""
-    a = regression.select("sensor_id", (F.col("window_start") + HOUR).alias("next_start"),
+    a = regression.select("sensor_id", (F.col("window_start") + _one_hour()).alias("next_start"),
                           F.col("trend_label").alias("from_label"))
     b = regression.select("sensor_id", F.col("window_start").alias("next_start"),
                           F.col("trend_label").alias("to_label"))

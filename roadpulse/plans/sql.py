@@ -1,15 +1,29 @@
-"""Reference SQL kept beside the queries it states, for testing them on DuckDB."""
+"""Reference SQL kept beside the queries it states, for testing them on DuckDB.
+
+A file whose first line is ``-- uses: <name>`` reads the result of another
+reference query as a view; :func:`reference_sql` inlines it as a CTE so every
+returned text runs on the base tables alone.
+"""
 
 from __future__ import annotations
 
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """Text of ``<name>.sql`` in this package: a DuckDB query over views named like the tables."""
+def _text(name: str) -> str:
     return resources.files("roadpulse.plans").joinpath(f"{name}.sql").read_text()
 
 
+def reference_sql(name: str) -> str:
+    """Self-contained DuckDB SQL of ``name`` over views named like the stored tables."""
+    text = _text(name)
+    first = text.splitlines()[0] if text else ""
+    if first.startswith("-- uses:"):
+        base = first.split(":", 1)[1].strip()
+        return f"WITH {base} AS (\n{reference_sql(base)}\n)\n{text}"
+    return text
+
+
 def available() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files("roadpulse.plans").iterdir()
                   if p.name.endswith(".sql"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -21,6 +23,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
         s = out[c]
+        if s.dtype == object and any(isinstance(v, datetime.date) for v in s.dropna().head(5)):
+            s = out[c] = pd.to_datetime(s)
         if isinstance(s.dtype, pd.DatetimeTZDtype):
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
         if pd.api.types.is_datetime64_any_dtype(out[c]):
