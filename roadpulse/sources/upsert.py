@@ -1,0 +1,102 @@
+"""Keyed upserts and range replacement on Parquet tables.
+
+``upsert_by_key`` keeps the target partitioned by UTC day and rewrites only the
+days that the updates touch, with Spark's dynamic partition overwrite: the new
+files are staged by the output committer and swapped in when the job commits,
+so a stopped job leaves the previous rows in place. Every touched day holds at
+least one update, so no day ever needs to become empty.
+
+``replace_range`` can empty days, which a partition overwrite cannot express, so
+it writes a complete new version of the table into a fresh folder and switches
+the catalog table's location in one metadata update.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+
+from roadpulse.config import ensure_checkpoint_dir, fresh_work_dir, timestamp_lit
+from roadpulse.functions.timeparts import utc_date
+
+DAY = "day"
+
+
+def with_day(df: DataFrame, time: str) -> DataFrame:
+    return df.withColumn(DAY, utc_date(time))
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return None
+        raise
+
+
+def write_days(df: DataFrame, path: str, sort_by: Sequence[str], files_per_day: int | None = 1) -> None:
+    """Replace the day partitions present in ``df``; other days stay as they are.
+
+    With ``files_per_day`` rows are first spread over that many writers per day
+    (one file each, sorted by ``sort_by``); with ``None`` they are written where they
+    are, without a shuffle, one file per task and day.
+    """
+    if files_per_day:
+        spread = F.pmod(F.xxhash64(*sort_by[:1]), F.lit(files_per_day)) if files_per_day > 1 else F.lit(0)
+        df = df.repartition(DAY, spread)
+    (df.sortWithinPartitions(DAY, *sort_by).write
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path))
+
+
+def upsert_by_key(updates: DataFrame, target: str, key: Sequence[str], time: str,
+                  sort_by: Sequence[str] | None = None) -> None:
+    """Merge ``updates`` into the day-partitioned ``target``: one row per updated key, the update.
+
+    Old rows of an updated key are all replaced (repeats included); rows of other
+    keys are untouched. Days are those of ``time``.
+    """
+    spark = updates.sparkSession
+    ensure_checkpoint_dir(spark)
+    sort_by = list(sort_by or key)
+    staged = with_day(updates, time).checkpoint(eager=True)
+    current = read_if_present(spark, target)
+    if current is not None:
+        days = [r[DAY] for r in staged.select(DAY).distinct().collect()]
+        old = current.where(F.col(DAY).isin(days))
+        kept = old.join(staged.select(*key).distinct(), list(key), "left_anti")
+        merged = kept.unionByName(staged, allowMissingColumns=False).checkpoint(eager=True)
+    else:
+        merged = staged
+    write_days(merged, target, sort_by)
+
+
+def replace_range(spark: SparkSession, table: str, new_rows: DataFrame, column: str, lo: datetime,
+                  hi: datetime, root: str) -> str:
+    """Swap ``table``'s rows with ``column`` in [lo, hi) for ``new_rows`` of that range, atomically.
+
+    Writes the next version below ``root`` and repoints the catalog table at it;
+    returns the new location. Readers of the table see the old or the new version.
+    """
+    in_range = (F.col(column) >= timestamp_lit(lo)) & (F.col(column) < timestamp_lit(hi))
+    current = spark.table(table)
+    cols = current.columns
+    version = current.where(~in_range).unionByName(new_rows.where(in_range).select(*cols))
+    location = f"{root.rstrip('/')}/v-{datetime.now().strftime('%Y%m%dT%H%M%S%f')}"
+    version.sortWithinPartitions("sensor_id", column).write.parquet(location)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+    return location
+
+
+def register_table(spark: SparkSession, table: str, location: str) -> None:
+    """Register an existing Parquet folder as a catalog table (no-op when it already exists)."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{location}'")
+
+
+def fresh_version_root(spark: SparkSession, name: str) -> str:
+    return fresh_work_dir(spark, name)
