@@ -75,6 +75,34 @@ def upsert_by_key(updates: DataFrame, target: str, key: Sequence[str], time: str
     write_days(merged, target, sort_by)
 
 
+def _day_filter(days: list) -> F.Column:
+    known = [d for d in days if d is not None]
+    cond = F.col(DAY).isin(known) if known else F.lit(False)
+    return cond | F.col(DAY).isNull() if None in days else cond
+
+
+def merge_earliest(rows: DataFrame, target: str, key: Sequence[str], order: str, time: str,
+                   sort_by: Sequence[str] | None = None) -> None:
+    """Merge ``rows`` into the day-partitioned ``target`` keeping, per ``key``, the row with least ``order``.
+
+    Keys compare NULL equal to NULL and NaN equal to NaN (Spark grouping
+    semantics). Only the days present in ``rows`` are read and rewritten; merging
+    the same rows again changes nothing.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    staged = with_day(rows, time).checkpoint(eager=True)
+    current = read_if_present(spark, target)
+    both = staged
+    if current is not None:
+        days = [r[DAY] for r in staged.select(DAY).distinct().collect()]
+        both = current.where(_day_filter(days)).select(*staged.columns).unionByName(staged)
+    rest = [c for c in staged.columns if c not in key and c != order and c != DAY]
+    best = both.groupBy(*key, DAY).agg(F.min(F.struct(order, *rest)).alias("_b"))
+    merged = best.select(*key, *[F.col(f"_b.{c}").alias(c) for c in [order, *rest]], DAY)
+    write_days(merged.select(*staged.columns).checkpoint(eager=True), target, list(sort_by or key))
+
+
 def replace_range(spark: SparkSession, table: str, new_rows: DataFrame, column: str, lo: datetime,
                   hi: datetime, root: str) -> str:
     """Swap ``table``'s rows with ``column`` in [lo, hi) for ``new_rows`` of that range, atomically.

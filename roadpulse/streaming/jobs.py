@@ -20,7 +20,7 @@ from roadpulse.operators import checks
 from roadpulse.operators import window_metrics as wm
 from roadpulse.operators.measurements import filter_valid
 from roadpulse.schemas import AGGREGATES, READINGS, REGRESSION, names
-from roadpulse.sources.upsert import DAY, read_if_present, upsert_by_key, with_day
+from roadpulse.sources.upsert import merge_earliest, upsert_by_key
 
 WINDOW_KEY = ["sensor_id", "window_start"]
 COPY_KEY = ["sensor_id", "measured_at", "value"]
@@ -97,28 +97,19 @@ def quality_counts_stream(stream: DataFrame, target: str, checkpoint: str,
 
 
 def dedupe_stream(stream: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Keep the first arrival of every (sensor, time, value); NULL equals NULL and NaN equals NaN.
+    """Keep one row per copy key (sensor, time, value): the earliest received.
 
-    Each batch keeps its earliest copy per key and appends only keys the target
-    does not hold yet. The target is partitioned by day of ``measured_at`` and
-    only the batch's days are read, so the check never scans the whole history.
-    A replayed batch finds its rows already present and appends nothing.
+    NULL equals NULL and NaN equals NaN. Each batch is merged into the target by
+    key, keeping the least ``ingested_at``, so a copy that arrives later but was
+    received earlier still wins. The target is partitioned by day of
+    ``measured_at`` and only the batch's days are read and rewritten; a replayed
+    batch rewrites the same rows and emits no second copy.
     """
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = batch.groupBy(*COPY_KEY).agg(F.min("ingested_at").alias("ingested_at"))
-        first = with_day(first, "measured_at")
-        seen = read_if_present(spark, target)
-        if seen is not None:
-            days = [r[DAY] for r in first.select(DAY).distinct().collect()]
-            known = [d for d in days if d is not None]
-            in_days = F.col(DAY).isin(known) | (F.col(DAY).isNull() if None in days else F.lit(False))
-            seen_keys = seen.where(in_days).select(*[F.col(c).alias(f"_s_{c}") for c in COPY_KEY])
-            cond = [first[c].eqNullSafe(seen_keys[f"_s_{c}"]) for c in COPY_KEY]
-            first = first.join(seen_keys, cond, "left_anti")
-        first.select(*names(READINGS), DAY).write.mode("append").partitionBy(DAY).parquet(target)
-
-    writer = stream.writeStream.foreachBatch(append_new)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_earliest(batch.select(*names(READINGS)), target, COPY_KEY, "ingested_at", "measured_at",
+                       sort_by=["sensor_id", "measured_at"])
+
+    writer = stream.writeStream.foreachBatch(merge)
     return _start(writer, checkpoint, available_now)
 
 
