@@ -9,47 +9,70 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.labels import TREND_THRESHOLD
 from roadpulse.operators import window_metrics as wm
-from roadpulse.operators.measurements import cast_measurements, filter_valid
 
 GLOBAL_ORIGIN = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
+def residual_sigma() -> F.Column:
+    """Residual deviation s = sqrt(SSR / (n - 2)) of a fitted window, from its centred sums.
+
+    With the line through the means, SSR = Syy - Sxy²/Sxx; a window whose x is
+    constant keeps SSR = Syy, one whose value is constant has SSR = 0. NULL below
+    three readings.
+    """
+    x_varies = F.col("max_x") > F.col("min_x")
+    y_varies = F.col("max_cars_per_hour") > F.col("min_cars_per_hour")
+    explained = F.coalesce(F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx")), F.lit(0.0))
+    ssr = (F.when(x_varies & y_varies, F.greatest(F.col("syy") - explained, F.lit(0.0)))
+           .when(y_varies, F.col("syy")).otherwise(F.lit(0.0)))
+    n = F.col("records_count")
+    return F.when(n >= 3, F.sqrt(ssr / (n - 2)))
+
+
 def residual_outliers(readings: DataFrame, size: str = wm.HOUR, k: float = 3.0) -> DataFrame:
     """Valid readings more than ``k`` residual deviations off their window's fitted line.
 
-    Fit, residuals and their deviation s = sqrt(SSR / (n - 2)) are window
-    aggregates over one (sensor, window) partitioning, so the readings are
-    shuffled once and never joined back to the fit. Windows need n >= 3 and s > 0.
+    The fit and its residual deviation come from the partially aggregated window
+    sums (a hot sensor never lands in one task); readings are then joined to
+    their window's fit, a join Spark can split when one window is large.
     """
     pts = wm.windowed_points(readings, size)
-    w = Window.partitionBy("sensor_id", "window_start")
-    rows = pts.select("sensor_id", "measured_at", "value", "window_start", "x",
-                      *[e.over(w).alias(n) for n, e in wm.moment_expressions() if n != "stddev_cars_per_hour"])
-    fit = wm.with_fit(rows, TREND_THRESHOLD)
+    fits = wm.with_fit(pts.groupBy(*wm.KEY).agg(*wm.window_aggregate_columns()), TREND_THRESHOLD) \
+        .select("sensor_id", "window_start", "intercept", "slope_per_second", residual_sigma().alias("_s")) \
+        .where(F.col("_s") > 0)
+    joined = pts.join(fits, ["sensor_id", "window_start"])
     fitted = F.col("intercept") + F.col("slope_per_second") * F.col("x")
-    res = fit.withColumn("fitted", fitted).withColumn("residual", F.col("value") - F.col("fitted"))
-    ssr = F.sum(F.col("residual") * F.col("residual")).over(w)
-    s = F.when(F.col("records_count") >= 3, F.sqrt(ssr / (F.col("records_count") - 2)))
-    res = res.withColumn("_s", s)
-    return res.where((F.col("_s") > 0) & (F.abs("residual") > F.lit(k) * F.col("_s"))).select(
+    out = joined.withColumn("fitted", fitted).withColumn("residual", F.col("value") - F.col("fitted"))
+    return out.where(F.abs("residual") > F.lit(k) * F.col("_s")).select(
         "sensor_id", "measured_at", "value", "window_start", "fitted", "residual")
 
 
 def global_vs_local_fit(readings: DataFrame, origin: datetime = GLOBAL_ORIGIN) -> DataFrame:
-    """Per sensor: slope and R² of one line over all readings, and the mean R² of its hourly fits."""
-    valid = filter_valid(cast_measurements(readings.select("sensor_id", "measured_at", "value")))
-    x = (F.unix_seconds("measured_at") - F.lit(int(origin.timestamp()))).cast("double")
-    pts = valid.select("sensor_id", x.alias("x"), F.col("value").alias("y"))
-    g = pts.groupBy("sensor_id").agg(
-        F.regr_sxx("y", "x").alias("sxx"), F.regr_sxy("y", "x").alias("sxy"), F.regr_syy("y", "x").alias("syy"),
-        (F.max("x") > F.min("x")).alias("vx"), (F.max("y") > F.min("y")).alias("vy"))
-    ok = F.col("vx") & F.col("vy")
-    g = g.select(
-        "sensor_id",
-        F.when(ok, F.coalesce(F.try_divide(F.col("sxy"), F.col("sxx")), F.lit(0.0))).otherwise(0.0).alias("global_slope"),
-        F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.coalesce(
-            F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx") * F.col("syy")), F.lit(0.0))))).otherwise(0.0)
-        .alias("global_r2"))
-    local = wm.local_regression(readings).groupBy("sensor_id").agg(
+    """Per sensor: slope and R² of one line over all readings, and the mean R² of its hourly fits.
+
+    One scan: the hourly centred sums are merged per sensor with the parallel
+    (Chan) update, after moving each window's x mean onto the global origin.
+    """
+    hourly = wm.with_fit(wm.window_moments(readings))
+    offset = (F.unix_seconds("window_start") - F.lit(int(origin.timestamp()))).cast("double")
+    w = hourly.select("sensor_id", "records_count", "r2_score", "sxx", "sxy", "syy",
+                      (F.col("mean_x") + offset).alias("mx"), F.col("mean_y").alias("my"),
+                      (F.col("min_x") + offset).alias("x0"), (F.col("max_x") + offset).alias("x1"),
+                      F.col("min_cars_per_hour").alias("y0"), F.col("max_cars_per_hour").alias("y1"))
+    per = Window.partitionBy("sensor_id")
+    n_total = F.sum("records_count").over(per)
+    w = w.withColumn("sensor_mx", F.sum(F.col("records_count") * F.col("mx")).over(per) / n_total) \
+         .withColumn("sensor_my", F.sum(F.col("records_count") * F.col("my")).over(per) / n_total)
+    dx, dy, n = F.col("mx") - F.col("sensor_mx"), F.col("my") - F.col("sensor_my"), F.col("records_count")
+    g = w.groupBy("sensor_id").agg(
+        (F.sum("sxx") + F.sum(n * dx * dx)).alias("sxx"),
+        (F.sum("sxy") + F.sum(n * dx * dy)).alias("sxy"),
+        (F.sum("syy") + F.sum(n * dy * dy)).alias("syy"),
+        (F.max("x1") > F.min("x0")).alias("vx"), (F.max("y1") > F.min("y0")).alias("vy"),
         F.avg("r2_score").alias("mean_local_r2"), F.count(F.lit(1)).alias("windows"))
-    return g.join(local, "sensor_id").select("sensor_id", "global_slope", "global_r2", "mean_local_r2", "windows")
+    ok = F.col("vx") & F.col("vy")
+    slope = F.when(ok, F.coalesce(F.try_divide(F.col("sxy"), F.col("sxx")), F.lit(0.0))).otherwise(0.0)
+    r2 = F.coalesce(F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx") * F.col("syy")), F.lit(0.0))
+    return g.select("sensor_id", slope.alias("global_slope"),
+                    F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(0.0), r2))).otherwise(0.0).alias("global_r2"),
+                    "mean_local_r2", "windows")

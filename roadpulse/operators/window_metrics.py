@@ -51,7 +51,7 @@ def moment_expressions() -> list[tuple[str, F.Column]]:
     ]
 
 
-def _moment_aggregates() -> list[F.Column]:
+def window_aggregate_columns() -> list[F.Column]:
     # The sample deviation of a single reading is reported as 0.
     return [(F.coalesce(e, F.lit(0.0)) if n == "stddev_cars_per_hour" else e).alias(n)
             for n, e in moment_expressions()]
@@ -59,7 +59,7 @@ def _moment_aggregates() -> list[F.Column]:
 
 def window_moments(readings: DataFrame, size: str = HOUR, slide: str | None = None) -> DataFrame:
     """One row per sensor and window: descriptive statistics and centred regression sums."""
-    return windowed_points(readings, size, slide).groupBy(*KEY).agg(*_moment_aggregates())
+    return windowed_points(readings, size, slide).groupBy(*KEY).agg(*window_aggregate_columns())
 
 
 def with_fit(moments: DataFrame, threshold: float = TREND_THRESHOLD) -> DataFrame:

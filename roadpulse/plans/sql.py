@@ -20,7 +20,13 @@ def reference_sql(name: str) -> str:
     first = text.splitlines()[0] if text else ""
     if first.startswith("-- uses:"):
         base = first.split(":", 1)[1].strip()
-        return f"WITH {base} AS (\n{reference_sql(base)}\n)\n{text}"
+        lines = text.splitlines()
+        comments = [ln for ln in lines if ln.startswith("--")]
+        body = "\n".join(ln for ln in lines if not ln.startswith("--")).lstrip()
+        cte = f"{base} AS (\n{reference_sql(base)}\n)"
+        if body[:4].upper() == "WITH":
+            return "\n".join(comments) + f"\nWITH {cte},\n{body[4:].lstrip()}"
+        return "\n".join(comments) + f"\nWITH {cte}\n{body}"
     return text
 
 
