@@ -57,11 +57,17 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
         "kind", F.when(F.col("distinct_values") <= 1, F.lit("repeat")).otherwise(F.lit("conflict")))
 
 
+def latest_per_instant(valid: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """One row per (sensor, time) of already valid rows: the latest received, ties to the greater value."""
+    keys = ["sensor_id", *(extra_keys or []), "measured_at"]
+    best = F.max(F.struct("ingested_at", "value")).alias("b")
+    return valid.groupBy(*keys).agg(best).select(
+        *keys, F.col("b.value").alias("value"), F.col("b.ingested_at").alias("ingested_at"))
+
+
 def dedupe_readings(readings: DataFrame) -> DataFrame:
     """One valid reading per (sensor, time): the latest received, ties to the greater value."""
-    best = F.max(F.struct("ingested_at", "value")).alias("b")
-    return filter_valid(readings).groupBy("sensor_id", "measured_at").agg(best).select(
-        "sensor_id", "measured_at", F.col("b.value").alias("value"), F.col("b.ingested_at").alias("ingested_at"))
+    return latest_per_instant(filter_valid(readings))
 
 
 def late_arrivals(readings: DataFrame) -> DataFrame:

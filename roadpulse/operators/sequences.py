@@ -30,6 +30,20 @@ Boundary = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
 BUCKET_SECONDS = 3600
 
 
+def _bucket(order: str, bucket_seconds: int) -> Column:
+    return F.floor(F.unix_micros(order) / F.lit(bucket_seconds * 1_000_000))
+
+
+def bucket_by_time(df: DataFrame, key: str = "sensor_id", order: str = "measured_at",
+                   bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Adds the time bucket ``_b`` and hash-partitions by (key, bucket).
+
+    Aggregating to instant grain and the ordered work of :func:`with_segments`
+    then share this one shuffle.
+    """
+    return df.withColumn("_b", _bucket(order, bucket_seconds)).repartition(key, "_b")
+
+
 def with_segments(df: DataFrame, boundary: Boundary, key: str = "sensor_id", order: str = "measured_at",
                   carry: Sequence[str] = (), bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Adds ``prev_<order>``, ``prev_<c>`` for ``carry``, ``is_start`` and ``segment_start``.
@@ -40,8 +54,7 @@ def with_segments(df: DataFrame, boundary: Boundary, key: str = "sensor_id", ord
     segment start at or before the row (NULL before the first start).
     """
     fields = [order, *carry]
-    b = F.floor(F.unix_micros(order) / F.lit(bucket_seconds * 1_000_000))
-    rows = df.withColumn("_b", b)
+    rows = df if "_b" in df.columns else df.withColumn("_b", _bucket(order, bucket_seconds))
     inner = Window.partitionBy(key, "_b").orderBy(order)
     running = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_pos", F.row_number().over(inner))
@@ -51,11 +64,15 @@ def with_segments(df: DataFrame, boundary: Boundary, key: str = "sensor_id", ord
     rows = rows.withColumn("_inner_start", inner_start)
     rows = rows.withColumn("_inner_seg", F.max(F.when(F.col("_inner_start"), F.col(order))).over(running))
 
+    # min/max and min_by/max_by of primitive columns keep this a hash aggregate.
     summary = rows.groupBy(key, "_b").agg(
-        F.min(F.struct(*fields)).alias("_first"),
-        F.max(F.struct(*fields)).alias("_last"),
+        F.min(order).alias(f"_f_{order}"), F.max(order).alias(f"_l_{order}"),
+        *[F.min_by(c, order).alias(f"_f_{c}") for c in carry],
+        *[F.max_by(c, order).alias(f"_l_{c}") for c in carry],
         F.max(F.when(F.col("_inner_start"), F.col(order))).alias("_inner_max"),
-    )
+    ).select(key, "_b", "_inner_max",
+             F.struct(*[F.col(f"_f_{c}").alias(c) for c in fields]).alias("_first"),
+             F.struct(*[F.col(f"_l_{c}").alias(c) for c in fields]).alias("_last"))
     across = Window.partitionBy(key).orderBy("_b")
     summary = summary.withColumn("_prev_last", F.lag("_last").over(across))
     first_starts = boundary(lambda c: F.col(f"_prev_last.{c}"), lambda c: F.col(f"_first.{c}"))
@@ -83,7 +100,8 @@ def _seconds_between(later: Column, earlier: Column) -> Column:
 
 def reporting_gaps(instants: DataFrame, min_gap_seconds: float = 600.0) -> DataFrame:
     """Consecutive distinct instants of a sensor more than ``min_gap_seconds`` apart."""
-    seq = with_segments(instants.select("sensor_id", "measured_at"), lambda prev, cur: F.lit(False))
+    cols = ["sensor_id", "measured_at"] + (["_b"] if "_b" in instants.columns else [])
+    seq = with_segments(instants.select(*cols), lambda prev, cur: F.lit(False))
     gap = _seconds_between(F.col("measured_at"), F.col("prev_measured_at"))
     return seq.where(gap > min_gap_seconds).select(
         "sensor_id", F.col("prev_measured_at").alias("gap_start"), F.col("measured_at").alias("gap_end"),
@@ -112,7 +130,8 @@ def zero_runs(instants: DataFrame, min_readings: int = 3) -> DataFrame:
     def starts(prev, cur):
         return (cur("value") == 0.0) & (prev("value").isNull() | (prev("value") != 0.0))
 
-    seq = with_segments(instants.select("sensor_id", "measured_at", "value"), starts, carry=["value"])
+    cols = ["sensor_id", "measured_at", "value"] + (["_b"] if "_b" in instants.columns else [])
+    seq = with_segments(instants.select(*cols), starts, carry=["value"])
     runs = seq.where(F.col("value") == 0.0).groupBy("sensor_id", "segment_start").agg(
         F.min("measured_at").alias("outage_start"), F.max("measured_at").alias("outage_end"),
         F.count(F.lit(1)).alias("zero_readings"))

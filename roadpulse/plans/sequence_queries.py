@@ -17,8 +17,8 @@ MIN_OUTAGE_READINGS = 3
 
 def _instants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid readings collapsed to one row per (sensor, time) with their count and sum."""
-    valid = filter_valid(read_readings(spark, tables_dir))
-    return valid.groupBy("sensor_id", "measured_at").agg(
+    valid = sequences.bucket_by_time(filter_valid(read_readings(spark, tables_dir)))
+    return valid.groupBy("sensor_id", "_b", "measured_at").agg(
         F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"))
 
 
@@ -39,7 +39,8 @@ def session_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def outage_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = profiling.dedupe_readings(read_readings(spark, tables_dir, with_arrival=True))
+    valid = sequences.bucket_by_time(filter_valid(read_readings(spark, tables_dir, with_arrival=True)))
+    latest = profiling.latest_per_instant(valid, extra_keys=["_b"])
     return sequences.zero_runs(latest, MIN_OUTAGE_READINGS)
 
 
