@@ -43,8 +43,10 @@ def split_prepared_files(spark: SparkSession, tables_dir: str, max_rows: int = S
 
 def load_measurements_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the prepared rows to the typed measurements table (created when absent)."""
-    location = fresh_work_dir(spark, "load_measurements_table") + "/measurements_history"
-    table = create_table(spark, "measurements_history", location)
+    work = fresh_work_dir(spark, "load_measurements_table")
+    location = f"{work}/measurements_history"
+    # A database of its own per run, so an earlier run's table is never the one appended to.
+    table = create_table(spark, "measurements_history", location, database=f"roadpulse_{work[-32:]}")
     append_sorted(prepared(spark, tables_dir), table, "measurements_history")
     return spark.read.schema(MEASUREMENTS).parquet(location)
 
