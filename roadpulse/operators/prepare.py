@@ -57,6 +57,28 @@ class Preparation:
         return Period(self.start, self.months)
 
 
+def parse_measurements(raw: DataFrame, time_format: str | None = None) -> DataFrame:
+    """Parse ``measured_at`` and ``value`` text; drop rows where either fails.
+
+    A missing sensor id does not drop the row. Other columns are kept as they are.
+    """
+    rest = [c for c in raw.columns if c not in ("measured_at", "value")]
+    parsed = raw.select(*rest, parse_utc_timestamp(F.col("measured_at").cast("string"), time_format).alias("measured_at"),
+                        parse_decimal(F.col("value").cast("string")).alias("value"))
+    return parsed.where(F.col("measured_at").isNotNull() & F.col("value").isNotNull())
+
+
+def filter_period(df: DataFrame, start: date, months: int = 5, time: str = "measured_at") -> DataFrame:
+    """Keep rows in [first of ``start``'s month, that plus ``months`` months)."""
+    p = Period(start, months)
+    return df.where((F.col(time) >= timestamp_lit(p.first)) & (F.col(time) < timestamp_lit(p.end)))
+
+
+def drop_outages(df: DataFrame, min_value: float = 1.0, value: str = "value") -> DataFrame:
+    """Keep ``value >= min_value``, removing the zeros detectors report during outages."""
+    return df.where(F.col(value) >= F.lit(min_value))
+
+
 def parsed_lines(raw: DataFrame, prep: Preparation, keep: Sequence[str] = ()) -> DataFrame:
     """Raw lines with parsed ``_t`` and ``_v`` and the first drop ``reason`` (NULL when kept)."""
     cols = require_columns(raw, list(FEED_COLUMNS) + [c for c in keep if c not in FEED_COLUMNS]).columns

@@ -154,11 +154,12 @@ def frequent_sensors(readings: DataFrame, min_share: float = 0.05) -> DataFrame:
     """Sensors holding at least ``min_share`` of all rows with a sensor id (the hot keys).
 
     Per-sensor counts come from a partially aggregated group-by; the total is a
-    scalar subquery, so nothing is collected to the driver.
+    scalar subquery over those counts (Spark reuses their shuffle), so the
+    readings are scanned once and nothing is collected to the driver.
     """
     keyed = readings.where(F.col("sensor_id").isNotNull())
-    total = keyed.agg(F.count(F.lit(1))).scalar()
     counts = keyed.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.agg(F.sum("rows")).scalar()
     return counts.select("sensor_id", (F.col("rows") / total).alias("share_estimate")) \
         .where(F.col("share_estimate") >= min_share)
 

@@ -37,6 +37,21 @@ def metric_series(table: DataFrame, metric: str, sensors: Sequence[int], lo: dat
     ).orderBy("time", "metric")
 
 
+def avg_series(aggregates: DataFrame, sensors: Sequence[int], lo: datetime, hi: datetime) -> DataFrame:
+    """Stored mean intensity per window as chart series."""
+    return metric_series(aggregates, "avg_cars_per_hour", sensors, lo, hi)
+
+
+def slope_series(regression: DataFrame, sensors: Sequence[int], lo: datetime, hi: datetime) -> DataFrame:
+    """Stored local slope per window as chart series."""
+    return metric_series(regression, "slope_per_second", sensors, lo, hi)
+
+
+def r2_series(regression: DataFrame, sensors: Sequence[int], lo: datetime, hi: datetime) -> DataFrame:
+    """Stored R² per window as chart series."""
+    return metric_series(regression, "r2_score", sensors, lo, hi)
+
+
 def trend_distribution(regression: DataFrame, sensors: Sequence[int]) -> DataFrame:
     """Stored windows per label, largest first; absent labels give no row."""
     return (

@@ -94,8 +94,13 @@ def window_metrics(readings: DataFrame, size: str = HOUR, threshold: float = TRE
     return with_fit(window_moments(readings, size, slide), threshold)
 
 
+def stamp_time(df: DataFrame, name: str = "calculated_at", at: datetime | None = None) -> DataFrame:
+    """Adds the run time (whole seconds, UTC; ``at`` when given) as column ``name``."""
+    return df.withColumn(name, timestamp_lit(run_timestamp(at)))
+
+
 def _stamp(df: DataFrame, run_at: datetime | None) -> DataFrame:
-    return df.withColumn("calculated_at", timestamp_lit(run_timestamp(run_at)))
+    return stamp_time(df, "calculated_at", run_at)
 
 
 def aggregates_table(metrics: DataFrame, run_at: datetime | None = None) -> DataFrame:
@@ -131,6 +136,12 @@ def regression_moments(readings: DataFrame, size: str = HOUR) -> DataFrame:
     )
 
 
+def distinct_sensors(readings: DataFrame) -> DataFrame:
+    """Distinct non-NULL sensor ids, ascending."""
+    ids = readings.select("sensor_id")
+    return ids.where(F.col("sensor_id").isNotNull()).distinct().orderBy("sensor_id")
+
+
 def sliding_window_regression(readings: DataFrame, size: str = HOUR, slide: str = "15 minutes",
                               threshold: float = TREND_THRESHOLD) -> DataFrame:
     """Local regression over overlapping windows; x is measured from each window's own start."""

@@ -20,18 +20,18 @@ RECONCILE_TO = datetime(2025, 4, 16, tzinfo=timezone.utc)
 
 
 def avg_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.metric_series(read_table(spark, tables_dir, "stored_aggregates"), "avg_cars_per_hour",
-                                 REPORT_SENSORS, REPORT_FROM, REPORT_TO)
+    return reports.avg_series(read_table(spark, tables_dir, "stored_aggregates"),
+                              REPORT_SENSORS, REPORT_FROM, REPORT_TO)
 
 
 def slope_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.metric_series(read_table(spark, tables_dir, "stored_regression"), "slope_per_second",
-                                 REPORT_SENSORS, REPORT_FROM, REPORT_TO)
+    return reports.slope_series(read_table(spark, tables_dir, "stored_regression"),
+                                REPORT_SENSORS, REPORT_FROM, REPORT_TO)
 
 
 def r2_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.metric_series(read_table(spark, tables_dir, "stored_regression"), "r2_score",
-                                 REPORT_SENSORS, REPORT_FROM, REPORT_TO)
+    return reports.r2_series(read_table(spark, tables_dir, "stored_regression"),
+                             REPORT_SENSORS, REPORT_FROM, REPORT_TO)
 
 
 def trend_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
