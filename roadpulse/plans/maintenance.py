@@ -7,7 +7,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roadpulse.config import fresh_work_dir, run_timestamp, timestamp_lit
 from roadpulse.functions.timeparts import hour_window_start
@@ -18,11 +17,6 @@ from roadpulse.sources.tables import read_readings
 from roadpulse.sources.upsert import DAY, read_if_present, replace_range, upsert_by_key, with_day, write_days
 
 REGRESSION_KEY = ["sensor_id", "window_start", "window_end"]
-# One row per committed incremental run: the last ingested_at it covered, in epoch microseconds.
-PROGRESS = T.StructType([
-    T.StructField("cut_micros", T.LongType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
 
 
 def replace_regression_range(spark: SparkSession, table: str, readings: DataFrame, lo: datetime,
@@ -71,16 +65,33 @@ def incremental_regression_run(readings: DataFrame, target: str, progress_path:
     cut = arrived.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
     if cut is None:
         return prev
-    touched = filter_valid(arrived).select(
-        "sensor_id", hour_window_start("measured_at").alias("window_start")).distinct()
-    received = readings.where(F.unix_micros("ingested_at") <= F.lit(cut))
+    touched = touched_windows(arrived)
+    span = touched.agg(F.min(F.unix_micros("window_start")), F.max(F.unix_micros("window_start"))).first()
+    if span[0] is None:  # only invalid rows arrived
+        _commit_cut(spark, progress_path, cut, run_at)
+        return cut
+    hour = 3_600_000_000
+    # Only readings inside the touched windows' time span can matter: a pushed-down range.
+    received = readings.where((F.unix_micros("ingested_at") <= F.lit(cut))
+                              & (F.col("measured_at") >= F.timestamp_micros(F.lit(span[0])))
+                              & (F.col("measured_at") < F.timestamp_micros(F.lit(span[1] + hour))))
     affected = received.withColumn("window_start", hour_window_start("measured_at")) \
         .join(touched, ["sensor_id", "window_start"], "left_semi").drop("window_start")
     upsert_regression(wm.local_regression(affected, run_at=run_at), target)
+    _commit_cut(spark, progress_path, cut, run_at)
+    return cut
+
+
+def touched_windows(arrived: DataFrame) -> DataFrame:
+    """Distinct (sensor, hour window) of the valid readings among ``arrived``."""
+    return filter_valid(arrived).select(
+        "sensor_id", hour_window_start("measured_at").alias("window_start")).distinct()
+
+
+def _commit_cut(spark: SparkSession, progress_path: str, cut: int, run_at: datetime | None) -> None:
     stamp = spark.range(1).select(F.lit(cut).alias("cut_micros"),
                                   timestamp_lit(run_timestamp(run_at)).alias("committed_at"))
     stamp.write.mode("append").parquet(progress_path)
-    return cut
 
 
 def write_measurements_by_day(readings: DataFrame, target: str) -> None:
