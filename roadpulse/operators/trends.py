@@ -106,3 +106,21 @@ def hour_of_day_trend_share(regression: DataFrame) -> DataFrame:
         F.count_if(lab == "stable").alias("stable"))
     return g.withColumn("windows", F.col("growing") + F.col("falling") + F.col("stable")).withColumn(
         "growing_share", F.try_divide(F.col("growing").cast("double"), F.col("windows").cast("double")))
+
+
+def sensor_day_report(metrics: DataFrame) -> DataFrame:
+    """Per sensor and UTC day: windows by trend label, mean R² and reading-weighted mean intensity.
+
+    ``metrics`` holds one row per sensor window with statistics and fit (window_metrics).
+    """
+    lab = F.col("trend_label")
+    n = F.col("records_count")
+    return metrics.groupBy("sensor_id", utc_date("window_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.count_if(lab == "growing").alias("growing"),
+        F.count_if(lab == "falling").alias("falling"),
+        F.count_if(lab == "stable").alias("stable"),
+        F.avg("r2_score").alias("mean_r2"),
+        F.sum(n).alias("valid_readings"),
+        (F.sum(F.col("avg_cars_per_hour") * n) / F.sum(n)).alias("avg_cars_per_hour"),
+    )

@@ -78,3 +78,8 @@ def residual_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def global_vs_local_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_quality.global_vs_local_fit(read_readings(spark, tables_dir))
+
+
+def sensor_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily review per sensor: hourly windows by label, mean R² and mean intensity."""
+    return trends.sensor_day_report(wm.window_metrics(read_readings(spark, tables_dir)))
