@@ -22,12 +22,17 @@ def _hour_index(c: str = "window_start") -> F.Column:
 
 
 def trend_transitions(regression: DataFrame) -> DataFrame:
-    """Label pairs of the same sensor's windows exactly one hour apart, counted."""
-    a = regression.select("sensor_id", (F.col("window_start") + _one_hour()).alias("next_start"),
-                          F.col("trend_label").alias("from_label"))
-    b = regression.select("sensor_id", F.col("window_start").alias("next_start"),
-                          F.col("trend_label").alias("to_label"))
-    return a.join(b, ["sensor_id", "next_start"]).groupBy("from_label", "to_label").agg(
+    """Label pairs of the same sensor's windows exactly one hour apart, counted.
+
+    ``lead`` over each sensor's hourly rows (their number is bounded by the hours
+    in the data, not by the readings) replaces a self-join, so the windows are
+    computed once.
+    """
+    w = Window.partitionBy("sensor_id").orderBy("window_start")
+    pairs = regression.select(
+        "sensor_id", "window_start", F.col("trend_label").alias("from_label"),
+        F.lead("window_start").over(w).alias("_next"), F.lead("trend_label").over(w).alias("to_label"))
+    return pairs.where(F.col("_next") == F.col("window_start") + _one_hour()).groupBy("from_label", "to_label").agg(
         F.count(F.lit(1)).alias("transitions"))
 
 
