@@ -16,6 +16,7 @@ def _t(s: str) -> datetime:
     return datetime.fromisoformat("2024-01-01 " + s).replace(tzinfo=timezone.utc)
 
 
+# Made-up readings for the golden windows: sensor, time on 2024-01-01 (UTC), value.
 GOLDEN = [
     (1, "00:00:00", 100.0), (1, "00:10:00", 160.0), (1, "00:20:00", 220.0),
     (1, "01:00:00", 70.0),
@@ -25,6 +26,7 @@ GOLDEN = [
     (5, "00:00:00", 1.0), (5, "00:00:01", 3.0), (5, "00:00:02", 2.0),
     (6, "00:00:00", 0.0), (6, "00:01:40", 1.0),
 ]
+# Made-up invalid rows that must not change any window.
 DIRTY = [(None, "00:00:00", 1.0), (1, None, 1.0), (1, "00:05:00", None), (1, "00:06:00", -5.0),
          (1, "00:07:00", float("nan")), (1, "00:08:00", float("inf"))]
 
