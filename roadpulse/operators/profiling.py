@@ -135,7 +135,7 @@ def rollup_stats(readings: DataFrame) -> DataFrame:
     return rolled.select(level.alias("level"), "sensor_id", "day", "readings", "avg_value", "min_value", "max_value")
 
 
-def approx_hourly_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_hourly_quantiles(readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per sensor and hour: exact count, approximate median and 95th percentile (rank error <= n/accuracy)."""
     pts = filter_valid(readings).withColumn("window_start", hour_window_start("measured_at"))
     q = F.percentile_approx("value", [0.5, 0.95], accuracy)
