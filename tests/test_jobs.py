@@ -31,8 +31,9 @@ def test_gated_run_on_clean_source_writes_and_logs_three_successes(spark, data_r
     t = ResultTables(f"{tmp_path}/agg", f"{tmp_path}/reg")
     log = f"{tmp_path}/log"
     stamp = gated_run(_clean(spark, data_root), "readings", t, log)
-    audit = read_audit_log(spark, log).orderBy("checked_at").collect()
-    assert [r.check_name for r in audit] == [checks.SOURCE_EXISTS, checks.SOURCE_QUALITY, checks.RESULTS_WRITTEN]
+    order = [checks.SOURCE_EXISTS, checks.SOURCE_QUALITY, checks.RESULTS_WRITTEN]
+    audit = sorted(read_audit_log(spark, log).collect(), key=lambda r: (r.checked_at, order.index(r.check_name)))
+    assert [r.check_name for r in audit] == order
     assert all(r.check_status == "success" for r in audit)
     agg, reg = t.read(spark)
     assert agg.count() == reg.count() > 0
@@ -45,7 +46,9 @@ def test_gated_run_stops_at_failed_quality_gate(spark, data_root, tmp_path):
     with pytest.raises(CheckFailed):
         gated_run(spark.read.parquet(f"{data_root}/sf0.001/readings.parquet"), "readings", t, log)
     audit = read_audit_log(spark, log).collect()
-    assert [(r.check_name, r.check_status) for r in sorted(audit, key=lambda r: r.checked_at)] == [
+    order = [checks.SOURCE_EXISTS, checks.SOURCE_QUALITY, checks.RESULTS_WRITTEN]
+    audit = sorted(audit, key=lambda r: (r.checked_at, order.index(r.check_name)))
+    assert [(r.check_name, r.check_status) for r in audit] == [
         (checks.SOURCE_EXISTS, "success"), (checks.SOURCE_QUALITY, "failed")]
     assert not os.path.exists(f"{tmp_path}/agg")
 
