@@ -215,3 +215,11 @@ def test_upsert_by_key_keeps_unrelated_repeats(spark, tmp_path):
     upsert_by_key(spark.createDataFrame([(2, t0, 6.0)], "k long, t timestamp, v double"), f"{tmp_path}/u", ["k"], "t")
     got = sorted((r.k, r.v) for r in spark.read.parquet(f"{tmp_path}/u").collect())
     assert got == [(1, 1.0), (1, 1.0), (2, 6.0)]
+
+
+def test_single_scan_source_checks_equal_the_separate_gates(spark, data_root):
+    for df in (spark.read.parquet(f"{data_root}/odd/readings.parquet"), _clean(spark, data_root),
+               spark.createDataFrame([], READINGS)):
+        both = [tuple(r)[1:] for r in checks.source_checks(df, "readings").orderBy("position").collect()]
+        alone = [tuple(checks.check_source_exists(df, "readings").first()), tuple(checks.check_source_quality(df).first())]
+        assert both == alone
