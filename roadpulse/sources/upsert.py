@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from roadpulse.config import ensure_checkpoint_dir, fresh_work_dir, timestamp_lit
+from roadpulse.config import ensure_checkpoint_dir, timestamp_lit
 from roadpulse.functions.timeparts import utc_date
 
 DAY = "day"
@@ -124,7 +124,3 @@ def replace_range(spark: SparkSession, table: str, new_rows: DataFrame, column:
 def register_table(spark: SparkSession, table: str, location: str) -> None:
     """Register an existing Parquet folder as a catalog table (no-op when it already exists)."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{location}'")
-
-
-def fresh_version_root(spark: SparkSession, name: str) -> str:
-    return fresh_work_dir(spark, name)

@@ -223,3 +223,31 @@ def test_single_scan_source_checks_equal_the_separate_gates(spark, data_root):
         both = [tuple(r)[1:] for r in checks.source_checks(df, "readings").orderBy("position").collect()]
         alone = [tuple(checks.check_source_exists(df, "readings").first()), tuple(checks.check_source_quality(df).first())]
         assert both == alone
+
+
+def test_csv_columns_bind_by_name_and_split_bound_holds(spark, tmp_path):
+    from roadpulse.sources.csv import read_csv, split_csv
+    src = f"{tmp_path}/export.csv"
+    # Made-up export: columns in another order plus an extra column.
+    with open(src, "w") as f:
+        f.write("value,lane,measured_at,sensor_id\n")
+        f.write("10,1,2023-02-01 00:00:00,9\n")
+        f.write("20,2,2023-03-31 12:00:00,9\n")
+        f.write("abc,2,2023-03-31 12:00:00,9\n")
+    raw = read_csv(spark, src)
+    prepared = prep_ops.virtual_sensors(raw, prep_ops.Preparation(start=date(2023, 2, 1)))
+    assert sorted(tuple(r) for r in prepared.collect()) == [
+        (1, datetime(2023, 2, 1), 10.0), (2, datetime(2023, 3, 3, 12), 20.0)]
+    split_csv(prepared.repartition(1), f"{tmp_path}/parts", max_rows=1)
+    files = glob.glob(f"{tmp_path}/parts/*.csv")
+    assert len(files) == 2 and all(len(open(p).read().splitlines()) == 2 for p in files)
+
+
+def test_create_tables_declares_the_four_tables(spark, tmp_path):
+    from roadpulse.sources.catalog import create_tables
+    names = create_tables(spark, str(tmp_path), database="declared")
+    assert set(names) == {"measurements_history", "traffic_window_aggregates", "traffic_local_regression",
+                          "pipeline_quality_checks"}
+    cols = spark.table(names["traffic_local_regression"]).columns
+    assert cols[-2:] == ["trend_label", "calculated_at"]
+    create_tables(spark, str(tmp_path), database="declared")  # idempotent
