@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadpulse.config import fresh_work_dir, run_timestamp, timestamp_lit
 from roadpulse.functions.timeparts import hour_window_start
 from roadpulse.operators import window_metrics as wm
-from roadpulse.operators.measurements import filter_valid
+from roadpulse.operators.measurements import filter_valid, is_valid_reading
 from roadpulse.schemas import REGRESSION, names
 from roadpulse.sources.tables import read_readings
 from roadpulse.sources.upsert import DAY, read_if_present, replace_range, upsert_by_key, with_day, write_days
@@ -62,19 +62,20 @@ def incremental_regression_run(readings: DataFrame, target: str, progress_path:
         arrived = arrived.where(F.unix_micros("ingested_at") > F.lit(prev))
     if until is not None:
         arrived = arrived.where(F.col("ingested_at") <= timestamp_lit(until))
-    cut = arrived.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
+    # One pass over the new rows: the cut point and the time span of the windows they touch.
+    ws = F.when(is_valid_reading(), F.unix_micros(hour_window_start("measured_at")))
+    cut, lo, hi = arrived.agg(F.max(F.unix_micros("ingested_at")), F.min(ws), F.max(ws)).first()
     if cut is None:
         return prev
-    touched = touched_windows(arrived)
-    span = touched.agg(F.min(F.unix_micros("window_start")), F.max(F.unix_micros("window_start"))).first()
-    if span[0] is None:  # only invalid rows arrived
+    if lo is None:  # only invalid rows arrived
         _commit_cut(spark, progress_path, cut, run_at)
         return cut
+    touched = touched_windows(arrived)
     hour = 3_600_000_000
     # Only readings inside the touched windows' time span can matter: a pushed-down range.
     received = readings.where((F.unix_micros("ingested_at") <= F.lit(cut))
-                              & (F.col("measured_at") >= F.timestamp_micros(F.lit(span[0])))
-                              & (F.col("measured_at") < F.timestamp_micros(F.lit(span[1] + hour))))
+                              & (F.col("measured_at") >= F.timestamp_micros(F.lit(lo)))
+                              & (F.col("measured_at") < F.timestamp_micros(F.lit(hi + hour))))
     affected = received.withColumn("window_start", hour_window_start("measured_at")) \
         .join(touched, ["sensor_id", "window_start"], "left_semi").drop("window_start")
     upsert_regression(wm.local_regression(affected, run_at=run_at), target)
