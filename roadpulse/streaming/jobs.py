@@ -58,10 +58,17 @@ def _window_upsert(target: str, schema_names: list[str]):
     return upsert
 
 
+def _retained(stream: DataFrame, retention: str | None) -> DataFrame:
+    """Without ``retention`` every window stays open for late rows (state grows with the windows);
+    with it, windows older than the event-time watermark minus ``retention`` are closed and rows for
+    them are dropped."""
+    return stream if retention is None else stream.withWatermark("measured_at", retention)
+
+
 def window_aggregates_stream(stream: DataFrame, target: str, checkpoint: str, size: str = wm.HOUR,
-                             available_now: bool = False) -> StreamingQuery:
-    """Hourly statistics kept current in ``target``; late rows update their window, none is dropped."""
-    metrics = wm.window_metrics(stream, size)
+                             available_now: bool = False, retention: str | None = None) -> StreamingQuery:
+    """Hourly statistics kept current in ``target``; by default late rows update their window, none is dropped."""
+    metrics = wm.window_metrics(_retained(stream, retention), size)
     cols = [c for c in names(AGGREGATES) if c != "calculated_at"]
     updates = metrics.select(*cols)
     writer = updates.writeStream.outputMode("update").foreachBatch(_window_upsert(target, names(AGGREGATES)))
@@ -69,9 +76,10 @@ def window_aggregates_stream(stream: DataFrame, target: str, checkpoint: str, si
 
 
 def local_regression_stream(stream: DataFrame, target: str, checkpoint: str, size: str = wm.HOUR,
-                            threshold: float = TREND_THRESHOLD, available_now: bool = False) -> StreamingQuery:
+                            threshold: float = TREND_THRESHOLD, available_now: bool = False,
+                            retention: str | None = None) -> StreamingQuery:
     """Hourly local fits kept current in ``target`` from the running centred sums of each window."""
-    metrics = wm.window_metrics(stream, size, threshold)
+    metrics = wm.window_metrics(_retained(stream, retention), size, threshold)
     cols = [c for c in names(REGRESSION) if c != "calculated_at"]
     writer = metrics.select(*cols).writeStream.outputMode("update").foreachBatch(
         _window_upsert(target, names(REGRESSION)))

@@ -88,3 +88,11 @@ def test_watermarked_windows_emit_each_window_once(spark, data_root, tmp_path):
                               lambda s, o, c: jobs.watermarked_windows_stream(s, o, c, available_now=True))
     out = spark.read.parquet(sink)
     assert out.count() == out.select("sensor_id", "window_start").distinct().count()
+
+
+def test_bounded_state_keeps_on_time_rows(spark, data_root, tmp_path):
+    sink = _run_in_two_stages(spark, data_root, str(tmp_path),
+                              lambda s, o, c: jobs.window_aggregates_stream(s, o, c, available_now=True,
+                                                                            retention="400 days"))
+    got = spark.read.parquet(sink).agg(F.sum("records_count")).first()[0]
+    assert got == filter_valid(_batch(spark, data_root)).count()
