@@ -3,7 +3,7 @@ and day-partitioned measurement storage."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +83,32 @@ def incremental_regression_run(readings: DataFrame, target: str, progress_path:
     return cut
 
 
+def catch_up(readings: DataFrame, target: str, progress_path: str, steps: int = 4,
+             run_at: datetime | None = None) -> int | None:
+    """Process the backlog since the last committed cut in ``steps`` bounded runs.
+
+    Cut points are approximate quantiles of the pending arrival times, so each run
+    handles a similar share of the backlog; the last run takes everything left.
+    Returns the final cut.
+    """
+    spark = readings.sparkSession
+    prev = last_cut(spark, progress_path)
+    pending = readings if prev is None else readings.where(F.unix_micros("ingested_at") > F.lit(prev))
+    arrival = pending.select(F.unix_micros("ingested_at").cast("double").alias("t"))
+    cuts = arrival.approxQuantile("t", [i / steps for i in range(1, steps)], 0.001) if steps > 1 else []
+    for c in cuts:
+        until = datetime.fromtimestamp(c / 1e6, tz=timezone.utc)
+        incremental_regression_run(readings, target, progress_path, until, run_at)
+    return incremental_regression_run(readings, target, progress_path, None, run_at)
+
+
+def incremental_window_metrics_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring an empty regression table up to date in four incremental runs; read it back."""
+    work = fresh_work_dir(spark, "incremental_window_metrics")
+    catch_up(read_readings(spark, tables_dir, with_arrival=True), f"{work}/regression", f"{work}/progress", steps=4)
+    return read_regression_target(spark, f"{work}/regression")
+
+
 def touched_windows(arrived: DataFrame) -> DataFrame:
     """Distinct (sensor, hour window) of the valid readings among ``arrived``."""
     return filter_valid(arrived).select(

@@ -251,3 +251,17 @@ def test_create_tables_declares_the_four_tables(spark, tmp_path):
     cols = spark.table(names["traffic_local_regression"]).columns
     assert cols[-2:] == ["trend_label", "calculated_at"]
     create_tables(spark, str(tmp_path), database="declared")  # idempotent
+
+
+def test_catch_up_in_steps_then_resume(spark, data_root, tmp_path):
+    d = f"{data_root}/odd"
+    readings = spark.read.parquet(f"{d}/readings.parquet")
+    first = readings.where(F.col("ingested_at") < F.lit(datetime(2025, 4, 15, tzinfo=UTC)))
+    target, progress = f"{tmp_path}/reg", f"{tmp_path}/progress"
+    maintenance.catch_up(first, target, progress, steps=3)  # backlog up to mid-April
+    maintenance.catch_up(readings, target, progress, steps=2)  # the rest arrives later
+    got = rows_of(maintenance.read_regression_target(spark, target), ("calculated_at",))
+    want = rows_of(wm.local_regression(readings), ("calculated_at",))
+    assert [r[:4] + r[7:] for r in got] == [r[:4] + r[7:] for r in want]
+    for x, y in zip(got, want):
+        assert x[4:7] == pytest.approx(y[4:7], rel=1e-9, abs=1e-9)
