@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.config import run_timestamp, timestamp_lit
@@ -143,8 +143,40 @@ def distinct_sensors(readings: DataFrame) -> DataFrame:
 
 
 def sliding_window_regression(readings: DataFrame, size: str = HOUR, slide: str = "15 minutes",
-                              threshold: float = TREND_THRESHOLD) -> DataFrame:
-    """Local regression over overlapping windows; x is measured from each window's own start."""
-    return window_metrics(readings, size, threshold, slide).select(
-        *KEY, "records_count", "slope_per_second", "intercept", "r2_score", "trend_label"
-    )
+                              threshold: float = TREND_THRESHOLD, slide_seconds: int = 900,
+                              size_seconds: int = 3600) -> DataFrame:
+    """Local regression over overlapping windows; x is measured from each window's own start.
+
+    Each reading is aggregated once, into its ``slide``-long step; the centred
+    sums of the ``size / slide`` steps of a window are then merged exactly
+    (parallel update, with each step's x mean moved to the window's origin).
+    Only the small step table is replicated per window, never the readings.
+    """
+    if size_seconds % slide_seconds:
+        raise ValueError("window length must be a whole number of steps")
+    steps = windowed_points(readings, slide).groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.regr_avgx("value", "x").alias("mx"), F.regr_avgy("value", "x").alias("my"),
+        F.regr_sxx("value", "x").alias("sxx"), F.regr_sxy("value", "x").alias("sxy"),
+        F.regr_syy("value", "x").alias("syy"), F.min("x").alias("x0"), F.max("x").alias("x1"),
+        F.min("value").alias("y0"), F.max("value").alias("y1"))
+    k = size_seconds // slide_seconds
+    # The window starting j steps before a step holds it with its x shifted by j steps.
+    shifted = steps.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(k - 1)))).select(
+        "sensor_id", (F.col("window_start") - F.make_dt_interval(secs=F.col("j") * slide_seconds)).alias("ws"),
+        "n", (F.col("mx") + F.col("j") * slide_seconds).alias("mx"), "my", "sxx", "sxy", "syy",
+        (F.col("x0") + F.col("j") * slide_seconds).alias("x0"), (F.col("x1") + F.col("j") * slide_seconds).alias("x1"),
+        "y0", "y1")
+    per = Window.partitionBy("sensor_id", "ws")
+    total = F.sum("n").over(per)
+    centred = shifted.withColumn("wmx", F.sum(F.col("n") * F.col("mx")).over(per) / total) \
+        .withColumn("wmy", F.sum(F.col("n") * F.col("my")).over(per) / total)
+    dx, dy, n = F.col("mx") - F.col("wmx"), F.col("my") - F.col("wmy"), F.col("n")
+    merged = centred.groupBy("sensor_id", "ws").agg(
+        F.sum("n").alias("records_count"), F.first("wmx").alias("mean_x"), F.first("wmy").alias("mean_y"),
+        (F.sum("sxx") + F.sum(n * dx * dx)).alias("sxx"), (F.sum("sxy") + F.sum(n * dx * dy)).alias("sxy"),
+        (F.sum("syy") + F.sum(n * dy * dy)).alias("syy"), F.min("x0").alias("min_x"), F.max("x1").alias("max_x"),
+        F.min("y0").alias("min_cars_per_hour"), F.max("y1").alias("max_cars_per_hour"))
+    windows = merged.withColumnRenamed("ws", "window_start").withColumn(
+        "window_end", F.col("window_start") + F.make_dt_interval(secs=F.lit(size_seconds)))
+    return with_fit(windows, threshold).select(
+        *KEY, "records_count", "slope_per_second", "intercept", "r2_score", "trend_label")
