@@ -21,9 +21,12 @@ def filter_sensors(df: DataFrame, ids: Sequence[int]) -> DataFrame:
     return df.where(F.col("sensor_id").isin(list(ids)))
 
 
-def filter_time_range(df: DataFrame, lo: datetime, hi: datetime, column: str = "window_start") -> DataFrame:
-    """Both ends inclusive."""
-    return df.where(F.col(column).between(timestamp_lit(lo), timestamp_lit(hi)))
+def filter_time_range(df: DataFrame, lo: datetime, hi: datetime, column: str = "window_start",
+                      inclusive_end: bool = True) -> DataFrame:
+    """Rows with ``column`` from ``lo`` to ``hi``; both ends inclusive unless ``inclusive_end`` is False."""
+    c = F.col(column)
+    upper = c <= timestamp_lit(hi) if inclusive_end else c < timestamp_lit(hi)
+    return df.where((c >= timestamp_lit(lo)) & upper)
 
 
 def metric_series(table: DataFrame, metric: str, sensors: Sequence[int], lo: datetime,

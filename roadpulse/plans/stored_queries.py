@@ -56,7 +56,11 @@ def window_results_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_stored_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fresh = wm.window_aggregates(read_readings(spark, tables_dir))
+    # The period is whole hours, so windows starting in it hold exactly the readings
+    # measured in it: filtering the readings first lets the scan skip the rest.
+    readings = reports.filter_time_range(read_readings(spark, tables_dir), RECONCILE_FROM, RECONCILE_TO,
+                                         column="measured_at", inclusive_end=False)
+    fresh = wm.window_aggregates(readings)
     return stored.reconcile_aggregates(read_table(spark, tables_dir, "stored_aggregates"), fresh,
                                        RECONCILE_FROM, RECONCILE_TO)
 
