@@ -12,11 +12,13 @@ from roadpulse.config import fresh_work_dir, run_timestamp, timestamp_lit
 from roadpulse.functions.timeparts import hour_window_start
 from roadpulse.operators import window_metrics as wm
 from roadpulse.operators.measurements import filter_valid, is_valid_reading
-from roadpulse.schemas import REGRESSION, names
-from roadpulse.sources.tables import read_readings
+from roadpulse.schemas import READINGS, REGRESSION
+from pyspark.sql import types as T
+from roadpulse.sources.tables import read_readings, read_written
 from roadpulse.sources.upsert import DAY, read_if_present, replace_range, upsert_by_key, with_day, write_days
 
 REGRESSION_KEY = ["sensor_id", "window_start", "window_end"]
+READINGS_BY_DAY = T.StructType(READINGS.fields + [T.StructField(DAY, T.DateType())])
 
 
 def replace_regression_range(spark: SparkSession, table: str, readings: DataFrame, lo: datetime,
@@ -36,7 +38,7 @@ def upsert_regression(fresh: DataFrame, target: str) -> None:
 
 
 def read_regression_target(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*names(REGRESSION))
+    return read_written(spark, target, REGRESSION)
 
 
 def last_cut(spark: SparkSession, progress_path: str) -> int | None:
@@ -135,4 +137,4 @@ def write_measurements_by_day_query(spark: SparkSession, tables_dir: str) -> Dat
     """Run the day-partitioned write once into an empty folder and read it back."""
     target = fresh_work_dir(spark, "write_measurements_by_day") + "/measurements"
     write_measurements_by_day(read_readings(spark, tables_dir, with_arrival=True), target)
-    return spark.read.parquet(target).select("sensor_id", "measured_at", "value", "ingested_at", DAY)
+    return read_written(spark, target, READINGS_BY_DAY)

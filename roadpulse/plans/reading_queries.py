@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.config import fresh_work_dir
 from roadpulse.operators import profiling
-from roadpulse.sources.split import read_destination, write_by_destination
-from roadpulse.sources.tables import read_readings
+from roadpulse.sources.split import write_by_destination
+from pyspark.sql import types as T
 
-READING_COLUMNS = ["sensor_id", "measured_at", "value", "ingested_at"]
+from roadpulse.schemas import READINGS
+from roadpulse.sources.tables import read_readings, read_written
+
+QUARANTINE = T.StructType(READINGS.fields + [T.StructField("reason", T.StringType())])
 
 
 def _all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,7 +24,7 @@ def quarantine_invalid_readings(spark: SparkSession, tables_dir: str) -> DataFra
     root = fresh_work_dir(spark, "quarantine_invalid_readings") + "/split"
     write_by_destination(profiling.quarantine_split(_all(spark, tables_dir)), root,
                          sort_by=["sensor_id", "measured_at"])
-    return read_destination(spark, root, "quarantine").select(*READING_COLUMNS, "reason")
+    return read_written(spark, f"{root}/destination=quarantine", QUARANTINE)
 
 
 def reading_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.config import fresh_work_dir
 from roadpulse.schemas import AGGREGATES, READINGS, REGRESSION, names
-from roadpulse.sources.tables import table_path
+from roadpulse.sources.tables import read_written, table_path
 from roadpulse.streaming import jobs
 
 Starter = Callable[[DataFrame, str, str], StreamingQuery]
@@ -41,13 +41,13 @@ def stream_ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_window_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = run_to_end(spark, _readings(tables_dir), "stream_window_aggregates",
                       lambda s, out, ck: jobs.window_aggregates_stream(s, out, ck, available_now=True))
-    return spark.read.parquet(sink).select(*names(AGGREGATES))
+    return read_written(spark, sink, AGGREGATES)
 
 
 def stream_local_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = run_to_end(spark, _readings(tables_dir), "stream_local_regression",
                       lambda s, out, ck: jobs.local_regression_stream(s, out, ck, available_now=True))
-    return spark.read.parquet(sink).select(*names(REGRESSION))
+    return read_written(spark, sink, REGRESSION)
 
 
 def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = run_to_end(spark, _readings(tables_dir), "stream_dedupe_readings",
                       lambda s, out, ck: jobs.dedupe_stream(s, out, ck, available_now=True))
-    return spark.read.parquet(sink).select(*names(READINGS))
+    return read_written(spark, sink, READINGS)
 
 
 def stream_watermarked_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -21,3 +23,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
 def read_readings(spark: SparkSession, tables_dir: str, with_arrival: bool = False) -> DataFrame:
     cols = ["sensor_id", "measured_at", "value"] + (["ingested_at"] if with_arrival else [])
     return read_table(spark, tables_dir, "readings", cols)
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back a folder a job wrote, typed by ``schema``; empty when the job wrote no row.
+
+    Jobs write nothing for empty input, so the folder may not exist.
+    """
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return spark.createDataFrame([], schema)
+        raise
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
