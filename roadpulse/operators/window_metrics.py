@@ -142,29 +142,38 @@ def distinct_sensors(readings: DataFrame) -> DataFrame:
     return ids.where(F.col("sensor_id").isNotNull()).distinct().orderBy("sensor_id")
 
 
-def sliding_window_regression(readings: DataFrame, size: str = HOUR, slide: str = "15 minutes",
-                              threshold: float = TREND_THRESHOLD, slide_seconds: int = 900,
-                              size_seconds: int = 3600) -> DataFrame:
-    """Local regression over overlapping windows; x is measured from each window's own start.
+def step_sums(readings: DataFrame, step: str) -> DataFrame:
+    """Per sensor and tumbling ``step``: count, means and centred sums of (x, value), ranges of both.
 
-    Each reading is aggregated once, into its ``slide``-long step; the centred
-    sums of the ``size / slide`` steps of a window are then merged exactly
-    (parallel update, with each step's x mean moved to the window's origin).
-    Only the small step table is replicated per window, never the readings.
+    x is measured from the step's start. Every reading is aggregated exactly once.
     """
-    if size_seconds % slide_seconds:
-        raise ValueError("window length must be a whole number of steps")
-    steps = windowed_points(readings, slide).groupBy(*KEY).agg(
+    return windowed_points(readings, step).groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n"), F.regr_avgx("value", "x").alias("mx"), F.regr_avgy("value", "x").alias("my"),
         F.regr_sxx("value", "x").alias("sxx"), F.regr_sxy("value", "x").alias("sxy"),
         F.regr_syy("value", "x").alias("syy"), F.min("x").alias("x0"), F.max("x").alias("x1"),
         F.min("value").alias("y0"), F.max("value").alias("y1"))
-    k = size_seconds // slide_seconds
-    # The window starting j steps before a step holds it with its x shifted by j steps.
-    shifted = steps.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(k - 1)))).select(
-        "sensor_id", (F.col("window_start") - F.make_dt_interval(secs=F.col("j") * slide_seconds)).alias("ws"),
-        "n", (F.col("mx") + F.col("j") * slide_seconds).alias("mx"), "my", "sxx", "sxy", "syy",
-        (F.col("x0") + F.col("j") * slide_seconds).alias("x0"), (F.col("x1") + F.col("j") * slide_seconds).alias("x1"),
+
+
+def merge_steps(steps: DataFrame, step_seconds: int, size_seconds: int, sliding: bool = True) -> DataFrame:
+    """Window moments of ``size_seconds`` windows from the step sums of :func:`step_sums`.
+
+    With ``sliding`` a window starts at every step; otherwise windows are
+    tumbling (aligned to the epoch). Steps are merged with the exact parallel
+    update after moving each step's x mean to the window's origin; only the small
+    step table is replicated, never the readings.
+    """
+    if size_seconds % step_seconds:
+        raise ValueError("window length must be a whole number of steps")
+    k = size_seconds // step_seconds
+    if sliding:
+        js = F.explode(F.sequence(F.lit(0), F.lit(k - 1)))
+    else:
+        js = F.pmod(F.floor(F.unix_seconds("window_start") / F.lit(step_seconds)), F.lit(k))
+    placed = steps.withColumn("j", js)
+    shifted = placed.select(
+        "sensor_id", (F.col("window_start") - F.make_dt_interval(secs=F.col("j") * step_seconds)).alias("ws"),
+        "n", (F.col("mx") + F.col("j") * step_seconds).alias("mx"), "my", "sxx", "sxy", "syy",
+        (F.col("x0") + F.col("j") * step_seconds).alias("x0"), (F.col("x1") + F.col("j") * step_seconds).alias("x1"),
         "y0", "y1")
     per = Window.partitionBy("sensor_id", "ws")
     total = F.sum("n").over(per)
@@ -176,7 +185,45 @@ def sliding_window_regression(readings: DataFrame, size: str = HOUR, slide: str
         (F.sum("sxx") + F.sum(n * dx * dx)).alias("sxx"), (F.sum("sxy") + F.sum(n * dx * dy)).alias("sxy"),
         (F.sum("syy") + F.sum(n * dy * dy)).alias("syy"), F.min("x0").alias("min_x"), F.max("x1").alias("max_x"),
         F.min("y0").alias("min_cars_per_hour"), F.max("y1").alias("max_cars_per_hour"))
-    windows = merged.withColumnRenamed("ws", "window_start").withColumn(
+    return merged.withColumnRenamed("ws", "window_start").withColumn(
         "window_end", F.col("window_start") + F.make_dt_interval(secs=F.lit(size_seconds)))
+
+
+def sliding_window_regression(readings: DataFrame, size: str = HOUR, slide: str = "15 minutes",
+                              threshold: float = TREND_THRESHOLD, slide_seconds: int = 900,
+                              size_seconds: int = 3600) -> DataFrame:
+    """Local regression over overlapping windows; x is measured from each window's own start.
+
+    Each reading is aggregated once, into its ``slide``-long step; the step sums
+    are merged into every window that holds the step (:func:`merge_steps`).
+    """
+    windows = merge_steps(step_sums(readings, slide), slide_seconds, size_seconds, sliding=True)
     return with_fit(windows, threshold).select(
         *KEY, "records_count", "slope_per_second", "intercept", "r2_score", "trend_label")
+
+
+def window_size_agreement(readings: DataFrame, threshold: float = TREND_THRESHOLD) -> DataFrame:
+    """Per sensor: how often an hour's trend label matches the labels of its two half hours.
+
+    Half-hour sums come from one scan; hours are merged from them. Only hours
+    with readings in both halves are compared.
+    """
+    halves = step_sums(readings, "30 minutes")
+    half_fit = with_fit(halves.select(
+        *KEY, F.col("n").alias("records_count"), F.col("mx").alias("mean_x"), F.col("my").alias("mean_y"),
+        "sxx", "sxy", "syy", F.col("x0").alias("min_x"), F.col("x1").alias("max_x"),
+        F.col("y0").alias("min_cars_per_hour"), F.col("y1").alias("max_cars_per_hour")), threshold)
+    hour_fit = with_fit(merge_steps(halves, 1800, 3600, sliding=False), threshold)
+    half_labels = half_fit.select(
+        "sensor_id", F.timestamp_seconds(F.floor(F.unix_seconds("window_start") / 3600) * 3600).alias("window_start"),
+        F.col("trend_label").alias("half_label"))
+    pairs = hour_fit.select("sensor_id", "window_start", "trend_label").join(half_labels, ["sensor_id", "window_start"])
+    per_hour = pairs.groupBy("sensor_id", "window_start").agg(
+        F.count(F.lit(1)).alias("halves"), F.count_if(F.col("half_label") == F.col("trend_label")).alias("same"))
+    compared = per_hour.where(F.col("halves") == 2)
+    return compared.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("hours_compared"),
+        F.count_if(F.col("same") == 2).alias("agree_both"),
+        F.count_if(F.col("same") == 1).alias("agree_one"),
+        F.count_if(F.col("same") == 0).alias("agree_none"),
+    ).withColumn("agreement_share", F.col("agree_both") / F.col("hours_compared"))
