@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.config import fresh_work_dir
-from roadpulse.schemas import AGGREGATES, READINGS, REGRESSION, names
+from roadpulse.schemas import AGGREGATES, READINGS, REGRESSION
 from roadpulse.sources.tables import read_written, table_path
 from roadpulse.streaming import jobs
 

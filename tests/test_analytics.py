@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.operators import audit_log, clusters, forecast, profiling
+from roadpulse.operators import audit_log, clusters, profiling
 from roadpulse.operators import window_metrics as wm
 from roadpulse.plans import model_queries, reading_queries, stored_queries
 from roadpulse.schemas import AUDIT_LOG
