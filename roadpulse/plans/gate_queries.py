@@ -29,16 +29,19 @@ def _gate_into_fresh_log(spark: SparkSession, name: str, check: DataFrame) -> Da
 
 
 def check_source_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the existence gate on the readings and return the audit row it logged."""
     src = read_table(spark, tables_dir, SOURCE, ["sensor_id"])
     return _gate_into_fresh_log(spark, "check_source_exists", checks.check_source_exists(src, SOURCE))
 
 
 def check_source_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the source-quality gate on the readings and return the audit row it logged."""
     src = read_readings(spark, tables_dir)
     return _gate_into_fresh_log(spark, "check_source_quality", checks.check_source_quality(src))
 
 
 def check_results_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the result gate on the stored result tables and return the audit row it logged."""
     agg = read_table(spark, tables_dir, "stored_aggregates", ["sensor_id"])
     reg = read_table(spark, tables_dir, "stored_regression", ["sensor_id"])
     return _gate_into_fresh_log(spark, "check_results_written", checks.check_results_written(agg, reg))

@@ -38,6 +38,7 @@ def upsert_regression(fresh: DataFrame, target: str) -> None:
 
 
 def read_regression_target(spark: SparkSession, target: str) -> DataFrame:
+    """Read a day-partitioned regression table back with the regression schema."""
     return read_written(spark, target, REGRESSION)
 
 

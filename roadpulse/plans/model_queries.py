@@ -16,6 +16,7 @@ FORECAST_FROM = datetime(2025, 5, 18, tzinfo=timezone.utc)
 
 
 def sensor_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensors grouped into four clusters by the shape of their daily profile."""
     ensure_checkpoint_dir(spark)
     vectors = clusters.profile_vectors(profiling.daily_profile(read_readings(spark, tables_dir)))
     # Iterations rescan the vectors; cut their lineage back to the readings once.
@@ -23,6 +24,7 @@ def sensor_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def next_hour_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast of hourly means for the last two weeks, learned from the earlier windows."""
     ensure_checkpoint_dir(spark)
     hourly = wm.window_aggregates(read_readings(spark, tables_dir)) \
         .select("sensor_id", "window_start", "avg_cars_per_hour").checkpoint(eager=True)

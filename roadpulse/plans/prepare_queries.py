@@ -24,6 +24,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The virtual-sensor rows of the export lines (no files written)."""
     return prep_ops.virtual_sensors(_raw(spark, tables_dir), PREPARATION)
 
 
@@ -52,20 +53,25 @@ def load_measurements_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared rows per virtual sensor, ascending."""
     return prep_ops.sensor_row_counts(prepared(spark, tables_dir))
 
 
 def preparation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines read and rows kept by the preparation, as one row."""
     return prep_ops.preparation_totals(_raw(spark, tables_dir), PREPARATION)
 
 
 def feed_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: lines dropped for each reason and lines kept."""
     return prep_ops.parse_failures_by_file(_raw(spark, tables_dir), PREPARATION)
 
 
 def virtual_sensor_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly means of the five virtual sensors side by side on the shared time axis."""
     return prep_ops.virtual_sensor_pivot(prepared(spark, tables_dir))
 
 
 def virtual_sensor_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of hourly means for each pair of virtual sensors."""
     return prep_ops.virtual_sensor_correlation(prep_ops.virtual_sensor_pivot(prepared(spark, tables_dir)))

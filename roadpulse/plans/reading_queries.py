@@ -27,44 +27,55 @@ def quarantine_invalid_readings(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def reading_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor: rows failing each validation rule, and valid rows."""
     return profiling.validation_summary(read_readings(spark, tables_dir))
 
 
 def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor and time pairs reported more than once: plain repeats or conflicting values."""
     return profiling.duplicate_readings(read_readings(spark, tables_dir))
 
 
 def dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One valid reading per sensor and time, the latest received."""
     return profiling.dedupe_readings(_all(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor: readings received after their hour window closed, and arrival delays."""
     return profiling.late_arrivals(_all(spark, tables_dir))
 
 
 def sensor_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor: first and last valid reading, readings, active hours and days."""
     return profiling.sensor_coverage(read_readings(spark, tables_dir))
 
 
 def value_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor: valid readings in bins of 250 cars per hour."""
     return profiling.value_histogram(read_readings(spark, tables_dir))
 
 
 def daily_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and UTC hour of day: mean value, readings and days (daily seasonality)."""
     return profiling.daily_profile(read_readings(spark, tables_dir))
 
 
 def rollup_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reading statistics per sensor and day, per sensor and overall in one result."""
     return profiling.rollup_stats(read_readings(spark, tables_dir))
 
 
 def approx_hourly_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and hour: exact count, approximate median and 95th percentile."""
     return profiling.approx_hourly_quantiles(read_readings(spark, tables_dir))
 
 
 def approx_distinct_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: estimated active sensors and exact valid readings."""
     return profiling.approx_distinct_sensors(read_readings(spark, tables_dir))
 
 
 def approx_frequent_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensors sending at least 5% of all rows: the hot keys."""
     return profiling.frequent_sensors(read_readings(spark, tables_dir))

@@ -20,42 +20,51 @@ RECONCILE_TO = datetime(2025, 4, 16, tzinfo=timezone.utc)
 
 
 def avg_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard series of stored hourly means for the report sensors and week, ordered by time and series."""
     return reports.avg_series(read_table(spark, tables_dir, "stored_aggregates"),
                               REPORT_SENSORS, REPORT_FROM, REPORT_TO)
 
 
 def slope_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard series of stored local slopes for the report sensors and week."""
     return reports.slope_series(read_table(spark, tables_dir, "stored_regression"),
                                 REPORT_SENSORS, REPORT_FROM, REPORT_TO)
 
 
 def r2_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard series of stored R² for the report sensors and week."""
     return reports.r2_series(read_table(spark, tables_dir, "stored_regression"),
                              REPORT_SENSORS, REPORT_FROM, REPORT_TO)
 
 
 def trend_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored regression windows per trend label for the report sensors, largest first."""
     return reports.trend_distribution(read_table(spark, tables_dir, "stored_regression"), REPORT_SENSORS)
 
 
 def window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total stored regression windows for the report sensors, as one row."""
     return reports.window_count(read_table(spark, tables_dir, "stored_regression"), REPORT_SENSORS)
 
 
 def latest_window_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per stored regression window: the latest run's result."""
     return stored.latest_window_results(read_table(spark, tables_dir, "stored_regression"))
 
 
 def latest_trend_per_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status board: each sensor's most recent one-hour window, its label and fit."""
     return stored.latest_trend_per_sensor(read_table(spark, tables_dir, "stored_regression"))
 
 
 def window_results_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest statistics and latest fit of every stored window side by side, with which side exists."""
     return stored.window_results_view(read_table(spark, tables_dir, "stored_aggregates"),
                                       read_table(spark, tables_dir, "stored_regression"))
 
 
 def reconcile_stored_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored hourly statistics against a fresh computation: missing, stale or differing windows."""
     # The period is whole hours, so windows starting in it hold exactly the readings
     # measured in it: filtering the readings first lets the scan skip the rest.
     readings = reports.filter_time_range(read_readings(spark, tables_dir), RECONCILE_FROM, RECONCILE_TO,
@@ -66,12 +75,15 @@ def reconcile_stored_aggregates(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def check_log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per quality check: attempts, failures and the latest outcome."""
     return audit_log.check_log_summary(read_table(spark, tables_dir, "check_log"))
 
 
 def check_failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive failed attempts of each quality check."""
     return audit_log.check_failure_streaks(read_table(spark, tables_dir, "check_log"))
 
 
 def parse_check_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit log's key=value details as numeric columns for trend charts."""
     return audit_log.parse_check_details(read_table(spark, tables_dir, "check_log"))

@@ -33,36 +33,42 @@ def _readings(tables_dir: str) -> str:
 
 
 def stream_ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the readings into the measurements folder, valid rows only, exactly once."""
     sink = run_to_end(spark, _readings(tables_dir), "stream_ingest_readings",
                       lambda s, out, ck: jobs.ingest_readings(s, out, ck, available_now=True))
     return spark.read.schema(READINGS).parquet(sink)
 
 
 def stream_window_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the readings into hourly statistics kept current by window key."""
     sink = run_to_end(spark, _readings(tables_dir), "stream_window_aggregates",
                       lambda s, out, ck: jobs.window_aggregates_stream(s, out, ck, available_now=True))
     return read_written(spark, sink, AGGREGATES)
 
 
 def stream_local_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the readings into hourly local fits kept current by window key."""
     sink = run_to_end(spark, _readings(tables_dir), "stream_local_regression",
                       lambda s, out, ck: jobs.local_regression_stream(s, out, ck, available_now=True))
     return read_written(spark, sink, REGRESSION)
 
 
 def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the readings into running source-quality counters and gate status."""
     sink = run_to_end(spark, _readings(tables_dir), "stream_quality_counts",
                       lambda s, out, ck: jobs.quality_counts_stream(s, out, ck, available_now=True))
     return spark.read.parquet(sink).select("total_rows", "negative_values", "null_timestamps", "check_status")
 
 
 def stream_dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the readings keeping the earliest received copy of each reading."""
     sink = run_to_end(spark, _readings(tables_dir), "stream_dedupe_readings",
                       lambda s, out, ck: jobs.dedupe_stream(s, out, ck, available_now=True))
     return read_written(spark, sink, READINGS)
 
 
 def stream_watermarked_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream hourly statistics emitted once per window after an hour of allowed lateness."""
     sink = run_to_end(spark, _readings(tables_dir), "stream_watermarked_windows",
                       lambda s, out, ck: jobs.watermarked_windows_stream(s, out, ck, available_now=True))
     return spark.read.parquet(sink)
