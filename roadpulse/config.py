@@ -9,7 +9,7 @@ executor.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +46,12 @@ def run_timestamp(at: datetime | None = None) -> datetime:
     return at.astimezone(timezone.utc).replace(microsecond=0)
 
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
 def timestamp_lit(at: datetime) -> Column:
-    """A timestamp literal for a zone-aware instant, independent of the session zone."""
-    at = at.astimezone(timezone.utc)
-    micros = int(at.timestamp()) * 1_000_000 + at.microsecond
+    """A timestamp literal for an instant (naive values are taken as UTC), independent of the session zone."""
+    if at.tzinfo is None:
+        at = at.replace(tzinfo=timezone.utc)
+    micros = (at - _EPOCH) // timedelta(microseconds=1)
     return F.timestamp_micros(F.lit(micros))

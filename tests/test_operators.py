@@ -55,3 +55,11 @@ def test_distinct_sensors_and_stamp(spark):
     assert [r.sensor_id for r in distinct_sensors(df).collect()] == [1, 2]
     at = datetime(2025, 1, 2, 3, 4, 5, 678, tzinfo=UTC)
     assert stamp_time(df, "checked_at", at).first().checked_at == datetime(2025, 1, 2, 3, 4, 5)
+
+
+def test_timestamp_literal_is_exact_before_and_after_the_epoch(spark):
+    from roadpulse.config import timestamp_lit
+    for at, micros in ((datetime(1969, 12, 31, 23, 59, 59, 500000, tzinfo=UTC), -500000),
+                       (datetime(2025, 3, 1, 0, 0, 0, 1, tzinfo=UTC), 1740787200000001),
+                       (datetime(2025, 3, 1), 1740787200000000)):
+        assert spark.range(1).select(F.unix_micros(timestamp_lit(at))).first()[0] == micros
