@@ -117,6 +117,7 @@ def kept_rows(lines: DataFrame, prep: Preparation) -> DataFrame:
 
 
 def sensor_row_counts(prepared: DataFrame) -> DataFrame:
+    """Prepared rows per virtual sensor, ordered by sensor."""
     return prepared.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("rows")).orderBy("sensor_id")
 
 

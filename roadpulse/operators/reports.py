@@ -18,6 +18,7 @@ from roadpulse.functions.labels import series_name
 
 
 def filter_sensors(df: DataFrame, ids: Sequence[int]) -> DataFrame:
+    """Rows of the listed sensors."""
     return df.where(F.col("sensor_id").isin(list(ids)))
 
 

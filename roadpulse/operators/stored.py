@@ -34,10 +34,12 @@ def latest_window_results(regression: DataFrame) -> DataFrame:
 
 
 def latest_window_aggregates(aggregates: DataFrame) -> DataFrame:
+    """Latest run's row of every stored statistics window."""
     return latest_per_key(aggregates, WINDOW_KEY, AGGREGATES_ORDER)
 
 
 def one_hour_windows(df: DataFrame) -> DataFrame:
+    """Rows whose window is exactly one hour long."""
     return df.where(F.col("window_end") == F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
 
 

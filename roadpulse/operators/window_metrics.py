@@ -52,6 +52,7 @@ def moment_expressions() -> list[tuple[str, F.Column]]:
 
 
 def window_aggregate_columns() -> list[F.Column]:
+    """The aggregate columns of one window, ready for ``agg``."""
     # The sample deviation of a single reading is reported as 0.
     return [(F.coalesce(e, F.lit(0.0)) if n == "stddev_cars_per_hour" else e).alias(n)
             for n, e in moment_expressions()]

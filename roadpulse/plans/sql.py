@@ -31,5 +31,6 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the queries that have reference SQL."""
     return sorted(p.name[:-4] for p in resources.files("roadpulse.plans").iterdir()
                   if p.name.endswith(".sql"))

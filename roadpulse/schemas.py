@@ -47,4 +47,5 @@ FEED_COLUMNS = ["sensor_id", "measured_at", "value"]
 
 
 def names(schema: T.StructType) -> list[str]:
+    """Column names of a schema, in order."""
     return [f.name for f in schema.fields]

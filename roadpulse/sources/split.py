@@ -13,4 +13,5 @@ def write_by_destination(tagged: DataFrame, root: str, column: str = "destinatio
 
 
 def read_destination(spark: SparkSession, root: str, value: str, column: str = "destination") -> DataFrame:
+    """Read one destination table written by :func:`write_by_destination`."""
     return spark.read.parquet(f"{root.rstrip('/')}/{column}={value}")

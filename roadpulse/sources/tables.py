@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of a stored table's Parquet file in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -21,6 +22,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
 
 
 def read_readings(spark: SparkSession, tables_dir: str, with_arrival: bool = False) -> DataFrame:
+    """Scan the readings, keeping sensor, time and value (and arrival time when asked)."""
     cols = ["sensor_id", "measured_at", "value"] + (["ingested_at"] if with_arrival else [])
     return read_table(spark, tables_dir, "readings", cols)
 

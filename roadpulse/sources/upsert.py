@@ -27,10 +27,12 @@ DAY = "day"
 
 
 def with_day(df: DataFrame, time: str) -> DataFrame:
+    """Adds ``day``, the UTC date of ``time``."""
     return df.withColumn(DAY, utc_date(time))
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet folder at ``path``, or None when nothing was written there yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
