@@ -155,13 +155,15 @@ def step_sums(readings: DataFrame, step: str) -> DataFrame:
         F.min("value").alias("y0"), F.max("value").alias("y1"))
 
 
-def merge_steps(steps: DataFrame, step_seconds: int, size_seconds: int, sliding: bool = True) -> DataFrame:
+def merge_steps(steps: DataFrame, step_seconds: int, size_seconds: int, sliding: bool = True,
+                carry: tuple[str, ...] = (), extra_aggs: tuple[F.Column, ...] = ()) -> DataFrame:
     """Window moments of ``size_seconds`` windows from the step sums of :func:`step_sums`.
 
     With ``sliding`` a window starts at every step; otherwise windows are
     tumbling (aligned to the epoch). Steps are merged with the exact parallel
     update after moving each step's x mean to the window's origin; only the small
-    step table is replicated, never the readings.
+    step table is replicated, never the readings. ``carry`` step columns reach
+    ``extra_aggs``, which are evaluated per window alongside the merge.
     """
     if size_seconds % step_seconds:
         raise ValueError("window length must be a whole number of steps")
@@ -175,7 +177,7 @@ def merge_steps(steps: DataFrame, step_seconds: int, size_seconds: int, sliding:
         "sensor_id", (F.col("window_start") - F.make_dt_interval(secs=F.col("j") * step_seconds)).alias("ws"),
         "n", (F.col("mx") + F.col("j") * step_seconds).alias("mx"), "my", "sxx", "sxy", "syy",
         (F.col("x0") + F.col("j") * step_seconds).alias("x0"), (F.col("x1") + F.col("j") * step_seconds).alias("x1"),
-        "y0", "y1")
+        "y0", "y1", *carry)
     per = Window.partitionBy("sensor_id", "ws")
     total = F.sum("n").over(per)
     centred = shifted.withColumn("wmx", F.sum(F.col("n") * F.col("mx")).over(per) / total) \
@@ -185,7 +187,7 @@ def merge_steps(steps: DataFrame, step_seconds: int, size_seconds: int, sliding:
         F.sum("n").alias("records_count"), F.first("wmx").alias("mean_x"), F.first("wmy").alias("mean_y"),
         (F.sum("sxx") + F.sum(n * dx * dx)).alias("sxx"), (F.sum("sxy") + F.sum(n * dx * dy)).alias("sxy"),
         (F.sum("syy") + F.sum(n * dy * dy)).alias("syy"), F.min("x0").alias("min_x"), F.max("x1").alias("max_x"),
-        F.min("y0").alias("min_cars_per_hour"), F.max("y1").alias("max_cars_per_hour"))
+        F.min("y0").alias("min_cars_per_hour"), F.max("y1").alias("max_cars_per_hour"), *extra_aggs)
     return merged.withColumnRenamed("ws", "window_start").withColumn(
         "window_end", F.col("window_start") + F.make_dt_interval(secs=F.lit(size_seconds)))
 
@@ -206,22 +208,21 @@ def sliding_window_regression(readings: DataFrame, size: str = HOUR, slide: str
 def window_size_agreement(readings: DataFrame, threshold: float = TREND_THRESHOLD) -> DataFrame:
     """Per sensor: how often an hour's trend label matches the labels of its two half hours.
 
-    Half-hour sums come from one scan; hours are merged from them. Only hours
-    with readings in both halves are compared.
+    One scan: each half hour's own label is computed from its sums and carried
+    into the merge that builds the hour, which counts the halves per label. Only
+    hours with readings in both halves are compared.
     """
     halves = step_sums(readings, "30 minutes")
-    half_fit = with_fit(halves.select(
-        *KEY, F.col("n").alias("records_count"), F.col("mx").alias("mean_x"), F.col("my").alias("mean_y"),
-        "sxx", "sxy", "syy", F.col("x0").alias("min_x"), F.col("x1").alias("max_x"),
-        F.col("y0").alias("min_cars_per_hour"), F.col("y1").alias("max_cars_per_hour")), threshold)
-    hour_fit = with_fit(merge_steps(halves, 1800, 3600, sliding=False), threshold)
-    half_labels = half_fit.select(
-        "sensor_id", F.timestamp_seconds(F.floor(F.unix_seconds("window_start") / 3600) * 3600).alias("window_start"),
-        F.col("trend_label").alias("half_label"))
-    pairs = hour_fit.select("sensor_id", "window_start", "trend_label").join(half_labels, ["sensor_id", "window_start"])
-    per_hour = pairs.groupBy("sensor_id", "window_start").agg(
-        F.count(F.lit(1)).alias("halves"), F.count_if(F.col("half_label") == F.col("trend_label")).alias("same"))
-    compared = per_hour.where(F.col("halves") == 2)
+    fitted = (F.col("x1") > F.col("x0")) & (F.col("y1") > F.col("y0"))
+    half_slope = F.when(fitted, F.coalesce(F.try_divide(F.col("sxy"), F.col("sxx")), F.lit(0.0))).otherwise(0.0)
+    halves = halves.withColumn("half_label", trend_label(half_slope, threshold))
+    labels = ["growing", "falling", "stable"]
+    counts = tuple(F.count_if(F.col("half_label") == lab).alias(f"halves_{lab}") for lab in labels)
+    hours = with_fit(merge_steps(halves, 1800, 3600, sliding=False, carry=("half_label",), extra_aggs=counts),
+                     threshold)
+    same = F.coalesce(*[F.when(F.col("trend_label") == lab, F.col(f"halves_{lab}")) for lab in labels])
+    halves_total = sum((F.col(f"halves_{lab}") for lab in labels), F.lit(0))
+    compared = hours.select("sensor_id", same.alias("same"), halves_total.alias("halves")).where(F.col("halves") == 2)
     return compared.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("hours_compared"),
         F.count_if(F.col("same") == 2).alias("agree_both"),
