@@ -5,13 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.llm.contamination import find_benchmark_text, is_contaminated, words_hit
 from roadpulse.llm.line_quality import judge_lines
+from roadpulse.llm.mixing import mix_sources
 from roadpulse.llm.personal_data import add_personal_data
 from roadpulse.llm.repeats import cut_repeated_passages
 from roadpulse.llm.secret_scan import add_secrets
 from roadpulse.llm.spans import count_plain, spans_text
+from roadpulse.llm.url_rules import judge_urls
 from roadpulse.sources.tables import read_table
 
+#: Which parts of the web the corpus takes: host, path and verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many words repeat earlier passages of 20 words or more, and a digest of the rest."""
@@ -46,3 +58,26 @@ def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
     return judge_lines(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                     "base_failed", "kept", "lost_share")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many of its words a mix of all sources takes."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text", "source"])
+    return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page, the address rule that decides and whether the page may be used."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = read_table(spark, tables_dir, "pages", ["page_id", "url"])
+    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how much of it stands in the benchmark and which items it repeats."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    found = find_benchmark_text(docs, read_table(spark, tables_dir, "benchmark", ["item_id", "text"])).drop("text")
+    return found.select("doc_id", "n_words", words_hit().alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        is_contaminated().alias("contaminated"),
+                        F.size("near_items").cast("long").alias("n_near_items"))
