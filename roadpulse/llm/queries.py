@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from roadpulse.llm.contamination import find_benchmark_text, is_contaminated, words_hit
 from roadpulse.llm.line_quality import judge_lines
 from roadpulse.llm.mixing import mix_sources
+from roadpulse.llm.near_duplicates import link_near_duplicates
+from roadpulse.llm.page_language import identify_languages
 from roadpulse.llm.personal_data import add_personal_data
 from roadpulse.llm.repeats import cut_repeated_passages
 from roadpulse.llm.secret_scan import add_secrets
 from roadpulse.llm.spans import count_plain, spans_text
+from roadpulse.llm.toxicity import add_severity, fit_severity
 from roadpulse.llm.url_rules import judge_urls
 from roadpulse.sources.tables import read_table
 
@@ -81,3 +84,21 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         is_contaminated().alias("contaminated"),
                         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its class of near duplicates and how many different texts it is linked to."""
+    return link_near_duplicates(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page, its most probable language."""
+    return identify_languages(read_table(spark, tables_dir, "pages", ["page_id", "url", "html"]),
+                              read_table(spark, tables_dir, "documents", ["doc_id", "text", "lang"]))
+
+
+def toxic_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how severe its toxic language is expected to be, and whether it counts as toxic."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    model = fit_severity(docs, read_table(spark, tables_dir, "labels", ["doc_id", "toxic"]))
+    return add_severity(docs, model).select("doc_id", "severity", "p_toxic", "toxic")
