@@ -158,7 +158,8 @@ def link_near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float
         F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     dealt = (members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
              .select("doc", F.col("node").alias("key"), F.col("root").alias("cluster"), "block", "blocks"))
-    met = (texts.join(dealt, "doc")
+    # Texts are always shuffled, so that the cost per document is the same for small and large corpora.
+    met = (texts.join(dealt.hint("merge"), "doc")
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
            .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                    "block", "key", "text"))
