@@ -67,8 +67,10 @@ def fit_language_words(docs: DataFrame, max_labelled: int = 20_000, n_features:
     frequent = counts.groupBy("feature").agg(F.sum("n").alias("n"), F.map_from_entries(
         F.collect_list(F.struct("lang", "n"))).alias("by")).orderBy(F.desc("n"), "feature").limit(n_features).collect()
     langs = sorted({lang for r in frequent for lang in r.by})
-    table = np.array([[r.by.get(lang, 0) for lang in langs] for r in frequent], dtype=float).reshape(-1, len(langs)) + 0.5
-    logs = np.log(table / table.sum(axis=0)) if len(langs) else table
+    if not langs:
+        return [], {}
+    table = np.array([[r.by.get(lang, 0) for lang in langs] for r in frequent], dtype=float) + 0.5
+    logs = np.log(table / table.sum(axis=0))
     return langs, {r.feature: row for r, row in zip(frequent, logs.tolist())}
 
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 #: kind, start, end (code points, end exclusive), score, and whether a plain pattern alone settles it.
 Span = tuple[str, int, int, float, bool]
@@ -56,7 +57,7 @@ def masked(text: str, spans: Iterable[tuple[str, int, int]]) -> str:
     return "".join([*out, text[at:]])
 
 
-@F.udf("string", useArrow=True)
+@F.udf(StringType(), useArrow=True)
 def mask_spans(text: str | None, spans: list | None) -> str | None:
     """Column form of :func:`masked`; a null text stays null."""
     return text if text is None or not spans else masked(text, [(s["kind"], s["start"], s["end"]) for s in spans])

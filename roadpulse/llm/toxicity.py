@@ -24,6 +24,8 @@ from roadpulse.llm.sampling import training_sample
 
 GRADES = 3
 STEMS = (4, 5, 6)
+#: How clearly a feature must mark toxic documents: log ratio of its shares times the root of its count.
+MIN_GAIN = 6.0
 _WORD = re.compile(r"\w+")
 
 
@@ -99,8 +101,10 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
     gain = F.sqrt(F.col("bad") + F.col("good")) * F.log(bad / good)
     chosen = (sample.select("text", "toxic").mapInArrow(count, "feature string, bad long, good long")
               .groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-              .where("bad >= 3").select("feature", gain.alias("gain"), (bad > 10 * good).alias("marks"))
+              .select("feature", gain.alias("gain"), (bad > 10 * good).alias("marks")).where(F.col("gain") > MIN_GAIN)
               .orderBy(F.desc("gain"), "feature").limit(n_features).collect())
+    if not chosen:
+        return SeverityModel({}, [])
     place = {r.feature: i for i, r in enumerate(chosen)}
     marks = np.array([r.marks for r in chosen], dtype=bool)
 
