@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.storage import stored
-from roadpulse.llm.words import NOT_LETTER_OR_DIGIT, column_bytes, hash_words, text_blocks
+from roadpulse.llm.words import NOT_LETTER_OR_DIGIT, column_bytes, hash_words, slices, text_blocks
 
 PHRASE = 13
 #: A proximity match has this many of a phrase's rarest words within this many words of the rarest one.
@@ -185,7 +185,7 @@ def _search_block(docs: DataFrame, block: list[tuple[str | None, bytes]], schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = Phrases(items.value)
-        for batch in batches:
+        for batch in slices(batches):
             counts: list[int] = []
             found: list[dict[str, set]] = []
             for _, texts in text_blocks(column_bytes(batch, "text")):

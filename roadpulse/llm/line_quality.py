@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from roadpulse.llm.words import SPACE, column_bytes, hash_words, in_one_text, mix, ngram_hashes, text_blocks
+from roadpulse.llm.words import SPACE, column_bytes, hash_words, in_one_text, mix, ngram_hashes, slices, text_blocks
 
 MIN_WORDS = 10
 MAX_REPEATED = 20  # per cent of words in runs of RUN words found twice or more
@@ -103,9 +103,8 @@ def judge_lines(docs: DataFrame, max_lost: float = 0.4) -> DataFrame:
     rest = docs.drop(*added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield pa.record_batch({**{c: batch.column(c) for c in batch.schema.names}, **_judge(batch, max_lost)})
+        for batch in slices(batches):
+            yield pa.record_batch({**{c: batch.column(c) for c in batch.schema.names}, **_judge(batch, max_lost)})
 
     fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in rest.schema.fields)
     return rest.mapInArrow(run, f"{fields}, {COLUMNS}")

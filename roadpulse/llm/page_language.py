@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm.sampling import training_sample
 from roadpulse.llm.storage import stored
 from roadpulse.llm.url_rules import url_host
+from roadpulse.llm.words import slices
 
 #: Pages that a broader level counts for when a narrower one is estimated.
 PRIOR_PAGES = 5.0
@@ -95,7 +96,7 @@ def identify_languages(pages: DataFrame, docs: DataFrame, max_labelled: int = 20
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = known.value
-        for batch in batches:
+        for batch in slices(batches):
             likely, declared = [], []
             for page in batch.column("html"):
                 page = page.as_py() or ""

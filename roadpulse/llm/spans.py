@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from roadpulse.llm.words import slices
+
 #: kind, start, end (code points, end exclusive), score, and whether a plain pattern alone settles it.
 Span = tuple[str, int, int, float, bool]
 
@@ -22,7 +24,7 @@ def add_spans(docs: DataFrame, find: Callable[[str], list[Span]], kinds: Sequenc
     place = {kind: i for i, kind in enumerate(kinds)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for text in batch.column("text"):
                 found = find(text.as_py() or "")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.sampling import training_sample
+from roadpulse.llm.words import slices
 
 GRADES = 3
 STEMS = (4, 5, 6)
@@ -109,7 +110,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
     marks = np.array([r.marks for r in chosen], dtype=bool)
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [sorted(place[f] for f in features(t or "") & place.keys()) for t in batch.column("text").to_pylist()]
             yield pa.record_batch({"toxic": batch.column("toxic"), "found": pa.array(found, pa.list_(pa.int32()))})
 
@@ -135,7 +136,7 @@ def add_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in rest.schema.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             judged = [model.severity(t or "") for t in batch.column("text").to_pylist()]
             yield pa.record_batch({c: batch.column(c) for c in batch.schema.names} | {
                 "severity": pa.array([s for s, _ in judged], pa.float64()),

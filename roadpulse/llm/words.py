@@ -1,18 +1,18 @@
 """Word hashing over whole texts, vectorised with numpy inside Spark tasks.
 
 Texts are split into words by byte class and every word becomes one 64-bit hash, so
-sequence operators compare numbers instead of strings. Work runs over pieces of about
-a megabyte cut between words, which bounds memory for texts of any length.
+sequence operators compare numbers instead of strings. Work runs over pieces of a
+quarter megabyte cut between words, which bounds memory for texts of any length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-PIECE = 1 << 20
+PIECE = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -109,7 +109,7 @@ def in_one_text(counts: np.ndarray, n: int) -> np.ndarray:
     return inside
 
 
-def text_blocks(texts: Sequence[bytes | None], size: int = 2 * PIECE) -> Iterator[tuple[int, list[bytes]]]:
+def text_blocks(texts: Sequence[bytes | None], size: int = 4 * PIECE) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive blocks of about ``size`` bytes of UTF-8 texts (null as empty), with each block's offset."""
     first, block, held = 0, [], 0
     for i, text in enumerate(texts):
@@ -126,3 +126,10 @@ def text_blocks(texts: Sequence[bytes | None], size: int = 2 * PIECE) -> Iterato
 def column_bytes(batch: pa.RecordBatch, name: str) -> list[bytes | None]:
     """A string column of an Arrow batch as UTF-8 bytes, without decoding it."""
     return batch.column(name).cast(pa.binary()).to_pylist()
+
+
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` a few at a time, so that a task holds results for few texts at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
