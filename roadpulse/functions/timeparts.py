@@ -50,8 +50,9 @@ def month_floor(t: Column | str) -> Column:
 
 
 def shift_months(t: Column | str, n: int) -> Column:
-    """Calendar-month addition that keeps the time of day (end of month clamps)."""
-    return _col(t) + F.make_ym_interval(F.lit(0), F.lit(n))
+    """Calendar-month addition in UTC that keeps the time of day (end of month clamps)."""
+    day = F.unix_date(F.add_months(utc_date(t), n)).cast("long") * F.lit(MICROS_PER_DAY)
+    return F.timestamp_micros(day + F.pmod(F.unix_micros(_col(t)), F.lit(MICROS_PER_DAY)))
 
 
 def month_ordinal(t: Column | str, start: date | datetime) -> Column:

@@ -8,7 +8,7 @@ expressions, the new centroids one grouped average. Only the k centroids
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOURS = 24
@@ -61,28 +61,35 @@ def farthest_first(vectors: DataFrame, k: int) -> list[list[float]]:
     return seeds
 
 
-def kmeans(vectors: DataFrame, k: int = 4, max_iterations: int = 100) -> DataFrame:
-    """Lloyd's algorithm to a fixed point: every sensor is nearest its own cluster's mean.
+def _fill_empty(assigned: DataFrame, empty: list[int]) -> DataFrame:
+    """Move the farthest sensors of clusters with several into the empty ones."""
+    place = Window.partitionBy("cluster").orderBy("distance", "sensor_id")
+    spare = assigned.withColumn("n", F.row_number().over(place)).where("n > 1") \
+        .orderBy(F.desc("distance"), F.desc("sensor_id")).limit(len(empty)).collect()
+    cluster, distance = F.col("cluster"), F.col("distance")
+    for row, target in zip(spare, empty):
+        moved = F.col("sensor_id") == row["sensor_id"]
+        cluster, distance = F.when(moved, target).otherwise(cluster), F.when(moved, 0.0).otherwise(distance)
+    return assigned.withColumns({"cluster": cluster, "distance": distance})
 
-    An emptied cluster is reseeded with the sensor farthest from its centroid.
-    Returns ``sensor_id, cluster, distance``.
+
+def kmeans(vectors: DataFrame, k: int = 4) -> DataFrame:
+    """Lloyd's algorithm until no sensor changes its cluster; no cluster is empty.
+
+    An emptied cluster takes over the farthest sensor of a larger one. Returns ``sensor_id, cluster, distance``.
     """
-    n = vectors.count()
-    k = min(k, n)
+    k = min(k, vectors.count())
     if k == 0:
         return vectors.select("sensor_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")).limit(0)
-    centroids = farthest_first(vectors, k)
-    for _ in range(max_iterations):
+    centroids, seen = farthest_first(vectors, k), set()
+    while True:
         assigned = assign(vectors, centroids)
+        filled = sorted(r.cluster for r in assigned.select("cluster").distinct().collect())
+        if len(filled) < k:
+            assigned = _fill_empty(assigned, [i for i in range(k) if i not in filled])
+        state = assigned.agg(F.sum(F.xxhash64("sensor_id", "cluster").cast("decimal(38,0)"))).first()[0]
+        if state in seen:
+            return assigned.select("sensor_id", "cluster", "distance")
+        seen.add(state)
         means = centroids_of(assigned, k)
-        if len(means) < k:
-            far = assigned.orderBy(F.desc("distance"), "sensor_id").first()
-            missing = [i for i in range(k) if i not in means]
-            means[missing[0]] = list(far["v"])
-            for i in missing[1:]:
-                means[i] = centroids[i]
-        updated = [means[i] for i in range(k)]
-        if updated == centroids:
-            break
-        centroids = updated
-    return assign(vectors, centroids).select("sensor_id", "cluster", "distance")
+        centroids = [means[i] for i in range(k)]

@@ -13,37 +13,28 @@ from roadpulse.operators import window_metrics as wm
 GLOBAL_ORIGIN = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
-def residual_sigma() -> F.Column:
-    """Residual deviation s = sqrt(SSR / (n - 2)) of a fitted window, from its centred sums.
-
-    With the line through the means, SSR = Syy - Sxy²/Sxx; a window whose x is
-    constant keeps SSR = Syy, one whose value is constant has SSR = 0. NULL below
-    three readings.
-    """
-    x_varies = F.col("max_x") > F.col("min_x")
-    y_varies = F.col("max_cars_per_hour") > F.col("min_cars_per_hour")
-    explained = F.coalesce(F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx")), F.lit(0.0))
-    ssr = (F.when(x_varies & y_varies, F.greatest(F.col("syy") - explained, F.lit(0.0)))
-           .when(y_varies, F.col("syy")).otherwise(F.lit(0.0)))
-    n = F.col("records_count")
-    return F.when(n >= 3, F.sqrt(ssr / (n - 2)))
+#: Residuals below this share of the fitted value are rounding, not deviation.
+ROUNDING = 1e-9
 
 
 def residual_outliers(readings: DataFrame, size: str = wm.HOUR, k: float = 3.0) -> DataFrame:
     """Valid readings more than ``k`` residual deviations off their window's fitted line.
 
-    The fit and its residual deviation come from the partially aggregated window
-    sums (a hot sensor never lands in one task); readings are then joined to
-    their window's fit, a join Spark can split when one window is large.
+    Each reading is joined to its window's fit, and the squared residuals themselves are summed per
+    window, which stays exact on steep lines: s = sqrt(SSR / (n - 2)), from three readings on. Both
+    joins can be split when one window is large.
     """
     pts = wm.windowed_points(readings, size)
     fits = wm.with_fit(pts.groupBy(*wm.KEY).agg(*wm.window_aggregate_columns()), TREND_THRESHOLD) \
-        .select("sensor_id", "window_start", "intercept", "slope_per_second", residual_sigma().alias("_s")) \
-        .where(F.col("_s") > 0)
-    joined = pts.join(fits, ["sensor_id", "window_start"])
+        .where("records_count >= 3").select("sensor_id", "window_start", "intercept", "slope_per_second")
     fitted = F.col("intercept") + F.col("slope_per_second") * F.col("x")
-    out = joined.withColumn("fitted", fitted).withColumn("residual", F.col("value") - F.col("fitted"))
-    return out.where(F.abs("residual") > F.lit(k) * F.col("_s")).select(
+    off = F.col("value") - F.col("fitted")
+    joined = pts.join(fits, ["sensor_id", "window_start"]).withColumn("fitted", fitted).withColumn(
+        "residual", F.when(F.abs(off) > F.lit(ROUNDING) * (F.abs("fitted") + 1), off).otherwise(0.0))
+    spread = joined.groupBy("sensor_id", "window_start").agg(
+        F.sqrt(F.sum(F.col("residual") * F.col("residual")) / (F.count(F.lit(1)) - 2)).alias("_s"))
+    return joined.join(spread.where("_s > 0"), ["sensor_id", "window_start"]) \
+        .where(F.abs("residual") > F.lit(k) * F.col("_s")).select(
         "sensor_id", "measured_at", "value", "window_start", "fitted", "residual")
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 INF = float("inf")
 
@@ -29,7 +30,9 @@ def cast_measurements(df: DataFrame) -> DataFrame:
     rest = [c for c in df.columns if c not in ("sensor_id", "measured_at", "value")]
     return df.select(
         F.col("sensor_id").try_cast("long").alias("sensor_id"),
-        F.col("measured_at").try_cast("timestamp").alias("measured_at"),
+        # A timestamp stays the column it is, so that a stream's watermark survives.
+        F.col("measured_at") if df.schema["measured_at"].dataType == TimestampType()
+        else F.col("measured_at").try_cast("timestamp").alias("measured_at"),
         F.col("value").try_cast("double").alias("value"),
         *rest,
     )

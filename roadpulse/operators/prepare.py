@@ -8,6 +8,7 @@ steps are row-local (a single filter/projection, no shuffle).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
@@ -21,6 +22,8 @@ from roadpulse.functions.timeparts import hour_window_start, month_ordinal, reba
 from roadpulse.operators.measurements import require_columns
 from roadpulse.schemas import FEED_COLUMNS
 
+log = logging.getLogger("roadpulse.prepare")
+
 # Reasons a raw line is dropped, in the order they are tested.
 DROP_REASONS = ["bad_time", "bad_value", "out_of_period", "below_min"]
 
@@ -49,7 +52,6 @@ class Preparation:
     start: date
     months: int = 5
     min_value: float = 1.0
-    max_sensors: int = 5
     time_format: str | None = None
 
     @property
@@ -92,7 +94,6 @@ def parsed_lines(raw: DataFrame, prep: Preparation, keep: Sequence[str] = ()) ->
         .when(F.col("_v").isNull(), F.lit("bad_value"))
         .when(~in_period, F.lit("out_of_period"))
         .when(F.col("_v") < F.lit(prep.min_value), F.lit("below_min"))
-        .when(month_ordinal("_t", p.first) > prep.max_sensors, F.lit("out_of_period"))
     )
     return df.withColumn("reason", reason)
 
@@ -122,11 +123,15 @@ def sensor_row_counts(prepared: DataFrame) -> DataFrame:
 
 
 def preparation_totals(raw: DataFrame, prep: Preparation) -> DataFrame:
-    """Rows read and rows kept, from one pass over the raw lines."""
-    return parsed_lines(raw, prep).agg(
+    """Rows read and rows kept, from one pass over the raw lines; warns when none is kept."""
+    totals = parsed_lines(raw, prep).agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(F.col("reason").isNull()).alias("output_rows"),
     )
+    row = totals.first()
+    if row.output_rows == 0:
+        log.warning("preparation kept no rows out of %d", row.input_rows)
+    return raw.sparkSession.createDataFrame([row], totals.schema)
 
 
 def parse_failures_by_file(raw: DataFrame, prep: Preparation) -> DataFrame:

@@ -17,15 +17,9 @@ from roadpulse.operators.measurements import INF, filter_valid, is_valid_reading
 HOUR_SECONDS = 3600
 
 
-def quarantine_split(readings: DataFrame) -> DataFrame:
-    """Every row with its first failed rule in ``reason`` and its ``destination``.
-
-    ``destination`` is 'clean' for valid rows and 'quarantine' otherwise, so one
-    write partitioned by it fills both tables in a single pass.
-    """
-    tagged = with_rejection_reason(readings)
-    return tagged.withColumn(
-        "destination", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
+def quarantine_split(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid rows as they are, and rejected rows with the first rule they fail in ``reason``."""
+    return filter_valid(readings), with_rejection_reason(readings).where("reason IS NOT NULL")
 
 
 def validation_summary(readings: DataFrame) -> DataFrame:
@@ -128,9 +122,13 @@ def rollup_stats(readings: DataFrame) -> DataFrame:
     daily = filter_valid(readings).groupBy("sensor_id", utc_date("measured_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("value").alias("s"),
         F.min("value").alias("lo"), F.max("value").alias("hi"))
-    rolled = daily.rollup("sensor_id", "day").agg(
-        F.grouping_id().alias("_g"), F.sum("n").alias("readings"), (F.sum("s") / F.sum("n")).alias("avg_value"),
-        F.min("lo").alias("min_value"), F.max("hi").alias("max_value"))
+    stats = [F.coalesce(F.sum("n"), F.lit(0)).alias("readings"), F.try_divide(F.sum("s"), F.sum("n")).alias("avg_value"),
+             F.min("lo").alias("min_value"), F.max("hi").alias("max_value")]
+    rolled = daily.rollup("sensor_id", "day").agg(F.grouping_id().alias("_g"), *stats).where("_g < 3")
+    # An ungrouped total has its row even when there is no reading.
+    total = daily.agg(*stats).withColumns({"sensor_id": F.lit(None).cast("long"), "day": F.lit(None).cast("date"),
+                                           "_g": F.lit(3).cast("long")})
+    rolled = rolled.unionByName(total)
     level = F.when(F.col("_g") == 0, F.lit("sensor_day")).when(F.col("_g") == 1, F.lit("sensor")).otherwise(F.lit("all"))
     return rolled.select(level.alias("level"), "sensor_id", "day", "readings", "avg_value", "min_value", "max_value")
 

@@ -192,15 +192,20 @@ def merge_steps(steps: DataFrame, step_seconds: int, size_seconds: int, sliding:
         "window_end", F.col("window_start") + F.make_dt_interval(secs=F.lit(size_seconds)))
 
 
+def seconds_of(length: str) -> int:
+    """Seconds of a window length such as ``15 minutes``."""
+    number, unit = length.split()
+    return int(number) * {"second": 1, "minute": 60, "hour": 3600, "day": 86_400, "week": 604_800}[unit.rstrip("s")]
+
+
 def sliding_window_regression(readings: DataFrame, size: str = HOUR, slide: str = "15 minutes",
-                              threshold: float = TREND_THRESHOLD, slide_seconds: int = 900,
-                              size_seconds: int = 3600) -> DataFrame:
+                              threshold: float = TREND_THRESHOLD) -> DataFrame:
     """Local regression over overlapping windows; x is measured from each window's own start.
 
     Each reading is aggregated once, into its ``slide``-long step; the step sums
     are merged into every window that holds the step (:func:`merge_steps`).
     """
-    windows = merge_steps(step_sums(readings, slide), slide_seconds, size_seconds, sliding=True)
+    windows = merge_steps(step_sums(readings, slide), seconds_of(slide), seconds_of(size), sliding=True)
     return with_fit(windows, threshold).select(
         *KEY, "records_count", "slope_per_second", "intercept", "r2_score", "trend_label")
 

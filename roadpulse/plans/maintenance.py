@@ -3,19 +3,20 @@ and day-partitioned measurement storage."""
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
-from roadpulse.config import fresh_work_dir, run_timestamp, timestamp_lit
-from roadpulse.functions.timeparts import hour_window_start
+from roadpulse.config import fresh_work_dir, timestamp_lit
+from roadpulse.functions.timeparts import hour_window_start, utc_date
 from roadpulse.operators import window_metrics as wm
 from roadpulse.operators.measurements import filter_valid, is_valid_reading
 from roadpulse.schemas import READINGS, REGRESSION
+from roadpulse.sources.runs import commit_run, last_cut, read_latest
 from roadpulse.sources.tables import read_readings, read_written
-from roadpulse.sources.upsert import DAY, read_if_present, replace_range, upsert_by_key, with_day, write_days
+from roadpulse.sources.upsert import DAY, replace_range, with_day, write_days
 
 REGRESSION_KEY = ["sensor_id", "window_start", "window_end"]
 READINGS_BY_DAY = T.StructType(READINGS.fields + [T.StructField(DAY, T.DateType())])
@@ -33,60 +34,57 @@ def replace_regression_range(spark: SparkSession, table: str, readings: DataFram
 
 
 def upsert_regression(fresh: DataFrame, target: str) -> None:
-    """Merge regression rows into the day-partitioned ``target`` by window key."""
-    upsert_by_key(fresh, target, REGRESSION_KEY, "window_start", sort_by=["sensor_id", "window_start"])
+    """Merge regression rows into ``target`` by window key: every older row of a recomputed window gives way."""
+    commit_run(fresh, target)
 
 
 def read_regression_target(spark: SparkSession, target: str) -> DataFrame:
-    """Read a day-partitioned regression table back with the regression schema."""
-    return read_written(spark, target, REGRESSION)
-
-
-def last_cut(spark: SparkSession, progress_path: str) -> int | None:
-    """The cut of the last committed run, in epoch microseconds."""
-    log = read_if_present(spark, progress_path)
-    return None if log is None else log.agg(F.max("cut_micros")).first()[0]
-
-
-def incremental_regression_run(readings: DataFrame, target: str, progress_path: str,
-                               until: datetime | None = None, run_at: datetime | None = None) -> int | None:
+    """The current rows of a regression table that :func:`upsert_regression` fills."""
+    return read_latest(spark, target, REGRESSION_KEY, REGRESSION)
+
+
+def on_days(time: str, days: list[date]) -> Column:
+    """Whether ``time`` lies on one of ``days``, as plain ranges that reach the scan."""
+    spans: list[list[date]] = []
+    for day in sorted(days):
+        if spans and day == spans[-1][1]:
+            spans[-1][1] += timedelta(days=1)
+        else:
+            spans.append([day, day + timedelta(days=1)])
+    found = F.lit(False)
+    for first, end in spans:
+        low, high = (timestamp_lit(datetime(d.year, d.month, d.day)) for d in (first, end))
+        found |= (F.col(time) >= low) & (F.col(time) < high)
+    return found
+
+
+def incremental_regression_run(readings: DataFrame, target: str, until: datetime | None = None,
+                               run_at: datetime | None = None) -> int | None:
     """Process the readings that arrived after the last committed cut (up to ``until``).
 
     Every hourly window that a new valid reading falls in is recomputed from all
-    valid readings received up to this run's cut and upserted by window key. The
-    cut is recorded only after the table write commits; a run stopped earlier is
-    redone in full by the next run, which recomputes the same windows from the
-    same or more rows, so nothing is lost or counted twice. Returns the new cut.
+    valid readings received up to this run's cut. Its rows and the cut are
+    committed in one record: a run stopped earlier changes nothing, and the next
+    one does its work. Only the days of the touched windows are read. Returns the new cut.
     """
-    spark = readings.sparkSession
-    prev = last_cut(spark, progress_path)
+    prev = last_cut(readings.sparkSession, target)
     arrived = readings
     if prev is not None:
-        arrived = arrived.where(F.unix_micros("ingested_at") > F.lit(prev))
+        arrived = arrived.where(F.col("ingested_at") > F.timestamp_micros(F.lit(prev)))
     if until is not None:
         arrived = arrived.where(F.col("ingested_at") <= timestamp_lit(until))
-    # One pass over the new rows: the cut point and the time span of the windows they touch.
-    ws = F.when(is_valid_reading(), F.unix_micros(hour_window_start("measured_at")))
-    cut, lo, hi = arrived.agg(F.max(F.unix_micros("ingested_at")), F.min(ws), F.max(ws)).first()
+    day = F.when(is_valid_reading(), utc_date("measured_at"))
+    cut, days = arrived.agg(F.max(F.unix_micros("ingested_at")), F.collect_set(day)).first()
     if cut is None:
         return prev
-    if lo is None:  # only invalid rows arrived
-        _commit_cut(spark, progress_path, cut, run_at)
-        return cut
-    touched = touched_windows(arrived)
-    hour = 3_600_000_000
-    # Only readings inside the touched windows' time span can matter: a pushed-down range.
-    received = readings.where((F.unix_micros("ingested_at") <= F.lit(cut))
-                              & (F.col("measured_at") >= F.timestamp_micros(F.lit(lo)))
-                              & (F.col("measured_at") < F.timestamp_micros(F.lit(hi + hour))))
+    received = readings.where((F.col("ingested_at") <= F.timestamp_micros(F.lit(cut))) & on_days("measured_at", days))
     affected = received.withColumn("window_start", hour_window_start("measured_at")) \
-        .join(touched, ["sensor_id", "window_start"], "left_semi").drop("window_start")
-    upsert_regression(wm.local_regression(affected, run_at=run_at), target)
-    _commit_cut(spark, progress_path, cut, run_at)
+        .join(touched_windows(arrived), ["sensor_id", "window_start"], "left_semi").drop("window_start")
+    commit_run(wm.local_regression(affected, run_at=run_at), target, cut)
     return cut
 
 
-def catch_up(readings: DataFrame, target: str, progress_path: str, steps: int = 4,
+def catch_up(readings: DataFrame, target: str, steps: int = 4,
              run_at: datetime | None = None) -> int | None:
     """Process the backlog since the last committed cut in ``steps`` bounded runs.
 
@@ -95,20 +93,20 @@ def catch_up(readings: DataFrame, target: str, progress_path: str, steps: int =
     Returns the final cut.
     """
     spark = readings.sparkSession
-    prev = last_cut(spark, progress_path)
-    pending = readings if prev is None else readings.where(F.unix_micros("ingested_at") > F.lit(prev))
+    prev = last_cut(spark, target)
+    pending = readings if prev is None else readings.where(F.col("ingested_at") > F.timestamp_micros(F.lit(prev)))
     arrival = pending.select(F.unix_micros("ingested_at").cast("double").alias("t"))
     cuts = arrival.approxQuantile("t", [i / steps for i in range(1, steps)], 0.001) if steps > 1 else []
     for c in cuts:
         until = datetime.fromtimestamp(c / 1e6, tz=timezone.utc)
-        incremental_regression_run(readings, target, progress_path, until, run_at)
-    return incremental_regression_run(readings, target, progress_path, None, run_at)
+        incremental_regression_run(readings, target, until, run_at)
+    return incremental_regression_run(readings, target, None, run_at)
 
 
 def incremental_window_metrics_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring an empty regression table up to date in four incremental runs; read it back."""
     work = fresh_work_dir(spark, "incremental_window_metrics")
-    catch_up(read_readings(spark, tables_dir, with_arrival=True), f"{work}/regression", f"{work}/progress", steps=4)
+    catch_up(read_readings(spark, tables_dir, with_arrival=True), f"{work}/regression", steps=4)
     return read_regression_target(spark, f"{work}/regression")
 
 
@@ -118,12 +116,6 @@ def touched_windows(arrived: DataFrame) -> DataFrame:
         "sensor_id", hour_window_start("measured_at").alias("window_start")).distinct()
 
 
-def _commit_cut(spark: SparkSession, progress_path: str, cut: int, run_at: datetime | None) -> None:
-    stamp = spark.range(1).select(F.lit(cut).alias("cut_micros"),
-                                  timestamp_lit(run_timestamp(run_at)).alias("committed_at"))
-    stamp.write.mode("append").parquet(progress_path)
-
-
 def write_measurements_by_day(readings: DataFrame, target: str) -> None:
     """Write valid readings into day partitions, replacing only the days present in the input.
 

@@ -31,14 +31,14 @@ def prepare_to_csv(raw: DataFrame, prep: Preparation, out_path: str,
     seen, kept = Observation("read"), Observation("kept")
     lines = parsed_lines(raw, prep).observe(seen, F.count(F.lit(1)).alias("rows"))
     prepared = kept_rows(lines, prep)
-    per_sensor = [F.count_if(F.col("sensor_id") == i).alias(str(i)) for i in range(1, prep.max_sensors + 1)]
+    per_sensor = [F.count_if(F.col("sensor_id") == i).alias(str(i)) for i in range(1, prep.months + 1)]
     prepared = prepared.observe(kept, F.count(F.lit(1)).alias("rows"), *per_sensor)
     write_csv(prepared, out_path, max_rows)
     got = kept.get
     report = PreparationReport(
         input_rows=int(seen.get["rows"]),
         output_rows=int(got["rows"]),
-        rows_per_sensor={i: int(got[str(i)]) for i in range(1, prep.max_sensors + 1) if got[str(i)]},
+        rows_per_sensor={i: int(got[str(i)]) for i in range(1, prep.months + 1) if got[str(i)]},
     )
     if report.output_rows == 0:
         log.warning("preparation kept no rows out of %d", report.input_rows)

@@ -7,7 +7,6 @@ from pyspark.sql import types as T
 
 from roadpulse.config import fresh_work_dir
 from roadpulse.operators import profiling
-from roadpulse.sources.split import write_by_destination
 from roadpulse.schemas import READINGS
 from roadpulse.sources.tables import read_readings, read_written
 
@@ -21,9 +20,9 @@ def _all(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_invalid_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write valid rows to the clean table and rejected rows with their reason to the quarantine."""
     root = fresh_work_dir(spark, "quarantine_invalid_readings") + "/split"
-    write_by_destination(profiling.quarantine_split(_all(spark, tables_dir)), root,
-                         sort_by=["sensor_id", "measured_at"])
-    return read_written(spark, f"{root}/destination=quarantine", QUARANTINE)
+    for name, rows in zip(("clean", "quarantine"), profiling.quarantine_split(_all(spark, tables_dir))):
+        rows.write.parquet(f"{root}/{name}")
+    return read_written(spark, f"{root}/quarantine", QUARANTINE)
 
 
 def reading_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

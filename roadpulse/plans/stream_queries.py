@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.config import fresh_work_dir
 from roadpulse.schemas import AGGREGATES, READINGS, REGRESSION
-from roadpulse.sources.tables import read_written, table_path
+from roadpulse.sources.tables import table_path
 from roadpulse.streaming import jobs
 
 Starter = Callable[[DataFrame, str, str], StreamingQuery]
@@ -43,14 +43,14 @@ def stream_window_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the readings into hourly statistics kept current by window key."""
     sink = run_to_end(spark, _readings(tables_dir), "stream_window_aggregates",
                       lambda s, out, ck: jobs.window_aggregates_stream(s, out, ck, available_now=True))
-    return read_written(spark, sink, AGGREGATES)
+    return jobs.read_windows(spark, sink, AGGREGATES)
 
 
 def stream_local_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the readings into hourly local fits kept current by window key."""
     sink = run_to_end(spark, _readings(tables_dir), "stream_local_regression",
                       lambda s, out, ck: jobs.local_regression_stream(s, out, ck, available_now=True))
-    return read_written(spark, sink, REGRESSION)
+    return jobs.read_windows(spark, sink, REGRESSION)
 
 
 def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def stream_dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the readings keeping the earliest received copy of each reading."""
     sink = run_to_end(spark, _readings(tables_dir), "stream_dedupe_readings",
                       lambda s, out, ck: jobs.dedupe_stream(s, out, ck, available_now=True))
-    return read_written(spark, sink, READINGS)
+    return jobs.read_distinct_readings(spark, sink)
 
 
 def stream_watermarked_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,14 +1,11 @@
-"""Keyed upserts and range replacement on Parquet tables.
+"""Day-partitioned tables, and range replacement in catalog tables.
 
-``upsert_by_key`` keeps the target partitioned by UTC day and rewrites only the
-days that the updates touch, with Spark's dynamic partition overwrite: the new
-files are staged by the output committer and swapped in when the job commits,
-so a stopped job leaves the previous rows in place. Every touched day holds at
-least one update, so no day ever needs to become empty.
+``write_days`` replaces the UTC days present in its input with Spark's dynamic partition overwrite. Spark
+swaps the day folders one after another when the job commits, so a stop in that moment leaves
+some days new and others old; running the job again completes it.
 
-``replace_range`` can empty days, which a partition overwrite cannot express, so
-it writes a complete new version of the table into a fresh folder and switches
-the catalog table's location in one metadata update.
+``replace_range`` writes a complete new version of the table into a fresh folder and switches the
+catalog table's location in one metadata update.
 """
 
 from __future__ import annotations
@@ -18,9 +15,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
-from roadpulse.config import ensure_checkpoint_dir, timestamp_lit
+from roadpulse.config import timestamp_lit
 from roadpulse.functions.timeparts import utc_date
 
 DAY = "day"
@@ -31,16 +27,6 @@ def with_day(df: DataFrame, time: str) -> DataFrame:
     return df.withColumn(DAY, utc_date(time))
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet folder at ``path``, or None when nothing was written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
-
-
 def write_days(df: DataFrame, path: str, sort_by: Sequence[str], files_per_day: int | None = 1) -> None:
     """Replace the day partitions present in ``df``; other days stay as they are.
 
@@ -55,56 +41,6 @@ def write_days(df: DataFrame, path: str, sort_by: Sequence[str], files_per_day:
      .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path))
 
 
-def upsert_by_key(updates: DataFrame, target: str, key: Sequence[str], time: str,
-                  sort_by: Sequence[str] | None = None) -> None:
-    """Merge ``updates`` into the day-partitioned ``target``: one row per updated key, the update.
-
-    Old rows of an updated key are all replaced (repeats included); rows of other
-    keys are untouched. Days are those of ``time``.
-    """
-    spark = updates.sparkSession
-    ensure_checkpoint_dir(spark)
-    sort_by = list(sort_by or key)
-    staged = with_day(updates, time).checkpoint(eager=True)
-    current = read_if_present(spark, target)
-    if current is not None:
-        days = [r[DAY] for r in staged.select(DAY).distinct().collect()]
-        old = current.where(F.col(DAY).isin(days))
-        kept = old.join(staged.select(*key).distinct(), list(key), "left_anti")
-        merged = kept.unionByName(staged, allowMissingColumns=False).checkpoint(eager=True)
-    else:
-        merged = staged
-    write_days(merged, target, sort_by)
-
-
-def _day_filter(days: list) -> F.Column:
-    known = [d for d in days if d is not None]
-    cond = F.col(DAY).isin(known) if known else F.lit(False)
-    return cond | F.col(DAY).isNull() if None in days else cond
-
-
-def merge_earliest(rows: DataFrame, target: str, key: Sequence[str], order: str, time: str,
-                   sort_by: Sequence[str] | None = None) -> None:
-    """Merge ``rows`` into the day-partitioned ``target`` keeping, per ``key``, the row with least ``order``.
-
-    Keys compare NULL equal to NULL and NaN equal to NaN (Spark grouping
-    semantics). Only the days present in ``rows`` are read and rewritten; merging
-    the same rows again changes nothing.
-    """
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
-    staged = with_day(rows, time).checkpoint(eager=True)
-    current = read_if_present(spark, target)
-    both = staged
-    if current is not None:
-        days = [r[DAY] for r in staged.select(DAY).distinct().collect()]
-        both = current.where(_day_filter(days)).select(*staged.columns).unionByName(staged)
-    rest = [c for c in staged.columns if c not in key and c != order and c != DAY]
-    best = both.groupBy(*key, DAY).agg(F.min(F.struct(order, *rest)).alias("_b"))
-    merged = best.select(*key, *[F.col(f"_b.{c}").alias(c) for c in [order, *rest]], DAY)
-    write_days(merged.select(*staged.columns).checkpoint(eager=True), target, list(sort_by or key))
-
-
 def replace_range(spark: SparkSession, table: str, new_rows: DataFrame, column: str, lo: datetime,
                   hi: datetime, root: str) -> str:
     """Swap ``table``'s rows with ``column`` in [lo, hi) for ``new_rows`` of that range, atomically.
@@ -112,7 +48,7 @@ def replace_range(spark: SparkSession, table: str, new_rows: DataFrame, column:
     Writes the next version below ``root`` and repoints the catalog table at it;
     returns the new location. Readers of the table see the old or the new version.
     """
-    in_range = (F.col(column) >= timestamp_lit(lo)) & (F.col(column) < timestamp_lit(hi))
+    in_range = F.coalesce((F.col(column) >= timestamp_lit(lo)) & (F.col(column) < timestamp_lit(hi)), F.lit(False))
     current = spark.table(table)
     cols = current.columns
     version = current.where(~in_range).unionByName(new_rows.where(in_range).select(*cols))

@@ -1,9 +1,9 @@
 """Streaming jobs over a stream of readings in arrival order.
 
 Sinks are Parquet folders. Appending sinks use Spark's file sink, which commits
-each micro-batch once through its metadata log. Keyed sinks are updated from
-``foreachBatch`` with an idempotent merge, so replaying a batch after a restart
-rewrites the same rows instead of adding them twice.
+each micro-batch once through its metadata log. Keyed sinks gain one committed run
+per batch from ``foreachBatch`` and are merged when read, so a batch replayed after a
+restart replaces its own rows instead of adding them twice.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from roadpulse.config import timestamp_lit
 from roadpulse.functions.labels import TREND_THRESHOLD
@@ -20,7 +21,7 @@ from roadpulse.operators import checks
 from roadpulse.operators import window_metrics as wm
 from roadpulse.operators.measurements import filter_valid
 from roadpulse.schemas import AGGREGATES, READINGS, REGRESSION, names
-from roadpulse.sources.upsert import merge_earliest, upsert_by_key
+from roadpulse.sources.runs import commit_run, read_all_runs, read_latest
 
 WINDOW_KEY = ["sensor_id", "window_start"]
 COPY_KEY = ["sensor_id", "measured_at", "value"]
@@ -54,10 +55,15 @@ def ingest_readings(stream: DataFrame, sink: str, checkpoint: str, available_now
 def _window_upsert(target: str, schema_names: list[str]):
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("calculated_at", timestamp_lit(_batch_time())).select(*schema_names)
-        upsert_by_key(rows, target, WINDOW_KEY, "window_start", sort_by=WINDOW_KEY)
+        commit_run(rows, target)
     return upsert
 
 
+def read_windows(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The current windows of a table that a window stream keeps."""
+    return read_latest(spark, target, WINDOW_KEY, schema)
+
+
 def _retained(stream: DataFrame, retention: str | None) -> DataFrame:
     """Without ``retention`` every window stays open for late rows (state grows with the windows);
     with it, windows older than the event-time watermark minus ``retention`` are closed and rows for
@@ -104,21 +110,26 @@ def quality_counts_stream(stream: DataFrame, target: str, checkpoint: str,
     return _start(writer, checkpoint, available_now)
 
 
+def _earliest(readings: DataFrame) -> DataFrame:
+    """One row per sensor, time and value: the first received. NULL equals NULL and NaN equals NaN."""
+    return readings.groupBy(*COPY_KEY).agg(F.min("ingested_at").alias("ingested_at")).select(*names(READINGS))
+
+
 def dedupe_stream(stream: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Keep one row per copy key (sensor, time, value): the earliest received.
 
-    NULL equals NULL and NaN equals NaN. Each batch is merged into the target by
-    key, keeping the least ``ingested_at``, so a copy that arrives later but was
-    received earlier still wins. The target is partitioned by day of
-    ``measured_at`` and only the batch's days are read and rewritten; a replayed
-    batch rewrites the same rows and emits no second copy.
+    Each batch adds its distinct readings as one run; :func:`read_distinct_readings` joins the runs, so a
+    copy that arrives later but was received earlier still wins, and a replayed batch changes nothing.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_earliest(batch.select(*names(READINGS)), target, COPY_KEY, "ingested_at", "measured_at",
-                       sort_by=["sensor_id", "measured_at"])
+    def add(batch: DataFrame, batch_id: int) -> None:
+        commit_run(_earliest(batch), target)
 
-    writer = stream.writeStream.foreachBatch(merge)
-    return _start(writer, checkpoint, available_now)
+    return _start(stream.writeStream.foreachBatch(add), checkpoint, available_now)
+
+
+def read_distinct_readings(spark: SparkSession, target: str) -> DataFrame:
+    """The readings that :func:`dedupe_stream` has kept in ``target``."""
+    return _earliest(read_all_runs(spark, target, READINGS))
 
 
 def watermarked_windows_stream(stream: DataFrame, sink: str, checkpoint: str, lateness: str = "1 hour",

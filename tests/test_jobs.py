@@ -2,21 +2,27 @@
 
 import glob
 import os
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from roadpulse.functions.timeparts import shift_months
 from roadpulse.operators import checks
 from roadpulse.operators import prepare as prep_ops
 from roadpulse.operators import window_metrics as wm
+from roadpulse.operators.clusters import kmeans
+from roadpulse.operators.fit_quality import residual_outliers
+from roadpulse.operators.profiling import rollup_stats
 from roadpulse.plans import maintenance, prepare_queries
 from roadpulse.plans.prepare_job import prepare_to_csv
 from roadpulse.plans.window_job import ResultTables, gated_run, write_window_metrics
 from roadpulse.schemas import MEASUREMENTS, READINGS
 from roadpulse.sources.audit import CheckFailed, read_audit_log
 from roadpulse.sources.csv import read_typed_csv
-from roadpulse.sources.upsert import register_table, upsert_by_key, with_day, write_days
+from roadpulse.sources import runs
+from roadpulse.sources.upsert import register_table
 from tests.helpers import rows_of
 
 UTC = timezone.utc
@@ -159,7 +165,7 @@ def test_upsert_replaces_every_old_row_of_a_key(spark, data_root, tmp_path):
     d = f"{data_root}/odd"
     stored = spark.read.parquet(f"{d}/stored_regression.parquet")
     target = f"{tmp_path}/reg"
-    write_days(with_day(stored, "window_start"), target, ["sensor_id", "window_start"])
+    runs.commit_run(stored, target)
     fresh = wm.local_regression(spark.read.parquet(f"{d}/readings.parquet"))
     maintenance.upsert_regression(fresh, target)
     once = rows_of(maintenance.read_regression_target(spark, target))
@@ -193,12 +199,12 @@ def test_incremental_runs_equal_full_computation(spark, data_root, tmp_path, cut
     readings = spark.read.parquet(f"{d}/readings.parquet")
     t = readings.select(F.unix_micros("ingested_at").cast("double").alias("t"))
     points = t.approxQuantile("t", [i / cuts for i in range(1, cuts)], 0.0) if cuts > 1 else []
-    target, progress = f"{tmp_path}/reg", f"{tmp_path}/progress"
+    target = f"{tmp_path}/reg"
     for p in points:
-        maintenance.incremental_regression_run(readings, target, progress,
+        maintenance.incremental_regression_run(readings, target,
                                                datetime.fromtimestamp(p / 1e6, tz=UTC))
-    maintenance.incremental_regression_run(readings, target, progress)
-    maintenance.incremental_regression_run(readings, target, progress)  # nothing new: no change
+    maintenance.incremental_regression_run(readings, target)
+    maintenance.incremental_regression_run(readings, target)  # nothing new: no change
     got = maintenance.read_regression_target(spark, target)
     want = wm.local_regression(readings)
     a, b = rows_of(got, ("calculated_at",)), rows_of(want, ("calculated_at",))
@@ -208,13 +214,48 @@ def test_incremental_runs_equal_full_computation(spark, data_root, tmp_path, cut
         assert x[4:7] == pytest.approx(y[4:7], rel=1e-9, abs=1e-9)
 
 
-def test_upsert_by_key_keeps_unrelated_repeats(spark, tmp_path):
-    t0 = datetime(2025, 1, 1, tzinfo=UTC)
-    old = spark.createDataFrame([(1, t0, 1.0), (1, t0, 1.0), (2, t0, 5.0)], "k long, t timestamp, v double")
-    upsert_by_key(old, f"{tmp_path}/u", ["k"], "t")
-    upsert_by_key(spark.createDataFrame([(2, t0, 6.0)], "k long, t timestamp, v double"), f"{tmp_path}/u", ["k"], "t")
-    got = sorted((r.k, r.v) for r in spark.read.parquet(f"{tmp_path}/u").collect())
-    assert got == [(1, 1.0), (1, 1.0), (2, 6.0)]
+def test_latest_run_of_a_key_wins_and_other_repeats_stay(spark, tmp_path):
+    schema = StructType([StructField("k", LongType()), StructField("v", DoubleType())])
+    target = f"{tmp_path}/u"
+
+    def now():
+        return sorted((r.k or 0, r.v) for r in runs.read_latest(spark, target, ["k"], schema).collect())
+
+    assert now() == []
+    runs.commit_run(spark.createDataFrame([(1, 1.0), (1, 1.0), (2, 5.0), (None, 7.0)], schema), target)
+    runs.commit_run(spark.createDataFrame([(2, 6.0), (None, 8.0)], schema), target, cut_micros=4)
+    assert now() == [(0, 8.0), (1, 1.0), (1, 1.0), (2, 6.0)]
+    runs.compact(spark, target, ["k"], schema)
+    assert now() == [(0, 8.0), (1, 1.0), (1, 1.0), (2, 6.0)]
+    assert len(runs.committed_runs(spark, target)) == 1 and runs.last_cut(spark, target) == 4
+
+
+def test_run_stopped_before_its_commit_changes_nothing(spark, data_root, tmp_path, monkeypatch):
+    readings = spark.read.parquet(f"{data_root}/odd/readings.parquet")
+    target = f"{tmp_path}/reg"
+    middle = datetime(2025, 4, 15, tzinfo=UTC)
+    maintenance.incremental_regression_run(readings, target, middle)
+    before, cut = rows_of(maintenance.read_regression_target(spark, target)), runs.last_cut(spark, target)
+
+    def stop(*_args, **_kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(type(spark), "createDataFrame", stop)  # the commit record is the only table made from values
+        maintenance.incremental_regression_run(readings, target)
+    assert rows_of(maintenance.read_regression_target(spark, target)) == before and runs.last_cut(spark, target) == cut
+    maintenance.incremental_regression_run(readings, target)
+    got = rows_of(maintenance.read_regression_target(spark, target), ("calculated_at",))
+    want = rows_of(wm.local_regression(readings), ("calculated_at",))
+    assert [r[:4] for r in got] == [r[:4] for r in want]
+
+
+def test_arrival_filter_reaches_the_scan(spark, data_root):
+    readings = spark.read.parquet(f"{data_root}/odd/readings.parquet")
+    new = readings.where((F.col("ingested_at") > F.timestamp_micros(F.lit(5))) & maintenance.on_days(
+        "measured_at", [date(2025, 3, 2), date(2025, 3, 1), date(2025, 5, 1)]))
+    pushed = new._jdf.queryExecution().executedPlan().toString().split("PushedFilters")[1]
+    assert "GreaterThan(ingested_at" in pushed and "Or(And(GreaterThanO" in pushed
 
 
 def test_single_scan_source_checks_equal_the_separate_gates(spark, data_root):
@@ -257,11 +298,58 @@ def test_catch_up_in_steps_then_resume(spark, data_root, tmp_path):
     d = f"{data_root}/odd"
     readings = spark.read.parquet(f"{d}/readings.parquet")
     first = readings.where(F.col("ingested_at") < F.lit(datetime(2025, 4, 15, tzinfo=UTC)))
-    target, progress = f"{tmp_path}/reg", f"{tmp_path}/progress"
-    maintenance.catch_up(first, target, progress, steps=3)  # backlog up to mid-April
-    maintenance.catch_up(readings, target, progress, steps=2)  # the rest arrives later
+    target = f"{tmp_path}/reg"
+    maintenance.catch_up(first, target, steps=3)  # backlog up to mid-April
+    maintenance.catch_up(readings, target, steps=2)  # the rest arrives later
     got = rows_of(maintenance.read_regression_target(spark, target), ("calculated_at",))
     want = rows_of(wm.local_regression(readings), ("calculated_at",))
     assert [r[:4] + r[7:] for r in got] == [r[:4] + r[7:] for r in want]
     for x, y in zip(got, want):
         assert x[4:7] == pytest.approx(y[4:7], rel=1e-9, abs=1e-9)
+
+
+def test_twelve_months_give_twelve_series(spark):
+    lines = [("f", i, "1", f"2024-{i:02d}-03 00:00:00", "5.0", None, None) for i in range(1, 13)]
+    raw = spark.createDataFrame(lines, "file_name string, line_no long, sensor_id string, measured_at string, value string, "
+                                       "lane string, note string")
+    got = prep_ops.virtual_sensors(raw, prep_ops.Preparation(start=date(2024, 1, 1), months=12))
+    assert sorted(r.sensor_id for r in got.collect()) == list(range(1, 13))
+
+
+def test_preparation_without_kept_rows_warns(spark, data_root, caplog):
+    raw = spark.read.parquet(f"{data_root}/odd/feed_rows.parquet").limit(0)
+    assert tuple(prep_ops.preparation_totals(raw, prep_ops.Preparation(start=date(2024, 1, 1))).first()) == (0, 0)
+    assert "kept no rows" in caplog.text
+
+
+def test_every_cluster_has_a_sensor(spark):
+    same = spark.createDataFrame([(i, [1.0] * 24) for i in range(6)], "sensor_id long, v array<double>")
+    assert {r.cluster for r in kmeans(same).collect()} == {0, 1, 2, 3}
+
+
+def test_small_spike_on_a_steep_line_is_found(spark):
+    start = datetime(2025, 3, 1, tzinfo=UTC)
+    rows = [(1, start + timedelta(seconds=i), 1000.0 * i + (0.001 if i == 50 else 0.0)) for i in range(100)]
+    readings = spark.createDataFrame(rows, MEASUREMENTS)
+    assert [r.value for r in residual_outliers(readings).collect()] == [50000.001]
+    assert residual_outliers(readings.where("value != 50000.001")).count() == 0
+
+
+def test_totals_of_no_readings_are_one_row(spark):
+    got = rollup_stats(spark.createDataFrame([], MEASUREMENTS)).collect()
+    assert [(r.level, r.sensor_id, r.readings) for r in got] == [("all", None, 0)]
+
+
+def test_sliding_windows_have_the_asked_length(spark, data_root):
+    readings = spark.read.parquet(f"{data_root}/odd/readings.parquet")
+    got = wm.sliding_window_regression(readings, size="2 hours", slide="30 minutes")
+    assert {r[0].total_seconds() for r in got.select(F.expr("window_end - window_start")).distinct().collect()} == {7200}
+
+
+def test_months_shift_in_utc(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        at = spark.range(1).select(F.expr("timestamp'2025-03-01 03:00:00Z'").alias("t"))
+        assert at.select(F.unix_seconds(shift_months("t", 1))).first()[0] == datetime(2025, 4, 1, 3, tzinfo=UTC).timestamp()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
