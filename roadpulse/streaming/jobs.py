@@ -64,17 +64,22 @@ def read_windows(spark: SparkSession, target: str, schema: StructType) -> DataFr
     return read_latest(spark, target, WINDOW_KEY, schema)
 
 
-def _retained(stream: DataFrame, retention: str | None) -> DataFrame:
-    """Without ``retention`` every window stays open for late rows (state grows with the windows);
-    with it, windows older than the event-time watermark minus ``retention`` are closed and rows for
-    them are dropped."""
-    return stream if retention is None else stream.withWatermark("measured_at", retention)
+def _window_metrics(stream: DataFrame, size: str, threshold: float, retention: str | None) -> DataFrame:
+    """Metrics of each window so far.
+
+    Without ``retention`` every window stays open for late rows, and state grows with the windows. With it,
+    windows that start more than ``retention`` before the latest one are closed, and rows for them are dropped.
+    """
+    points = wm.windowed_points(stream, size)
+    if retention is not None:
+        points = points.withWatermark("window_start", retention)
+    return wm.with_fit(points.groupBy(*wm.KEY).agg(*wm.window_aggregate_columns()), threshold)
 
 
 def window_aggregates_stream(stream: DataFrame, target: str, checkpoint: str, size: str = wm.HOUR,
                              available_now: bool = False, retention: str | None = None) -> StreamingQuery:
     """Hourly statistics kept current in ``target``; by default late rows update their window, none is dropped."""
-    metrics = wm.window_metrics(_retained(stream, retention), size)
+    metrics = _window_metrics(stream, size, TREND_THRESHOLD, retention)
     cols = [c for c in names(AGGREGATES) if c != "calculated_at"]
     updates = metrics.select(*cols)
     writer = updates.writeStream.outputMode("update").foreachBatch(_window_upsert(target, names(AGGREGATES)))
@@ -85,7 +90,7 @@ def local_regression_stream(stream: DataFrame, target: str, checkpoint: str, siz
                             threshold: float = TREND_THRESHOLD, available_now: bool = False,
                             retention: str | None = None) -> StreamingQuery:
     """Hourly local fits kept current in ``target`` from the running centred sums of each window."""
-    metrics = wm.window_metrics(_retained(stream, retention), size, threshold)
+    metrics = _window_metrics(stream, size, threshold, retention)
     cols = [c for c in names(REGRESSION) if c != "calculated_at"]
     writer = metrics.select(*cols).writeStream.outputMode("update").foreachBatch(
         _window_upsert(target, names(REGRESSION)))
