@@ -1,138 +1,82 @@
-"""Ordered per-sensor sequences (gaps, sessions, runs) without one task per sensor.
-
-A window ``partitionBy(sensor_id)`` would sort all of a sensor's readings in one
-task; with a hot sensor holding a large share of the data that task never ends.
-Here ordered work happens inside (sensor, time bucket) partitions instead, and
-the bucket boundaries are stitched through a per-bucket summary that is
-thousands of times smaller than the rows:
-
-1. inside each bucket: row position, previous row (``lag``) and the running
-   latest segment start;
-2. per bucket: its first and last row and its latest inner segment start;
-3. per sensor over the bucket summaries: the previous bucket's last row, whether
-   the bucket's first row starts a segment, and the latest start carried in from
-   earlier buckets;
-4. the summary is joined back on (sensor, bucket).
-
-Inputs are expected at instant grain (one row per sensor and time); callers
-collapse repeated rows first with a partial aggregate.
+"""Gaps, sessions and outages: each sensor's readings cut into segments, in one scan.
+
+Ordering all readings of a busy sensor would be one endless task. Here readings are ordered within an hour
+only and reduced to the segments of that hour. The few segments of all hours are then put in order
+per sensor, and those that the turn of an hour has cut apart are joined again.
+
+Inputs hold one row per sensor and time, spread by :func:`bucket_by_time`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# prev/cur column lookups -> True where the current row starts a new segment.
-Boundary = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
 BUCKET_SECONDS = 3600
 
 
-def _bucket(order: str, bucket_seconds: int) -> Column:
-    return F.floor(F.unix_micros(order) / F.lit(bucket_seconds * 1_000_000))
-
+def bucket_by_time(df: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Adds the time bucket ``_b`` and hash-partitions by sensor and bucket.
 
-def bucket_by_time(df: DataFrame, key: str = "sensor_id", order: str = "measured_at",
-                   bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Adds the time bucket ``_b`` and hash-partitions by (key, bucket).
-
-    Aggregating to instant grain and the ordered work of :func:`with_segments`
-    then share this one shuffle.
+    Collapsing repeated rows and the ordered work of :func:`segments` share this one shuffle.
     """
-    return df.withColumn("_b", _bucket(order, bucket_seconds)).repartition(key, "_b")
+    bucket = F.floor(F.unix_micros("measured_at") / F.lit(bucket_seconds * 1_000_000))
+    return df.withColumn("_b", bucket).repartition("sensor_id", "_b")
 
 
-def with_segments(df: DataFrame, boundary: Boundary, key: str = "sensor_id", order: str = "measured_at",
-                  carry: Sequence[str] = (), bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Adds ``prev_<order>``, ``prev_<c>`` for ``carry``, ``is_start`` and ``segment_start``.
+def segments(instants: DataFrame, kind: Column | None = None, silence_micros: int | None = None,
+             totals: Sequence[str] = ()) -> DataFrame:
+    """Longest runs of instants of one ``kind`` without a silence of ``silence_micros`` or more.
 
-    ``boundary(prev, cur)`` decides whether a row starts a new segment given column
-    lookups for the previous and current row; ``prev`` columns are NULL for a
-    sensor's first row. ``segment_start`` is the ``order`` value of the latest
-    segment start at or before the row (NULL before the first start).
+    Returns ``sensor_id, kind, first, last``, the sum of each column in ``totals``, and ``previous``: the
+    sensor's last instant before the segment, null for its first segment.
     """
-    fields = [order, *carry]
-    rows = df if "_b" in df.columns else df.withColumn("_b", _bucket(order, bucket_seconds))
-    inner = Window.partitionBy(key, "_b").orderBy(order)
-    running = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_pos", F.row_number().over(inner))
-    for c in fields:
-        rows = rows.withColumn(f"_lag_{c}", F.lag(c).over(inner))
-    inner_start = (F.col("_pos") > 1) & boundary(lambda c: F.col(f"_lag_{c}"), F.col)
-    rows = rows.withColumn("_inner_start", inner_start)
-    rows = rows.withColumn("_inner_seg", F.max(F.when(F.col("_inner_start"), F.col(order))).over(running))
-
-    # min/max and min_by/max_by of primitive columns keep this a hash aggregate.
-    summary = rows.groupBy(key, "_b").agg(
-        F.min(order).alias(f"_f_{order}"), F.max(order).alias(f"_l_{order}"),
-        *[F.min_by(c, order).alias(f"_f_{c}") for c in carry],
-        *[F.max_by(c, order).alias(f"_l_{c}") for c in carry],
-        F.max(F.when(F.col("_inner_start"), F.col(order))).alias("_inner_max"),
-    ).select(key, "_b", "_inner_max",
-             F.struct(*[F.col(f"_f_{c}").alias(c) for c in fields]).alias("_first"),
-             F.struct(*[F.col(f"_l_{c}").alias(c) for c in fields]).alias("_last"))
-    across = Window.partitionBy(key).orderBy("_b")
-    summary = summary.withColumn("_prev_last", F.lag("_last").over(across))
-    first_starts = boundary(lambda c: F.col(f"_prev_last.{c}"), lambda c: F.col(f"_first.{c}"))
-    summary = summary.withColumn("_first_start", F.coalesce(first_starts, F.lit(False)))
-    bucket_max = F.greatest(F.col("_inner_max"), F.when(F.col("_first_start"), F.col(f"_first.{order}")))
-    summary = summary.withColumn("_bucket_max", bucket_max).withColumn(
-        "_carried", F.max("_bucket_max").over(across.rowsBetween(Window.unboundedPreceding, -1)))
-    summary = summary.select(key, "_b", "_prev_last", "_first_start", F.col(f"_first.{order}").alias("_first_t"),
-                             "_carried")
-
-    j = rows.join(summary, [key, "_b"])
-    first = F.col("_pos") == 1
-    out = j
-    for c in fields:
-        out = out.withColumn(f"prev_{c}", F.when(first, F.col(f"_prev_last.{c}")).otherwise(F.col(f"_lag_{c}")))
-    out = out.withColumn("is_start", F.when(first, F.col("_first_start")).otherwise(F.col("_inner_start")))
-    seg = F.coalesce(F.col("_inner_seg"), F.when(F.col("_first_start"), F.col("_first_t")), F.col("_carried"))
-    out = out.withColumn("segment_start", seg)
-    return out.drop(*[c for c in out.columns if c.startswith("_")])
-
-
-def _seconds_between(later: Column, earlier: Column) -> Column:
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1e6)
+    def opens(first: str, last: str, order: Window) -> Column:
+        before = F.lag(last).over(order)
+        new = before.isNull() | (F.lag("kind").over(order) != F.col("kind"))
+        if silence_micros is None:
+            return new
+        return new | (F.unix_micros(first) - F.unix_micros(before) >= silence_micros)
+
+    def numbered(df: DataFrame, first: str, last: str, order: Window) -> DataFrame:
+        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn("opens", opens(first, last, order)) \
+            .withColumn("number", F.sum(F.col("opens").cast("int")).over(so_far))
+
+    sums = [F.sum(c).alias(c) for c in totals]
+    rows = instants.withColumn("kind", F.lit(True) if kind is None else kind)
+    parts = numbered(rows, "measured_at", "measured_at", Window.partitionBy("sensor_id", "_b").orderBy("measured_at")) \
+        .groupBy("sensor_id", "_b", "number", "kind") \
+        .agg(F.min("measured_at").alias("first"), F.max("measured_at").alias("last"), *sums).drop("number")
+    in_time = Window.partitionBy("sensor_id").orderBy("first")
+    return numbered(parts.withColumn("previous", F.lag("last").over(in_time)), "first", "last", in_time) \
+        .groupBy("sensor_id", "number", "kind") \
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"),
+             F.min(F.when(F.col("opens"), F.col("previous"))).alias("previous"), *sums).drop("number")
 
 
 def reporting_gaps(instants: DataFrame, min_gap_seconds: float = 600.0) -> DataFrame:
     """Consecutive distinct instants of a sensor more than ``min_gap_seconds`` apart."""
-    cols = ["sensor_id", "measured_at"] + (["_b"] if "_b" in instants.columns else [])
-    seq = with_segments(instants.select(*cols), lambda prev, cur: F.lit(False))
-    gap = _seconds_between(F.col("measured_at"), F.col("prev_measured_at"))
-    return seq.where(gap > min_gap_seconds).select(
-        "sensor_id", F.col("prev_measured_at").alias("gap_start"), F.col("measured_at").alias("gap_end"),
-        gap.alias("gap_seconds"))
+    found = segments(instants, silence_micros=int(min_gap_seconds * 1_000_000) + 1).where("previous IS NOT NULL")
+    return found.select("sensor_id", F.col("previous").alias("gap_start"), F.col("first").alias("gap_end"),
+                        ((F.unix_micros("first") - F.unix_micros("previous")) / F.lit(1e6)).alias("gap_seconds"))
 
 
 def sessions(instants: DataFrame, gap_seconds: float = 300.0) -> DataFrame:
     """Reporting sessions: a new one starts at the first reading and after each silence >= gap.
 
-    ``instants`` holds one row per (sensor, time) with ``n`` readings and their ``total``.
+    ``instants`` holds ``n`` readings and their ``total`` per row.
     """
-    def starts(prev, cur):
-        return prev("measured_at").isNull() | (_seconds_between(cur("measured_at"), prev("measured_at")) >= gap_seconds)
-
-    seq = with_segments(instants, starts)
-    return seq.groupBy("sensor_id", "segment_start").agg(
-        F.min("measured_at").alias("first_reading"),
-        F.max("measured_at").alias("last_reading"),
-        F.sum("n").alias("readings"),
-        (F.sum("total") / F.sum("n")).alias("avg_value"),
-    ).drop("segment_start")
+    found = segments(instants, silence_micros=int(gap_seconds * 1_000_000), totals=["n", "total"])
+    return found.select("sensor_id", F.col("first").alias("first_reading"), F.col("last").alias("last_reading"),
+                        F.col("n").alias("readings"), (F.col("total") / F.col("n")).alias("avg_value"))
 
 
 def zero_runs(instants: DataFrame, min_readings: int = 3) -> DataFrame:
     """Maximal runs of consecutive zero readings per sensor with at least ``min_readings``."""
-    def starts(prev, cur):
-        return (cur("value") == 0.0) & (prev("value").isNull() | (prev("value") != 0.0))
-
-    cols = ["sensor_id", "measured_at", "value"] + (["_b"] if "_b" in instants.columns else [])
-    seq = with_segments(instants.select(*cols), starts, carry=["value"])
-    runs = seq.where(F.col("value") == 0.0).groupBy("sensor_id", "segment_start").agg(
-        F.min("measured_at").alias("outage_start"), F.max("measured_at").alias("outage_end"),
-        F.count(F.lit(1)).alias("zero_readings"))
-    return runs.where(F.col("zero_readings") >= min_readings).drop("segment_start")
+    found = segments(instants.withColumn("n", F.lit(1)), kind=F.col("value") == 0.0, totals=["n"])
+    return found.where(F.col("kind") & (F.col("n") >= min_readings)).select(
+        "sensor_id", F.col("first").alias("outage_start"), F.col("last").alias("outage_end"),
+        F.col("n").alias("zero_readings"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.config import timestamp_lit
@@ -90,3 +90,32 @@ def reconcile_aggregates(stored: DataFrame, fresh: DataFrame, lo: datetime, hi:
     )
     return j.select("sensor_id", "window_start", "stored_count", "fresh_count", "stored_avg", "fresh_avg",
                     status.alias("status"))
+
+
+def regression_drift(stored: DataFrame, fresh: DataFrame, lo: datetime, hi: datetime, noise: float = 1e-6) -> DataFrame:
+    """Compare stored one-hour fits (latest run) with fresh ones for windows starting in [lo, hi).
+
+    Differences are fresh minus stored; up to ``noise`` they count as 0.
+    """
+    def side(df: DataFrame, name: str) -> DataFrame:
+        inside = (F.col("window_start") >= timestamp_lit(lo)) & (F.col("window_start") < timestamp_lit(hi))
+        return df.where(inside).select(
+            "sensor_id", "window_start", F.col("records_count").alias(f"{name}_count"),
+            F.col("slope_per_second").alias(f"{name}_slope"), F.col("r2_score").alias(f"{name}_r2"),
+            F.col("trend_label").alias(f"{name}_label"))
+
+    def difference(of: str) -> Column:
+        raw = F.col(f"fresh_{of}") - F.col(f"stored_{of}")
+        return F.when(F.abs(raw) <= noise, 0.0).otherwise(raw)
+
+    joined = side(latest_window_results(one_hour_windows(stored)), "stored") \
+        .join(side(fresh, "fresh"), ["sensor_id", "window_start"], "full_outer") \
+        .withColumns({"slope_diff": difference("slope"), "r2_diff": difference("r2")})
+    status = (F.when(F.col("stored_count").isNull(), "missing_stored")
+              .when(F.col("fresh_count").isNull(), "missing_fresh")
+              .when(F.col("stored_count") != F.col("fresh_count"), "count_differs")
+              .when((F.col("slope_diff") != 0) | (F.col("r2_diff") != 0), "fit_differs")
+              .otherwise("match"))
+    return joined.select("sensor_id", "window_start", "stored_count", "fresh_count", "stored_slope", "fresh_slope",
+                         "slope_diff", "stored_r2", "fresh_r2", "r2_diff", "stored_label", "fresh_label",
+                         status.alias("status"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import fit_quality, profiling, sequences, trends
+from roadpulse.operators import fit_quality, levels, profiling, sequences, trends
 from roadpulse.operators import window_metrics as wm
 from roadpulse.operators.measurements import filter_valid
 from roadpulse.sources.tables import read_readings
@@ -95,3 +95,18 @@ def global_vs_local_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily review per sensor: hourly windows by label, mean R² and mean intensity."""
     return trends.sensor_day_report(wm.window_metrics(read_readings(spark, tables_dir)))
+
+
+def long_term_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, whether traffic grows or falls over the months once the weekly rhythm is taken out."""
+    return levels.long_term_trend(_hourly_aggregates(spark, tables_dir))
+
+
+def level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, the moment its level changed most for good."""
+    return levels.level_shifts(_hourly_aggregates(spark, tables_dir))
+
+
+def filled_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly means without missing hours, for forecasts, correlation and export."""
+    return levels.filled_hourly_series(_hourly_aggregates(spark, tables_dir))

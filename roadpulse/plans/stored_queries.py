@@ -74,6 +74,14 @@ def reconcile_stored_aggregates(spark: SparkSession, tables_dir: str) -> DataFra
                                        RECONCILE_FROM, RECONCILE_TO)
 
 
+def stored_regression_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored hourly fits against a fresh computation: missing windows and outdated slopes, fits or labels."""
+    readings = reports.filter_time_range(read_readings(spark, tables_dir), RECONCILE_FROM, RECONCILE_TO,
+                                         column="measured_at", inclusive_end=False)
+    return stored.regression_drift(read_table(spark, tables_dir, "stored_regression"), wm.local_regression(readings),
+                                   RECONCILE_FROM, RECONCILE_TO)
+
+
 def check_log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per quality check: attempts, failures and the latest outcome."""
     return audit_log.check_log_summary(read_table(spark, tables_dir, "check_log"))
