@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from roadpulse.config import fresh_work_dir
 from roadpulse.operators import checks
-from roadpulse.plans.window_job import ResultTables, gated_run as run_gated, write_window_metrics as run_write
+from roadpulse.plans import prepare_queries
+from roadpulse.plans.window_job import ResultTables, gated_run as run_gated, matched_results
+from roadpulse.plans.window_job import write_window_metrics as run_write
+from roadpulse.schemas import MEASUREMENTS
 from roadpulse.sources import audit
 from roadpulse.sources.audit import CheckFailed, gate, read_audit_log
-from roadpulse.sources.tables import read_readings, read_table
+from roadpulse.sources.tables import read_readings, read_table, read_written
 
 SOURCE = "readings"
 
@@ -62,12 +65,23 @@ def write_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_work_dir(spark, "write_window_metrics")
     targets = ResultTables(f"{work}/aggregates", f"{work}/regression")
     run_write(read_readings(spark, tables_dir), targets)
-    agg, reg = targets.read(spark)
-    reg = reg.select("sensor_id", "window_start", "slope_per_second", "intercept", "r2_score", "trend_label")
-    return agg.join(reg, ["sensor_id", "window_start"]).select(
-        "sensor_id", "window_start", "window_end", "records_count", "avg_cars_per_hour",
-        "min_cars_per_hour", "max_cars_per_hour", "stddev_cars_per_hour", "slope_per_second",
-        "intercept", "r2_score", "trend_label", "calculated_at")
+    return matched_results(spark, targets)
+
+
+def export_to_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From raw export lines to stored trends: prepare virtual sensors, load them, and run the gated job on them.
+
+    Returns both result tables matched per window; they stay empty when a check fails.
+    """
+    work = fresh_work_dir(spark, "export_to_trends")
+    targets = ResultTables(f"{work}/aggregates", f"{work}/regression")
+    prepare_queries.prepared(spark, tables_dir).write.parquet(f"{work}/measurements_history")
+    measurements = read_written(spark, f"{work}/measurements_history", MEASUREMENTS)
+    try:
+        run_gated(measurements, "measurements_history", targets, f"{work}/audit_log")
+    except CheckFailed:
+        pass  # logged; the result tables show that nothing was written
+    return matched_results(spark, targets)
 
 
 def gated_run(spark: SparkSession, tables_dir: str) -> DataFrame:

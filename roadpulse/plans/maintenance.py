@@ -14,23 +14,30 @@ from roadpulse.functions.timeparts import hour_window_start, utc_date
 from roadpulse.operators import window_metrics as wm
 from roadpulse.operators.measurements import filter_valid, is_valid_reading
 from roadpulse.schemas import READINGS, REGRESSION
-from roadpulse.sources.runs import commit_run, last_cut, read_latest
+from roadpulse.sources.runs import commit_run, last_cut, read_latest, read_ranges
 from roadpulse.sources.tables import read_readings, read_written
-from roadpulse.sources.upsert import DAY, replace_range, with_day, write_days
+from roadpulse.sources.days import DAY, with_day, write_days
 
 REGRESSION_KEY = ["sensor_id", "window_start", "window_end"]
 READINGS_BY_DAY = T.StructType(READINGS.fields + [T.StructField(DAY, T.DateType())])
 
 
-def replace_regression_range(spark: SparkSession, table: str, readings: DataFrame, lo: datetime,
-                             hi: datetime, versions_root: str, run_at: datetime | None = None) -> str:
-    """Recompute regression windows starting in [lo, hi) and swap that range of ``table`` for them."""
-    lo_lit, hi_lit = timestamp_lit(lo), timestamp_lit(hi)
+def replace_regression_range(readings: DataFrame, target: str, lo: datetime, hi: datetime,
+                             run_at: datetime | None = None) -> None:
+    """Recompute regression windows starting in [lo, hi); they replace all earlier rows of that range.
+
+    Only the fresh rows are written. :func:`read_regression_ranges` reads the table.
+    """
     # Readings outside the range cannot fall into a window that starts inside it.
-    window_len = F.expr("INTERVAL 1 HOUR")
-    relevant = readings.where((F.col("measured_at") >= lo_lit) & (F.col("measured_at") < hi_lit + window_len))
+    start, end = timestamp_lit(lo), timestamp_lit(hi)
+    relevant = readings.where((F.col("measured_at") >= start) & (F.col("measured_at") < end + F.expr("INTERVAL 1 HOUR")))
     fresh = wm.local_regression(relevant, run_at=run_at)
-    return replace_range(spark, table, fresh, "window_start", lo, hi, versions_root)
+    commit_run(fresh.where((F.col("window_start") >= start) & (F.col("window_start") < end)), target, replaces=(lo, hi))
+
+
+def read_regression_ranges(spark: SparkSession, target: str) -> DataFrame:
+    """The current rows of a regression table that :func:`replace_regression_range` keeps up to date."""
+    return read_ranges(spark, target, "window_start", REGRESSION)
 
 
 def upsert_regression(fresh: DataFrame, target: str) -> None:
@@ -117,17 +124,29 @@ def touched_windows(arrived: DataFrame) -> DataFrame:
 
 
 def write_measurements_by_day(readings: DataFrame, target: str) -> None:
-    """Write valid readings into day partitions, replacing only the days present in the input.
+    """Write valid readings into day partitions, replacing the days present in the input and no others.
 
-    Rows are spread over several writers per day so one busy day never becomes
-    one task; files are sorted by (sensor_id, measured_at).
+    Files are sorted by (sensor_id, measured_at). A stored day whose readings have all become invalid is left with a
+    single row without values, since Spark replaces no partition by nothing; :func:`read_measurements_by_day` skips it.
     """
-    valid = with_day(filter_valid(readings), "measured_at")
-    write_days(valid, target, ["sensor_id", "measured_at"], files_per_day=None)
+    spark = readings.sparkSession
+    rows = with_day(readings.where("measured_at IS NOT NULL"), "measured_at")
+    valid = filter_valid(rows)
+    stored_days = read_written(spark, target, READINGS_BY_DAY).select(DAY).distinct().collect()
+    if stored_days:
+        emptied = rows.groupBy(DAY).agg(F.max(F.coalesce(is_valid_reading(), F.lit(False))).alias("any")).where("NOT any") \
+            .join(spark.createDataFrame(stored_days, f"{DAY} date"), DAY, "left_semi")
+        valid = valid.unionByName(emptied.select(DAY), allowMissingColumns=True)
+    write_days(valid, target, ["sensor_id", "measured_at"])
+
+
+def read_measurements_by_day(spark: SparkSession, target: str) -> DataFrame:
+    """The readings of a day-partitioned table with their ``day``."""
+    return read_written(spark, target, READINGS_BY_DAY).where("measured_at IS NOT NULL")
 
 
 def write_measurements_by_day_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the day-partitioned write once into an empty folder and read it back."""
     target = fresh_work_dir(spark, "write_measurements_by_day") + "/measurements"
     write_measurements_by_day(read_readings(spark, tables_dir, with_arrival=True), target)
-    return read_written(spark, target, READINGS_BY_DAY)
+    return read_measurements_by_day(spark, target)

@@ -15,14 +15,13 @@ from roadpulse.operators import window_metrics as wm
 from roadpulse.operators.clusters import kmeans
 from roadpulse.operators.fit_quality import residual_outliers
 from roadpulse.operators.profiling import rollup_stats
-from roadpulse.plans import maintenance, prepare_queries
+from roadpulse.plans import gate_queries, maintenance, prepare_queries
 from roadpulse.plans.prepare_job import prepare_to_csv
-from roadpulse.plans.window_job import ResultTables, gated_run, write_window_metrics
+from roadpulse.plans.window_job import ResultTables, backfill_missing_windows, gated_run, write_window_metrics
 from roadpulse.schemas import MEASUREMENTS, READINGS
 from roadpulse.sources.audit import CheckFailed, read_audit_log
 from roadpulse.sources.csv import read_typed_csv
 from roadpulse.sources import runs
-from roadpulse.sources.upsert import register_table
 from tests.helpers import rows_of
 
 UTC = timezone.utc
@@ -178,19 +177,50 @@ def test_upsert_replaces_every_old_row_of_a_key(spark, data_root, tmp_path):
 
 
 def test_replace_range_swaps_only_the_range(spark, data_root, tmp_path):
-    d = f"{data_root}/odd"
+    d, target = f"{data_root}/odd", f"{tmp_path}/regression"
     lo, hi = datetime(2025, 4, 1, tzinfo=UTC), datetime(2025, 4, 16, tzinfo=UTC)
     stored = spark.read.parquet(f"{d}/stored_regression.parquet")
-    stored.write.parquet(f"{tmp_path}/v0")
-    register_table(spark, "replace_test", f"{tmp_path}/v0")
+    runs.commit_run(stored, target)
+    before = set(glob.glob(f"{target}/rows/*/*"))
     readings = spark.read.parquet(f"{d}/readings.parquet")
-    maintenance.replace_regression_range(spark, "replace_test", readings, lo, hi, str(tmp_path))
-    got = spark.table("replace_test")
-    inside = (F.col("window_start") >= F.lit(lo)) & (F.col("window_start") < F.lit(hi))
-    want = stored.where(~inside).unionByName(wm.local_regression(readings).where(inside))
-    assert rows_of(got, ("calculated_at",)) == rows_of(want, ("calculated_at",))
-    maintenance.replace_regression_range(spark, "replace_test", readings, lo, hi, str(tmp_path))
-    assert rows_of(spark.table("replace_test"), ("calculated_at",)) == rows_of(want, ("calculated_at",))
+    maintenance.replace_regression_range(readings, target, lo, hi)
+    inside = F.coalesce((F.col("window_start") >= F.lit(lo)) & (F.col("window_start") < F.lit(hi)), F.lit(False))
+    want = rows_of(stored.where(~inside).unionByName(wm.local_regression(readings).where(inside)), ("calculated_at",))
+    assert rows_of(maintenance.read_regression_ranges(spark, target), ("calculated_at",)) == want
+    maintenance.replace_regression_range(readings, target, lo, hi)
+    assert rows_of(maintenance.read_regression_ranges(spark, target), ("calculated_at",)) == want
+    assert before < set(glob.glob(f"{target}/rows/*/*"))
+
+
+def test_a_day_without_valid_readings_loses_its_stored_rows(spark, tmp_path):
+    target = f"{tmp_path}/by_day"
+    first, second = datetime(2025, 3, 1, 12), datetime(2025, 3, 2, 12)
+    both = spark.createDataFrame([(1, first, 5.0, first), (1, second, 6.0, second)], READINGS)
+    maintenance.write_measurements_by_day(both, target)
+    maintenance.write_measurements_by_day(spark.createDataFrame([(1, second, -1.0, second)], READINGS), target)
+    assert [r.value for r in maintenance.read_measurements_by_day(spark, target).collect()] == [5.0]
+
+
+def test_backfill_adds_only_what_each_table_lacks(spark, data_root, tmp_path):
+    readings = _clean(spark, data_root)
+    t = ResultTables(f"{tmp_path}/agg", f"{tmp_path}/reg")
+    everything = wm.window_metrics(readings)
+    stored = everything.where("pmod(hour(window_start), 3) = 0")
+    t.append(wm.aggregates_table(stored), t.aggregates)
+    t.append(wm.regression_table(stored.where("pmod(hour(window_start), 2) = 0")), t.regression)
+    added = backfill_missing_windows(readings, t)
+    assert added.where("NOT added_regression").count() == 0
+    assert added.where("added_aggregates").count() == everything.count() - stored.count()
+    want = rows_of(everything.select("sensor_id", "window_start", "records_count"))
+    for table in t.read(spark):
+        assert rows_of(table.select("sensor_id", "window_start", "records_count")) == want
+    assert backfill_missing_windows(readings, t).count() == 0
+
+
+def test_export_to_trends_holds_every_prepared_row(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    found = gate_queries.export_to_trends(spark, d)
+    assert found.agg(F.sum("records_count")).first()[0] == prepare_queries.prepared(spark, d).count() > 0
 
 
 @pytest.mark.parametrize("cuts", [1, 3])
