@@ -29,7 +29,7 @@ PRIOR_PAGES = 5.0
 TEMPER = 0.2
 
 _HIDDEN = re.compile(r"(?is)<(script|style|nav|noscript)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^>]*+>?")
-_DECLARED = re.compile(r"(?is)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})")
+_DECLARED = re.compile(r"(?is)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]{2,3})")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -100,7 +100,7 @@ def identify_languages(pages: DataFrame, docs: DataFrame, max_labelled: int = 20
             likely, declared = [], []
             for page in batch.column("html"):
                 page = page.as_py() or ""
-                found = _DECLARED.search(page[:5000])
+                found = _DECLARED.search(page)
                 declared.append(found[1].lower() if found else "")
                 seen = _features(visible_text(page))
                 score = np.zeros(len(langs))
