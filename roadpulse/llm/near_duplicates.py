@@ -77,7 +77,7 @@ def _print_batch(batch: pa.RecordBatch, trees: int, depth: int) -> pa.RecordBatc
     parts = [_prints(block, trees, depth) for _, block in text_blocks(column_bytes(batch, "text"))]
     key, n, prefixes = (np.concatenate(p) for p in zip(*parts))
     lists = pa.ListArray.from_arrays(np.arange(0, prefixes.size + 1, trees, dtype=np.int32), prefixes.view(np.int64).ravel())
-    return pa.record_batch({"doc": batch.column("doc"), "key": pa.array(key.view(np.int64), mask=n == 0),
+    return pa.record_batch({"doc": batch.column("doc"), "tag": batch.column("tag"), "key": pa.array(key.view(np.int64), mask=n == 0),
                             "n": n.astype(np.int32), "prefixes": lists})
 
 
@@ -137,29 +137,33 @@ def link_near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float
     chance that a pair exactly at the threshold is compared; more similar pairs fare better.
     """
     depth = prefix_depth(similarity, recall, trees)
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), "text")
+    # Different texts may share an id, so a text is found again by its id and a hash of the text.
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"),
+                        F.xxhash64("text").alias("tag"), "text")
 
     def prints_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_print_batch(b, trees, depth) for b in batches if b.num_rows)
 
-    prints = stored(texts.mapInArrow(prints_of, "doc long, key long, n int, prefixes array<long>"), "prints")
+    prints = stored(texts.mapInArrow(prints_of, "doc long, tag long, key long, n int, prefixes array<long>"), "prints")
     distinct = stored(prints.where("key IS NOT NULL").groupBy("key").agg(
-        F.min("doc").alias("doc"), F.count("*").alias("copies"), F.first("n").alias("n"),
-        F.first("prefixes").alias("prefixes")), "distinct-texts")
+        F.min(F.struct("doc", "tag")).alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"),
+        F.first("prefixes").alias("prefixes")).select("key", "first.*", "copies", "n", "prefixes"), "distinct-texts")
 
     in_tree = distinct.select("key", F.explode("prefixes").alias("prefix"))
     meeting = in_tree.groupBy("prefix").agg(F.min("key").alias("hub"), F.max("key").alias("other")).where("hub != other")
     candidates = in_tree.join(meeting.select("prefix", "hub"), "prefix").select(F.col("key").alias("a"), F.col("hub").alias("b"))
     cluster = connected_components(candidates)
     members = cluster.unionByName(cluster.select(F.col("root").alias("node"), "root").distinct())
-    members = stored(members.join(distinct.select(F.col("key").alias("node"), "doc", "n"), "node"), "clusters")
+    members = stored(members.join(distinct.select(F.col("key").alias("node"), "doc", "tag", "n"), "node"), "clusters")
 
     blocks = members.groupBy("root").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     dealt = (members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-             .select("doc", F.col("node").alias("key"), F.col("root").alias("cluster"), "block", "blocks"))
+             .select("doc", "tag", F.col("node").alias("key"), F.col("root").alias("cluster"), "block", "blocks"))
     # Texts are always shuffled, so that the cost per document is the same for small and large corpora.
-    met = (texts.join(dealt.hint("merge"), "doc")
+    # Repeated rows collapse before the shuffle, which the join then shares.
+    once = texts.groupBy("doc", "tag").agg(F.first("text").alias("text"))
+    met = (once.join(dealt.hint("merge"), ["doc", "tag"])
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
            .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                    "block", "key", "text"))

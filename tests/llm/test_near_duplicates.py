@@ -89,3 +89,28 @@ def test_empty_table_and_null_id(spark):
     docs = spark.createDataFrame([(None, "a b c d e f", 1), (4, "a b c d e f", 2)], "doc_id long, text string, key int")
     assert {(r.doc_id, r.class_id, r.n_copies) for r in link_near_duplicates(docs).collect()} == {(None, None, 2), (4, None, 2)}
     assert link_near_duplicates(docs.where(F.lit(False))).collect() == []
+
+
+def test_texts_that_share_an_id_keep_their_own_links(spark):
+    rows = near_copies(3, 12, 7)
+    want = expected(rows, 0.8)
+    for shared in (None, 5):
+        docs = spark.createDataFrame([(shared, text) for _, text in rows] * 2, "doc_id long, text string").repartition(3)
+        got = link_near_duplicates(docs, recall=0.999999).collect()
+        assert {(r.doc_id, r.class_id) for r in got} == {(shared, shared)}
+        assert sorted(r.n_links for r in got) == sorted([links for _, links in want.values()] * 2)
+
+
+def test_repeated_rows_meet_once(spark, monkeypatch):
+    base = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(base))] * 300 + [(2, " ".join([*base[:-1], "new"]))]
+    compare = near_duplicates._compare
+
+    def few(table, similarity):
+        assert table.num_rows == 2
+        return compare(table, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_compare", few)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {(r.doc_id, r.class_id, r.n_links, r.n_copies) for r in link_near_duplicates(docs).collect()}
+    assert got == {(1, 1, 1, 300), (2, 1, 1, 1)}
