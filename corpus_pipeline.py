@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm.contamination import find_benchmark_text, is_contaminated
 from roadpulse.llm.line_quality import judge_lines
 from roadpulse.llm.mixing import mix_sources, write_out_mix
-from roadpulse.llm.near_duplicates import link_near_duplicates
+from roadpulse.llm.near_duplicates import keep_one_of_each_class
 from roadpulse.llm.personal_data import add_personal_data
 from roadpulse.llm.spans import mask_spans
 from roadpulse.llm.storage import stored
@@ -34,8 +34,7 @@ def keep_prose(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each class of near duplicates."""
-    kept = link_near_duplicates(docs).where("doc_id <=> class_id").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    return keep_one_of_each_class(docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.components import connected_components
@@ -125,21 +125,15 @@ def _compare(table: pa.Table, similarity: float) -> pa.Table:
     return pa.table({"key": keys, "root": keys[root], "links": linked.sum(axis=1).astype(np.int64)})
 
 
-def link_near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999, trees: int = TREES) -> DataFrame:
-    """Class and links of each document by the Jaccard similarity of its five-word shingles.
+def _place() -> list[Column]:
+    """``doc``, the id with null as the least, and ``tag``, a hash of the text: different texts may share an id."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64("text").alias("tag")]
 
-    Reads ``doc_id`` (an integer) and ``text``. Returns one row per row of ``docs``: ``doc_id``; ``class_id``, the least
-    ``doc_id`` that it hangs together with by links; ``n_links``, how many different texts are at least that
-    similar to it; and ``n_copies``, how many rows have the same words.
 
-    A text of fewer than five words is one shingle. A null or empty text has none and is a class of its
-    own, with one copy. A null ``doc_id`` counts as the least. Repeated rows are copies. ``recall`` is the
-    chance that a pair exactly at the threshold is compared; more similar pairs fare better.
-    """
+def _classes(docs: DataFrame, similarity: float, recall: float, trees: int) -> tuple[DataFrame, DataFrame]:
+    """The prints of all rows, and for each different text its first row (``doc``, ``tag``), class (``root``) and links."""
     depth = prefix_depth(similarity, recall, trees)
-    # Different texts may share an id, so a text is found again by its id and a hash of the text.
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"),
-                        F.xxhash64("text").alias("tag"), "text")
+    texts = docs.select(*_place(), "text")
 
     def prints_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_print_batch(b, trees, depth) for b in batches if b.num_rows)
@@ -174,8 +168,23 @@ def link_near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float
     links = stored(met.groupBy("cluster", "low", "high").applyInArrow(compare, "key long, root long, links long"), "compared")
     roots = connected_components(links.select(F.col("key").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("key").agg(F.sum("links").alias("links"))
-    classed = (distinct.select("key", "doc", "copies").join(roots.withColumnRenamed("node", "key"), "key", "left")
+    classed = (distinct.select("key", "doc", "tag", "copies").join(roots.withColumnRenamed("node", "key"), "key", "left")
                .join(counts, "key", "left").withColumn("root", F.coalesce("root", "key")))
+    return prints, classed
+
+
+def link_near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999, trees: int = TREES) -> DataFrame:
+    """Class and links of each document by the Jaccard similarity of its five-word shingles.
+
+    Reads ``doc_id`` (an integer) and ``text``. Returns one row per row of ``docs``: ``doc_id``; ``class_id``, the least
+    ``doc_id`` that it hangs together with by links; ``n_links``, how many different texts are at least that
+    similar to it; and ``n_copies``, how many rows have the same words.
+
+    A text of fewer than five words is one shingle. A null or empty text has none and is a class of its
+    own, with one copy. A null ``doc_id`` counts as the least. Repeated rows are copies. ``recall`` is the
+    chance that a pair exactly at the threshold is compared; more similar pairs fare better.
+    """
+    prints, classed = _classes(docs, similarity, recall, trees)
     least = classed.groupBy("root").agg(F.min("doc").alias("class"))
     result = classed.join(least, "root").select("key", "class", "links", "copies")
     own = prints.select("doc", "key").join(result, "key", "left")
@@ -183,3 +192,18 @@ def link_near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float
                       F.nullif(F.coalesce("class", "doc"), F.lit(-(1 << 63))).alias("class_id"),
                       F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
                       F.coalesce("copies", F.lit(1)).cast("long").alias("n_copies"))
+
+
+def keep_one_of_each_class(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999, trees: int = TREES) -> DataFrame:
+    """One row of ``docs`` for each class of near duplicates, with all its columns.
+
+    It is the row with the least ``doc_id``, null first; a hash of the text decides between texts with the same id.
+    Of rows with the same id and text, one stays. A text without words is a class of its own, so all such rows stay.
+    """
+    _, classed = _classes(docs, similarity, recall, trees)
+    first = classed.groupBy("root").agg(F.min(F.struct("doc", "tag")).alias("first")).select("first.*")
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    others = F.to_json(F.struct(*[c for c in docs.columns if c != "text"]))
+    rows = docs.where(worded).select(*_place(), F.struct(*docs.columns).alias("row"), others.alias("others"))
+    once = rows.groupBy("doc", "tag").agg(F.min_by("row", "others").alias("row"))
+    return once.join(first, ["doc", "tag"], "left_semi").select("row.*").unionByName(docs.where(~worded))

@@ -3,6 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each
 from roadpulse.llm import near_duplicates
 from roadpulse.llm.components import connected_components
 from roadpulse.llm.near_duplicates import link_near_duplicates, prefix_depth, shared_shingles
@@ -114,3 +115,16 @@ def test_repeated_rows_meet_once(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     got = {(r.doc_id, r.class_id, r.n_links, r.n_copies) for r in link_near_duplicates(docs).collect()}
     assert got == {(1, 1, 1, 300), (2, 1, 1, 1)}
+
+
+def test_one_row_of_each_class_stays(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "w"), (2, a + " new", "x"), (3, b, "x"), (3, c, "x"), (None, b, "y"),
+            (None, b + " new", "y"), (None, "other words", None), (None, "other words", None), (7, None, "z"), (8, " ", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    got = keep_one_of_each(spark, docs, "")
+    assert got.columns == docs.columns
+    kept = [tuple(r) for r in got.collect()]
+    assert len([r for r in kept if r[1] in (b, b + " new")]) == 1
+    assert sorted((r for r in kept if r[1] not in (b, b + " new")), key=str) == sorted(
+        [(1, a, "w"), (3, c, "x"), (None, "other words", None), (7, None, "z"), (8, " ", "z")], key=str)
