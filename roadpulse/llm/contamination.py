@@ -22,7 +22,7 @@ from roadpulse.llm.storage import stored
 from roadpulse.llm.words import NOT_LETTER_OR_DIGIT, column_bytes, hash_words, slices, text_blocks
 
 PHRASE = 13
-#: A proximity match has this many of a phrase's rarest words within this many words of the rarest one.
+#: A proximity match has this many of a phrase's rarest words (all, if it has fewer) within this many words of the rarest.
 RARE = 6
 REACH = 26
 #: Bytes of benchmark text sent to the executors at once.
@@ -52,10 +52,8 @@ class Phrases:
             if n:
                 rows.append(np.lib.stride_tricks.sliding_window_view(own, PHRASE))
                 owners.append(np.full(len(rows[-1]), item))
-                for tile in range(0, n - PHRASE + 1, PHRASE):
-                    seldom = sorted(set(own[tile:tile + PHRASE].tolist()), key=lambda w: (used[w], w))[:RARE]
-                    if len(seldom) == RARE:
-                        rare.append([item, *seldom])
+                seldom = {tuple(sorted(set(row) - {-1}, key=lambda w: (used[w], w))[:RARE]) for row in rows[-1].tolist()}
+                rare += [[item, *s, *[-1] * (RARE - len(s))] for s in sorted(seldom)]
         self.phrases = np.concatenate(rows) if rows else np.zeros((0, PHRASE), dtype=np.int64)
         self.owner = np.concatenate(owners) if owners else np.zeros(0, dtype=np.int64)
         self.sizes = (self.phrases >= 0).sum(axis=1)
@@ -74,15 +72,14 @@ class Shard:
         number = np.minimum(np.searchsorted(listed, words), len(listed) - 1)
         place = np.arange(len(words)) + np.repeat(self.starts - before, self.counts)
         known = listed[number] == words
-        #: Word and place in one number: the lists one after the other.
-        self.postings = np.sort(number[known] * self.width + place[known])
+        #: Word and place in one number: the lists one after the other, and an end that no search passes.
+        self.postings = np.r_[np.sort(number[known] * self.width + place[known]), np.iinfo(np.int64).max]
         self.first = np.searchsorted(self.postings, np.arange(len(listed) + 1) * self.width)
 
     def has(self, word: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Whether each word's list has a place from ``low`` to ``high``."""
         at = np.searchsorted(self.postings, word * self.width + low)
-        return self.postings[np.minimum(at, len(self.postings) - 1)] - word * self.width <= high if len(
-            self.postings) else np.zeros(len(word), dtype=bool)
+        return self.postings[at] - word * self.width <= high
 
     def places(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All places of each word, and for each the position in ``word`` that it belongs to."""
@@ -109,7 +106,8 @@ class Shard:
         """Place and item of each group of rare words that stand close together."""
         place, which = self.places(p.rare[:, 1])
         for k in range(2, RARE + 1):
-            ok = self.has(p.rare[which, k], place - REACH, place + REACH)
+            word = p.rare[which, k]
+            ok = (word < 0) | self.has(np.maximum(word, 0), place - REACH, place + REACH)
             place, which = place[ok], which[ok]
         return place, p.rare[which, 0]
 

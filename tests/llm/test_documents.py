@@ -67,6 +67,16 @@ def test_rare_words_close_together_are_a_near_match(spark):
     assert {r.doc_id: (r["items"], r.near_items) for r in found.collect()} == {1: ([], ["i"]), 2: (["i"], []), 3: ([], [])}
 
 
+def test_near_matches_of_every_phrase_and_of_short_items(spark):
+    words_of = [f"w{i}" for i in range(24)]
+    items = [("long", " ".join(words_of)), ("short", "one two three four five six seven"), ("pair", "left right")]
+    texts = [" ".join(reversed(words_of[8:])), "seven six five x four three two one", "right then left", "right two w3"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = find_benchmark_text(docs, spark.createDataFrame(items, "item_id string, text string")).collect()
+    assert {r.doc_id: (r["items"], r.near_items) for r in found} == {
+        0: ([], ["long"]), 1: ([], ["short"]), 2: ([], ["pair"]), 3: ([], [])}
+
+
 def test_without_benchmark_or_documents(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = spark.createDataFrame([(1, "a b")], "doc_id int, text string")
