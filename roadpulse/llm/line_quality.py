@@ -1,7 +1,7 @@
 """Line-first cleaning: drop lines that are not prose, then reject texts that lose too much.
 
-A line fails when it reads like a menu, shouts, stutters, is strewn with symbols, or is a notice that
-sites repeat on every page. A document is rejected when failing lines held more than ``max_lost`` of its
+A line fails when it reads like a menu or stands in one, shouts, stutters, is strewn with symbols, goes on
+without any punctuation, or is a notice that sites repeat on every page. A document is rejected when failing lines held more than ``max_lost`` of its
 characters, when it has fewer than ``MIN_WORDS`` words, or when it mostly repeats itself.
 """
 
@@ -25,13 +25,28 @@ _IS_SYMBOL = np.isin(np.arange(256), [ord(c) for c in SYMBOLS])
 _NOTICE = re.compile(
     rb"(?i)\b(all rights reserved|terms of (use|service)|privacy policy|cookie (policy|settings)|accept cookies"
     rb"|enable javascript|skip to (main )?content|subscribe to our newsletter)\b")
+#: A line of so many words without punctuation is no sentence, title or list item; in capitals, half as many shout.
+UNBROKEN = 20
+#: So many entries make a menu.
+MENU = 3
+_PUNCTUATION = re.compile("[.!?,;:\u2026\u3001\u3002\uff01\uff0c\uff1a\uff1b\uff1f\u060c\u061b\u061f\u06d4\u0964]")
+_BETWEEN_ENTRIES = re.compile(r"\s+[|/>\u00b7\u2022\u00bb\u203a\u2192]\s+")
+_LINK = re.compile(r"https?://\S+|www\.\S+|\[[^\]]*\]\([^)]*\)")
+_ENTRIES = frozenset(
+    "home homepage news sport sports weather contact about login logout register search menu sitemap help faq shop cart "
+    "account blog forum archive next previous share videos photos gallery events careers services products subscribe "
+    "startseite kontakt impressum anmelden suche hilfe nachrichten wetter datenschutz warenkorb "
+    "accueil actualit\u00e9s m\u00e9t\u00e9o recherche connexion panier aide boutique "
+    "inicio noticias deportes tiempo contacto buscar ayuda tienda carrito".split())
+_WHOLE_ENTRIES = _ENTRIES | {"about us", "contact us", "log in", "sign in", "sign up", "site map", "my account", "\u00fcber uns",
+                             "plan du site", "nous contacter", "mi cuenta", "mapa del sitio"}
 
 COLUMNS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
            "base_failed boolean, lost_share double, kept boolean, clean_text string")
 
 
 def line_fault(line: bytes) -> str | None:
-    """Why a line is not prose: ``symbols``, ``navigation``, ``shouting``, ``stutter`` or ``boilerplate``."""
+    """Why a line is not prose: ``symbols``, ``navigation``, ``shouting``, ``stutter``, ``boilerplate`` or ``unbroken``."""
     n = line.count(b" ") + 1
     if sum(line.count(c.encode()) for c in SYMBOLS) * 4 > n:
         return "navigation" if line.count(b"|") * 5 > n else "symbols"
@@ -42,7 +57,52 @@ def line_fault(line: bytes) -> str | None:
     words = line.split()
     if len(words) >= 6 and 3 * sum(map(bytes.__eq__, words, words[1:])) > len(words):
         return "stutter"
-    return None
+    return _form_fault(line.decode("utf-8", "replace"))
+
+
+def _form_fault(line: str) -> str | None:
+    """``navigation``, ``shouting`` or ``unbroken`` for a line whose words do not form sentences."""
+    words = line.split()
+    links = _LINK.findall(line)
+    if len(links) >= MENU and 2 * sum(map(len, links)) > len(line):
+        return "navigation"
+    if line.isupper() and 2 * len(words) >= UNBROKEN and 2 * sum(map(str.isalpha, line)) > len(line):
+        return "shouting"
+    if _PUNCTUATION.search(line):
+        return None
+    entries = _BETWEEN_ENTRIES.split(line.strip())
+    if len(entries) >= MENU and all(e[:1].isalpha() and len(e.split()) <= 3 for e in entries):
+        return "navigation"
+    known = sum(w.lower() in _ENTRIES for w in words)
+    if known >= MENU and 2 * known >= len(words):
+        return "navigation"
+    return "unbroken" if len(words) >= UNBROKEN else None
+
+
+def menu_lines(lines: list[bytes]) -> set[int]:
+    """Numbers of the lines in menus with an entry on each line.
+
+    A menu is a run of short lines without punctuation, from the first to the last usual entry. At least ``MENU`` lines
+    and half of the run are usual entries, so that titles and other lists stay. Blank lines do not end a run.
+    """
+    found: set[int] = set()
+    run: list[int] = []
+    usual: list[int] = []
+    for i, raw in enumerate([*lines, b"."]):
+        line = raw.decode("utf-8", "replace").strip(" \t\r\v\f*-\u2022\u00b7") if len(raw) < 80 else "."
+        if not line:
+            continue
+        if len(line.split()) <= 3 and not _PUNCTUATION.search(line):
+            run.append(i)
+            if line.lower() in _WHOLE_ENTRIES:
+                usual.append(i)
+            continue
+        if len(usual) >= MENU:
+            menu = [j for j in run if usual[0] <= j <= usual[-1]]
+            if 2 * len(usual) >= len(menu):
+                found.update(menu)
+        run, usual = [], []
+    return found
 
 
 def _repeated_words(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -73,10 +133,12 @@ def _judge(batch: pa.RecordBatch, max_lost: float) -> dict[str, pa.Array]:
         symbols.append(int(np.count_nonzero(_IS_SYMBOL[raw])))
         seen: set[bytes] = set()
         again, out, gone = 0, [], 0
-        for line in (text or b"").split(b"\n"):
+        lines = (text or b"").split(b"\n")
+        menu = menu_lines(lines)
+        for i, line in enumerate(lines):
             full = bool(line.strip(b" \t\r\v\f"))
             again += full and line in seen
-            if full and line_fault(line):
+            if full and (i in menu or line_fault(line)):
                 gone += len(line)
             else:
                 out.append(line)

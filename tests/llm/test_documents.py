@@ -124,6 +124,36 @@ def test_line_faults():
     assert line_fault(b"so so so so so so so") == "stutter"
 
 
+@pytest.mark.parametrize("line, fault", [
+    ("Home News Sport Weather Contact", "navigation"),
+    ("Home · News · Sport", "navigation"),
+    ("Accueil » Région » Météo", "navigation"),
+    ("https://a.example/1 https://a.example/2 www.b.example/3", "navigation"),
+    ("[Roads](/roads) [Bridges](/bridges) [Tunnels](/tunnels)", "navigation"),
+    ("ORDER YOUR NEW SHOES TODAY AND GET THE SECOND PAIR FREE", "shouting"),
+    ("cheap shoes " * 4 + "buy red boots online best price fast delivery big sale new brand top deals", "unbroken"),
+    ("The Old Bridge and the New Road", None),
+    ("CHAPTER TWO", None),
+    ("• two cups of flour", None),
+    ("Weather News", None),
+    ("See https://a.example/1 for the plan of the bridge.", None),
+    ("Thanks", None),
+    ("道路は工事のため閉鎖された。", None),
+])
+def test_lines_that_are_no_sentences(line, fault):
+    assert line_fault(line.encode()) == fault
+
+
+def test_menus_over_several_lines(spark):
+    prose = "The road was closed for repairs, and all the traffic took the old bridge over the river."
+    menu = "Home\nNews\n\nRoad works\nAbout us\nContact"
+    shopping = "Flour\nEggs\nBrown sugar\nButter"
+    texts = [f"Road closed\n{menu}\n{prose}", f"Shopping list\n{shopping}\n{prose}", menu + "\nHelp\nSearch\nShop\nLogin"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: (r.kept, r.clean_text.split()) for r in judge_lines(docs).collect()}
+    assert got == {0: (True, f"Road closed {prose}".split()), 1: (True, texts[1].split()), 2: (False, [])}
+
+
 def test_line_measures_equal_plain_counts(spark):
     pick = random.Random(8)
     rows = [(i, "".join(pick.choice(["a", "b ", "é ", "\n", "#", " c", "a b c d e f ", "\t", "\r"])
