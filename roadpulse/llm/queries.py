@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.contamination import find_benchmark_text, is_contaminated, words_hit
 from roadpulse.llm.line_quality import judge_lines
+from roadpulse.llm.main_text import extract_main_text
 from roadpulse.llm.mixing import mix_sources
 from roadpulse.llm.near_duplicates import link_near_duplicates
 from roadpulse.llm.page_language import identify_languages
@@ -16,6 +17,7 @@ from roadpulse.llm.secret_scan import add_secrets
 from roadpulse.llm.spans import count_plain, spans_text
 from roadpulse.llm.toxicity import add_severity, fit_severity
 from roadpulse.llm.url_rules import judge_urls
+from roadpulse.llm.whitening import whiten
 from roadpulse.sources.tables import read_table
 
 #: Which parts of the web the corpus takes: host, path and verdict.
@@ -102,3 +104,14 @@ def toxic_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
     model = fit_severity(docs, read_table(spark, tables_dir, "labels", ["doc_id", "toxic"]))
     return add_severity(docs, model).select("doc_id", "severity", "p_toxic", "toxic")
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page, its article as plain text."""
+    pages = read_table(spark, tables_dir, "pages", ["page_id", "url", "html"])
+    return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding, its place along the 16 leading principal components."""
+    return whiten(read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"]))
