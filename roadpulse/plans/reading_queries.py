@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse.config import fresh_work_dir
-from roadpulse.operators import profiling
+from roadpulse.functions.timeparts import utc_date
+from roadpulse.operators import profiling, summaries
+from roadpulse.operators.measurements import filter_valid
 from roadpulse.schemas import READINGS
 from roadpulse.sources.tables import read_readings, read_written
 
@@ -78,3 +81,16 @@ def approx_distinct_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_frequent_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensors sending at least 5% of all rows: the hot keys."""
     return profiling.frequent_sensors(read_readings(spark, tables_dir))
+
+
+def stored_period_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store hourly summaries of all readings, and answer each day and month from them alone."""
+    target = fresh_work_dir(spark, "stored_period_summaries") + "/hours"
+    summaries.hourly_summaries(filter_valid(read_readings(spark, tables_dir))).write.parquet(target)
+    hours = read_written(spark, target, summaries.SUMMARIES).withColumn("date", utc_date("hour"))
+    days = summaries.merge_summaries(hours, "date")
+    # Months are merged from the days, which are sketches like any other.
+    months = summaries.merge_summaries(days, F.trunc("date", "month").alias("date"))
+    return days.select(F.lit("day").alias("period"), "*").unionByName(months.select(F.lit("month").alias("period"), "*")).select(
+        "period", F.col("date").alias("period_start"), "readings", summaries.quantile(0.5).alias("p50"),
+        summaries.quantile(0.95).alias("p95"), summaries.active_sensors().alias("active_sensors"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import fit_quality, levels, profiling, sequences, trends
+from roadpulse.operators import fit_quality, levels, overlaps, profiling, sequences, trends
 from roadpulse.operators import window_metrics as wm
 from roadpulse.operators.measurements import filter_valid
 from roadpulse.sources.tables import read_readings
@@ -47,6 +47,11 @@ def outage_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequences.zero_runs(latest, MIN_OUTAGE_READINGS)
 
 
+def simultaneous_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times at which several sensors were out at once, with these sensors: network faults rather than single defects."""
+    return overlaps.simultaneous_groups(outage_periods(spark, tables_dir))
+
+
 def trend_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How hourly trend labels change from one hour to the next, counted."""
     return trends.trend_transitions(_hourly_regression(spark, tables_dir))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadpulse.operators import audit_log, reports, stored
+from roadpulse.operators import asof, audit_log, reports, stored
 from roadpulse.operators import window_metrics as wm
+from roadpulse.operators.measurements import filter_valid
 from roadpulse.sources.tables import read_readings, read_table
 
 # Dashboard defaults: the sensors and week the panels show.
@@ -82,6 +84,16 @@ def stored_regression_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    RECONCILE_FROM, RECONCILE_TO)
 
 
+def trend_at_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid reading with the trend label that was stored last for its sensor before the reading arrived."""
+    stored_trends = read_table(spark, tables_dir, "stored_regression",
+                               ["sensor_id", "window_start", "window_end", "trend_label", "calculated_at"])
+    known = asof.last_known_before(filter_valid(read_readings(spark, tables_dir, with_arrival=True)), stored_trends, "sensor_id",
+                                   "ingested_at", "calculated_at", order=["window_start", "window_end", "trend_label"])
+    return known.select("sensor_id", "measured_at", "value", "ingested_at", "known.trend_label",
+                        F.col("known.window_start").alias("trend_window_start"), F.col("known.calculated_at").alias("stored_at"))
+
+
 def check_log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per quality check: attempts, failures and the latest outcome."""
     return audit_log.check_log_summary(read_table(spark, tables_dir, "check_log"))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse.config import fresh_work_dir
 from roadpulse.schemas import AGGREGATES, READINGS, REGRESSION
 from roadpulse.sources.tables import table_path
-from roadpulse.streaming import jobs
+from roadpulse.streaming import alerts, jobs
 
 Starter = Callable[[DataFrame, str, str], StreamingQuery]
 
@@ -72,3 +72,10 @@ def stream_watermarked_windows(spark: SparkSession, tables_dir: str) -> DataFram
     sink = run_to_end(spark, _readings(tables_dir), "stream_watermarked_windows",
                       lambda s, out, ck: jobs.watermarked_windows_stream(s, out, ck, available_now=True))
     return spark.read.parquet(sink)
+
+
+def silent_sensor_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the readings and alert once for each silence of a sensor of more than ten minutes."""
+    sink = run_to_end(spark, _readings(tables_dir), "silent_sensor_alerts",
+                      lambda s, out, ck: alerts.silence_alerts_stream(s, out, ck, available_now=True))
+    return alerts.read_silence_alerts(spark, sink)

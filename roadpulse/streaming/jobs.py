@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from roadpulse.config import timestamp_lit
@@ -21,7 +21,7 @@ from roadpulse.operators import checks
 from roadpulse.operators import window_metrics as wm
 from roadpulse.operators.measurements import filter_valid
 from roadpulse.schemas import AGGREGATES, READINGS, REGRESSION, names
-from roadpulse.sources.runs import commit_run, read_all_runs, read_latest
+from roadpulse.sources.runs import MAX_RUNS, commit_bounded, commit_run, committed_runs, read_all_runs, read_latest
 
 WINDOW_KEY = ["sensor_id", "window_start"]
 COPY_KEY = ["sensor_id", "measured_at", "value"]
@@ -35,7 +35,8 @@ def reading_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     return reader.parquet(path)
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_query(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that reads what there is and ends, or one that looks for new rows every half minute."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -48,14 +49,14 @@ def _batch_time() -> datetime:
 def ingest_readings(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Append valid readings, unchanged, to the measurements folder exactly once."""
     valid = filter_valid(stream).select(*names(READINGS))
-    return _start(valid.writeStream.format("parquet").option("path", sink).outputMode("append"),
+    return start_query(valid.writeStream.format("parquet").option("path", sink).outputMode("append"),
                   checkpoint, available_now)
 
 
-def _window_upsert(target: str, schema_names: list[str]):
+def _window_upsert(target: str, schema: StructType):
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("calculated_at", timestamp_lit(_batch_time())).select(*schema_names)
-        commit_run(rows, target)
+        rows = batch.withColumn("calculated_at", timestamp_lit(_batch_time())).select(*names(schema))
+        commit_bounded(rows, target, WINDOW_KEY, schema)
     return upsert
 
 
@@ -82,8 +83,8 @@ def window_aggregates_stream(stream: DataFrame, target: str, checkpoint: str, si
     metrics = _window_metrics(stream, size, TREND_THRESHOLD, retention)
     cols = [c for c in names(AGGREGATES) if c != "calculated_at"]
     updates = metrics.select(*cols)
-    writer = updates.writeStream.outputMode("update").foreachBatch(_window_upsert(target, names(AGGREGATES)))
-    return _start(writer, checkpoint, available_now)
+    writer = updates.writeStream.outputMode("update").foreachBatch(_window_upsert(target, AGGREGATES))
+    return start_query(writer, checkpoint, available_now)
 
 
 def local_regression_stream(stream: DataFrame, target: str, checkpoint: str, size: str = wm.HOUR,
@@ -93,8 +94,8 @@ def local_regression_stream(stream: DataFrame, target: str, checkpoint: str, siz
     metrics = _window_metrics(stream, size, threshold, retention)
     cols = [c for c in names(REGRESSION) if c != "calculated_at"]
     writer = metrics.select(*cols).writeStream.outputMode("update").foreachBatch(
-        _window_upsert(target, names(REGRESSION)))
-    return _start(writer, checkpoint, available_now)
+        _window_upsert(target, REGRESSION))
+    return start_query(writer, checkpoint, available_now)
 
 
 def quality_counts_stream(stream: DataFrame, target: str, checkpoint: str,
@@ -112,7 +113,7 @@ def quality_counts_stream(stream: DataFrame, target: str, checkpoint: str,
         batch.withColumn("check_status", status).coalesce(1).write.mode("overwrite").parquet(target)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(replace)
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def _earliest(readings: DataFrame) -> DataFrame:
@@ -128,8 +129,10 @@ def dedupe_stream(stream: DataFrame, target: str, checkpoint: str, available_now
     """
     def add(batch: DataFrame, batch_id: int) -> None:
         commit_run(_earliest(batch), target)
+        if len(committed_runs(batch.sparkSession, target)) > MAX_RUNS:
+            commit_run(read_distinct_readings(batch.sparkSession, target), target, complete=True)
 
-    return _start(stream.writeStream.foreachBatch(add), checkpoint, available_now)
+    return start_query(stream.writeStream.foreachBatch(add), checkpoint, available_now)
 
 
 def read_distinct_readings(spark: SparkSession, target: str) -> DataFrame:
@@ -151,5 +154,5 @@ def watermarked_windows_stream(stream: DataFrame, sink: str, checkpoint: str, la
     out = grouped.select("sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                          "records_count", "avg_cars_per_hour", "min_cars_per_hour", "max_cars_per_hour",
                          "stddev_cars_per_hour")
-    return _start(out.writeStream.format("parquet").option("path", sink).outputMode("append"),
+    return start_query(out.writeStream.format("parquet").option("path", sink).outputMode("append"),
                   checkpoint, available_now)

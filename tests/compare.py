@@ -25,6 +25,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         s = out[c]
         if s.dtype == object and any(isinstance(v, datetime.date) for v in s.dropna().head(5)):
             s = out[c] = pd.to_datetime(s)
+        if s.dtype == object and any(isinstance(v, (list, np.ndarray)) for v in s.dropna().head(5)):
+            s = out[c] = s.map(lambda v: tuple(v))
         if isinstance(s.dtype, pd.DatetimeTZDtype):
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
         if pd.api.types.is_datetime64_any_dtype(out[c]):

@@ -12,6 +12,7 @@ from roadpulse.operators import checks
 from roadpulse.operators import window_metrics as wm
 from roadpulse.operators.measurements import filter_valid
 from roadpulse.schemas import AGGREGATES, READINGS, REGRESSION
+from roadpulse.sources.runs import commit_bounded, committed_runs
 from roadpulse.streaming import jobs
 from tests.helpers import rows_of, split_in_arrival_order
 
@@ -111,3 +112,11 @@ def test_retention_closes_old_windows(spark, tmp_path):
                                       available_now=True, retention="2 hours").awaitTermination()
     got = jobs.read_windows(spark, f"{tmp_path}/sink", AGGREGATES).select("records_count").collect()
     assert [r.records_count for r in got] == [1, 1, 1]
+
+
+def test_a_long_stream_leaves_few_runs_to_read(spark, data_root, tmp_path):
+    rows = wm.local_regression(_batch(spark, data_root).limit(500))
+    for _ in range(6):
+        commit_bounded(rows, f"{tmp_path}/t", jobs.WINDOW_KEY, REGRESSION, most=3)
+        assert len(committed_runs(spark, f"{tmp_path}/t")) <= 3
+    assert rows_of(jobs.read_windows(spark, f"{tmp_path}/t", REGRESSION), ("calculated_at",)) == rows_of(rows, ("calculated_at",))
