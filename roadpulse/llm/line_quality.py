@@ -1,13 +1,15 @@
 """Line-first cleaning: drop lines that are not prose, then reject texts that lose too much.
 
-A line fails when it reads like a menu or stands in one, shouts, stutters, is strewn with symbols, goes on
-without any punctuation, or is a notice that sites repeat on every page. A document is rejected when failing lines held more than ``max_lost`` of its
-characters, when it has fewer than ``MIN_WORDS`` words, or when it mostly repeats itself.
+A line fails when it reads like a menu or stands in one, shouts, stutters, is strewn with symbols, goes on without any
+punctuation in a script that has it, or is a notice that sites repeat on every page. A document is rejected when failing
+lines held more than ``max_lost`` of its characters, when it has fewer than ``MIN_WORDS`` words, or when it mostly
+repeats itself.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +31,11 @@ _NOTICE = re.compile(
 UNBROKEN = 20
 #: So many entries make a menu.
 MENU = 3
-_PUNCTUATION = re.compile("[.!?,;:\u2026\u3001\u3002\uff01\uff0c\uff1a\uff1b\uff1f\u060c\u061b\u061f\u06d4\u0964]")
+# The marks of all scripts, but for those that set menu entries or references apart.
+_MARKS = "".join(chr(c) for c in range(0x80, 0x12000) if unicodedata.category(chr(c)) == "Po" and chr(c) not in "\u00a7\u00b6\u00b7\u2020\u2021\u2022")
+_PUNCTUATION = re.compile(f"[.!?,;:{_MARKS}]")
+#: Letters of other scripts; some of these write whole paragraphs without any mark.
+_OTHER_SCRIPT = re.compile("[^\\W\\d_\u0000-\u052f]")
 _BETWEEN_ENTRIES = re.compile(r"\s+[|/>\u00b7\u2022\u00bb\u203a\u2192]\s+")
 _LINK = re.compile(r"https?://\S+|www\.\S+|\[[^\]]*\]\([^)]*\)")
 _ENTRIES = frozenset(
@@ -74,9 +80,10 @@ def _form_fault(line: str) -> str | None:
     if len(entries) >= MENU and all(e[:1].isalpha() and len(e.split()) <= 3 for e in entries):
         return "navigation"
     known = sum(w.lower() in _ENTRIES for w in words)
-    if known >= MENU and 2 * known >= len(words):
+    # A title such as "News about sport and weather" has small words between; a menu has none.
+    if known >= MENU and (known == len(words) or 2 * known >= len(words) and all(w[0].isupper() for w in words)):
         return "navigation"
-    return "unbroken" if len(words) >= UNBROKEN else None
+    return "unbroken" if len(words) >= UNBROKEN and 4 * len(_OTHER_SCRIPT.findall(line)) < len(line) else None
 
 
 def menu_lines(lines: list[bytes]) -> set[int]:

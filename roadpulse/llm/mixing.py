@@ -1,9 +1,10 @@
 """Mix sources to target weights by thresholds on a hash, without sorting the documents.
 
-Documents of a source are ordered by a hash of their id. Word counts are summed by source and leading
+Documents of a source are ordered by a hash of their id and text. Word counts are summed by source and leading
 bits of the hash; running sums show in which bucket the source's budget ends. Only documents
 of that bucket are split by the next bits, and so on to the last bit. A document is taken if its
-hash lies below the threshold, so a smaller budget takes a subset of a larger one.
+hash lies below the threshold, so a smaller budget takes a subset of a larger one. Documents are taken whole: the
+one at the threshold only if that brings the source nearer to its target.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from roadpulse.llm.storage import stored
 #: Bits of the hash that each histogram adds: 64 in all.
 LEVELS = (13, 13, 13, 13, 12)
 WORD = r"[^\x20\x09-\x0D]+"
-SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 
 
 def count_words(text: str | Column) -> Column:
@@ -55,18 +55,17 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_repeats: int)
                     .otherwise(F.least("limit", F.col("weight") * F.col("level"))).alias("target")))
 
 
-def _sized(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_size", count_words("text")).withColumn("_hash", F.xxhash64(F.lit("mix"), "doc_id"))
+def _place() -> Column:
+    return F.xxhash64(F.lit("mix"), "doc_id", "text")
 
 
 def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
     """Per source, how its documents enter the mix.
 
     ``rounds`` times all of them, and once more those whose hash lies below ``threshold``; documents at
-    the threshold itself give ``edge_left`` of their ``edge_words`` words.
+    the threshold itself, which are copies of one, have ``edge_left`` words to give.
     """
-    sized = stored(_sized(docs).select("source", F.col("_size").alias("size"), F.col("_hash").alias("hash")),
-                   "mix-sizes")
+    sized = stored(docs.select("source", count_words("text").alias("size"), _place().alias("hash")), "mix-sizes")
     rounds = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = stored(source_targets(sized, weights, max_repeats).withColumn("rounds", rounds.cast("long"))
                   .withColumn("budget", F.round("target").cast("long") - F.col("rounds") * F.col("source_size")),
@@ -86,10 +85,10 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats:
         edge = stored(sums.withColumn("below", so_far - F.col("words"))
                       .where("below <= left AND below + words > left")
                       .select(F.col("source").alias("edge_source"), F.col("next").alias("bucket"),
-                              (F.col("left") - F.col("below")).alias("left"), "words"), "mix-edge")
+                              (F.col("left") - F.col("below")).alias("left")), "mix-edge")
     return plan.join(edge, F.col("source").eqNullSafe(F.col("edge_source")), "left").select(
         F.col("source").alias("_source"), "source_size", "target", "rounds", "budget",
-        F.col("bucket").alias("threshold"), F.col("left").alias("edge_left"), F.col("words").alias("edge_words"))
+        F.col("bucket").alias("threshold"), F.col("left").alias("edge_left"))
 
 
 def _unsigned(name: str) -> Column:
@@ -97,44 +96,46 @@ def _unsigned(name: str) -> Column:
     return F.col(name).bitwiseXOR(F.lit(-(1 << 63)))
 
 
-_PLAN_COLUMNS = ("_source", "rounds", "budget", "threshold", "edge_left", "edge_words", "_hash")
+def _numbered(copies: DataFrame) -> DataFrame:
+    """Add ``_copy``, which numbers the rows of each source from 1: within the parts they lie in, then over the parts."""
+    parts = stored(copies.withColumn("_part", F.spark_partition_id()), "mix-threshold")
+    nth = F.row_number().over(Window.partitionBy("_source", "_part").orderBy(F.lit(0)))
+    before = F.sum("count").over(Window.partitionBy("from").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = parts.groupBy(F.col("_source").alias("from"), F.col("_part").alias("part")).count().withColumn("before", before)
+    same = F.col("_source").eqNullSafe(F.col("from")) & (F.col("_part") == F.col("part"))
+    return (parts.withColumn("_copy", nth).join(starts, same)
+            .withColumn("_copy", F.col("_copy") + F.coalesce("before", F.lit(0))).drop("_part", "from", "part", "count", "before"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
     """Add how many words of each document the mix takes.
 
     Reads ``doc_id``, ``text`` and ``source`` and adds ``size``, ``source_size``, ``target`` (both of the source) and
-    ``taken``. A target above the source's size takes all its documents once or more, and some once
-    more. The document at the threshold is taken in part, so that the source's words match its target.
+    ``taken``, a multiple of ``size``. A target above the source's size takes all its documents once or more, and some once
+    more. A source's taken words differ from its target by at most half a document.
 
-    A null text has size 0 and nothing is taken from it; null is a source like any other. Rows with the same
-    ``doc_id`` share a hash, and at the threshold each gives an equal share. An empty table gives no rows.
-    Input columns named like an added one are replaced; all others are kept.
+    A null text has size 0 and nothing is taken from it; null is a source like any other, and so is a null ``doc_id``.
+    Repeated rows share a hash; at the threshold, as many of them are taken as come nearest to the target. An empty
+    table gives no rows. Input columns named like an added one are replaced; all others are kept.
     """
     plan = stored(mix_plan(docs, weights, max_repeats), "mix-plan")
-    once_more = (F.when(F.col("threshold").isNull(), F.when(F.col("budget") > 0, F.col("_size")).otherwise(0))
-                 .when(_unsigned("_hash") < _unsigned("threshold"), F.col("_size"))
-                 .when(F.col("_hash") == F.col("threshold"),
-                       F.floor(F.col("edge_left") * F.col("_size") / F.col("edge_words")))
-                 .otherwise(0))
-    return (_sized(docs.drop("size", "source_size", "target", "taken"))
-            .join(plan, F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("taken", (F.col("rounds") * F.col("_size") + once_more).cast("long"))
-            .withColumnRenamed("_size", "size").drop(*_PLAN_COLUMNS))
-
-
-def first_words(text: str | Column, n: Column) -> Column:
-    """``text`` up to and with its ``n``-th word, its white space unchanged."""
-    pieces = F.regexp_extract_all(text, F.lit(SPACED_WORD), F.lit(0))
-    return F.array_join(F.slice(pieces, F.lit(1), n.cast("int")), "")
+    placed = docs.drop("size", "source_size", "target", "taken").withColumn("_hash", _place()) \
+        .join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    at_threshold = F.coalesce(F.col("_hash") == F.col("threshold"), F.lit(False))
+    below = F.when(F.col("threshold").isNull(), F.col("budget") > 0).otherwise(_unsigned("_hash") < _unsigned("threshold"))
+    clear = placed.where(~at_threshold).withColumn("size", count_words("text")).withColumn("_more", below)
+    copies = _numbered(placed.where(at_threshold).withColumn("size", count_words("text")))
+    edge = copies.withColumn("_more", F.col("_copy") <= F.round(F.col("edge_left") / F.col("size"))).drop("_copy")
+    return (clear.unionByName(edge)
+            .withColumn("taken", (F.col("rounds") + F.col("_more").cast("long")) * F.col("size"))
+            .select(*[c for c in docs.columns if c not in ("size", "source_size", "target", "taken")],
+                    "size", "source_size", "target", "taken"))
 
 
 def write_out_mix(mixed: DataFrame) -> DataFrame:
-    """The mixed documents: each row of :func:`mix_sources` as often as it is taken, the last time perhaps in part.
+    """The mixed documents: each row of :func:`mix_sources` as often as it is taken, always whole.
 
     Column ``copy`` counts the repeats from 1. Rows that the mix leaves out go.
     """
-    copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
-    part = F.col("taken") - (F.col("copy") - 1) * F.col("size")
-    text = F.when(part < F.col("size"), first_words("text", part)).otherwise(F.col("text"))
-    return mixed.drop("copy").where("taken > 0").withColumn("copy", F.explode(copies)).withColumn("text", text)
+    copies = F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int"))
+    return mixed.drop("copy").where("taken > 0").withColumn("copy", F.explode(copies))

@@ -2,7 +2,7 @@
 
 The text gives a likelihood for each language. The language that the page declares, the ending of its
 address and its host are no proof, but they shift the odds: how much is learnt from the pages themselves,
-by summing the text's verdicts over each declared language, and over each host, its site and
+by summing the text's verdicts over each declared language, and over the other pages of each host, its site and
 its suffix. A host with few pages leans on its site, the site on the suffix, the suffix on all pages.
 """
 
@@ -121,21 +121,19 @@ def identify_languages(pages: DataFrame, docs: DataFrame, max_labelled: int = 20
     def totals(keys: list[str], name: str) -> DataFrame:
         return seen.groupBy(*keys).agg(*[F.sum(f"t{i}").alias(f"{name}{i}") for i in each])
 
-    def smoothed(table: DataFrame, name: str, broader: str) -> DataFrame:
-        """Each language's share, the broader level counting for some pages."""
-        size = sum((F.col(f"{name}{i}") for i in each), F.lit(PRIOR_PAGES))
-        return table.withColumns({f"{name}{i}": (F.col(f"{name}{i}") + PRIOR_PAGES * F.col(f"{broader}{i}")) / size
-                                  for i in each})
-
     row = seen.agg(*[F.sum(f"t{i}") for i in each]).first()
     overall = [((row[i] or 0.0) + 1) / (sum(v or 0.0 for v in row) + len(langs)) for i in each]
-    suffix = smoothed(totals(["suffix"], "s").withColumns({f"g{i}": F.lit(overall[i]) for i in each}), "s", "g")
-    site = smoothed(totals(["suffix", "site"], "d").join(suffix, "suffix"), "d", "s")
-    host = smoothed(totals(["site", "host"], "h").join(site, "site"), "h", "d").select("host", *[f"h{i}" for i in each])
     # How likely each language's pages are to declare what this page declares.
     said = totals(["declared"], "m").withColumns({f"m{i}": (F.col(f"m{i}") + 0.5) / (overall[i] * (
         sum(v or 0.0 for v in row)) + 1) for i in each})
-    joined = seen.join(host, "host").join(said, "declared")
+    joined = seen.join(totals(["suffix", "site", "host"], "h"), ["suffix", "site", "host"]) \
+        .join(totals(["suffix", "site"], "d"), ["suffix", "site"]).join(totals(["suffix"], "s"), "suffix").join(said, "declared") \
+        .withColumns({f"g{i}": F.lit(overall[i]) for i in each})
+    # Each level's share of a language among the other pages, where the broader level counts for some pages.
+    for name, broader in ("sg", "ds", "hd"):
+        others = sum((F.col(f"{name}{i}") - F.col(f"t{i}") for i in each), F.lit(PRIOR_PAGES))
+        joined = joined.withColumns({f"{name}{i}": (F.greatest(F.col(f"{name}{i}") - F.col(f"t{i}"), F.lit(0.0))
+                                                    + PRIOR_PAGES * F.col(f"{broader}{i}")) / others for i in each})
     posterior = _normalised([F.col(f"t{i}") * F.col(f"h{i}") * F.col(f"m{i}") for i in each])
 
     def best(values: list[Column]) -> Column:

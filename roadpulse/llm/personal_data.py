@@ -8,6 +8,7 @@ without a country code need a word such as "phone" nearby.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 from pyspark.sql import DataFrame
 
@@ -79,15 +80,34 @@ def _proposals(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _apart(spans: list[Span]) -> list[tuple[int, int]]:
+    """The stretches that ``spans`` cover, in order and without overlaps."""
+    found: list[tuple[int, int]] = []
+    for start, end in sorted(s[1:3] for s in spans):
+        if found and start < found[-1][1]:
+            found[-1] = found[-1][0], max(end, found[-1][1])
+        else:
+            found.append((start, end))
+    return found
+
+
 def find_personal_data(text: str) -> list[Span]:
     """Every span of personal data in ``text`` with its score."""
     kept: list[Span] = []
+    covered: list[tuple[int, int]] = []
+    now = KINDS[0]
     for kind, start, end in _proposals(text):
+        plain = kind in KINDS[:4]
+        if kind != now:
+            now, covered = kind, [] if plain else _apart(kept)
         near = text[max(0, start - NEAR):start] + " " + text[end:end + NEAR]
         score = round(_SCORE[kind] + 0.3 * bool(_CONTEXT[kind].search(near)), 2)
-        plain = kind in KINDS[:4]
-        if plain or score >= 0.5 and all(end <= s[1] or s[2] <= start for s in kept):
-            kept.append((kind, start, end, score, plain))
+        if not plain:
+            # Spans of one kind don't overlap, so only those of earlier kinds can be in the way.
+            before = bisect_left(covered, (end,)) - 1
+            if score < 0.5 or before >= 0 and covered[before][1] > start:
+                continue
+        kept.append((kind, start, end, score, plain))
     return kept
 
 

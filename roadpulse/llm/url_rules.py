@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 BITS_PER_RULE = 16
 PROBES = 4
+PART_WORDS = 4096
 #: 32 MB; longer lists share the words, and the exact join drops the extra possible hits.
 MAX_WORDS = 1 << 22
 
@@ -54,10 +55,16 @@ def _word_and_bits(key: Column, words: int) -> tuple[Column, Column]:
 def bloom_filter(keys: DataFrame, words: int) -> Column:
     """A filter over the column ``key`` as one array of 64-bit words, a constant to the query that uses it."""
     at, bits = _word_and_bits(F.col("key"), words)
-    filled = keys.select(at.cast("int").alias("at"), bits.alias("bits")).groupBy("at").agg(F.bit_or("bits").alias("bits"))
-    as_map = filled.agg(F.map_from_entries(F.collect_list(F.struct("at", "bits"))).alias("m"))
-    return as_map.select(F.transform(F.sequence(F.lit(0), F.lit(words - 1)), lambda i: F.coalesce(
-        F.element_at("m", i), F.lit(0).cast("long")))).scalar()
+    filled = keys.select(at.alias("at"), bits.alias("bits")).unionByName(
+        keys.sparkSession.range(words).select(F.col("id").alias("at"), F.lit(0).cast("long").alias("bits")))
+
+    def in_order(place: Column, content: str) -> Column:
+        return F.transform(F.array_sort(F.collect_list(F.struct(place.alias("at"), content))), lambda w: w[content])
+
+    # The words are put in order in parts, and then the parts.
+    parts = (filled.groupBy("at").agg(F.bit_or("bits").alias("bits")).groupBy(F.floor(F.col("at") / PART_WORDS).alias("part"))
+             .agg(in_order(F.col("at"), "bits").alias("words")))
+    return parts.agg(F.flatten(in_order(F.col("part"), "words"))).scalar()
 
 
 def might_contain(bloom: Column, words: int, key: Column) -> Column:

@@ -136,6 +136,8 @@ def test_line_faults():
     ("CHAPTER TWO", None),
     ("• two cups of flour", None),
     ("Weather News", None),
+    ("News about sport and weather", None),
+    ("Home About Us News Contact", "navigation"),
     ("See https://a.example/1 for the plan of the bridge.", None),
     ("Thanks", None),
     ("道路は工事のため閉鎖された。", None),
@@ -144,6 +146,31 @@ def test_lines_that_are_no_sentences(line, fault):
     assert line_fault(line.encode()) == fault
 
 
+# Each is one sentence, repeated to a paragraph of more words than a line may have without punctuation.
+PARAGRAPHS = {
+    "Latin": "The old bridge was closed, so we walked.", "Cyrillic": "Старый мост закрыли, и мы пошли пешком.",
+    "Greek": "Η παλιά γέφυρα έκλεισε, και πήγαμε με τα πόδια.", "Arabic": "أغلق الجسر القديم، فمشينا.",
+    "Hebrew": "הגשר הישן נסגר, והלכנו ברגל.", "Devanagari": "पुराना पुल बंद था।", "Bengali": "পুরানো সেতু বন্ধ ছিল।",
+    "Thai": "สะพานเก่า ปิดแล้ว เราจึงเดิน", "Khmer": "ស្ពានចាស់ ត្រូវបានបិទ។", "Burmese": "တံတားဟောင်း ပိတ်ထားသည်။",
+    "Ethiopic": "አሮጌው ድልድይ ተዘግቷል።", "Han": "旧桥关闭了，我们步行。", "Hangul": "오래된 다리가 닫혀서 우리는 걸었다.",
+    "Tamil": "பழைய பாலம் மூடப்பட்டது.", "Georgian": "ძველი ხიდი დაიკეტა.", "Lao": "ຂົວເກົ່າ ປິດແລ້ວ ພວກເຮົາຍ່າງ",
+}
+
+
+@pytest.mark.parametrize("script", PARAGRAPHS)
+def test_paragraphs_of_all_scripts_stay(script):
+    assert line_fault(" ".join(f"{PARAGRAPHS[script]} {i}" for i in range(12)).encode()) is None
+
+
+def test_verse_and_lists_stay(spark):
+    verse = "Under the bridge the water goes\nand where it ends nobody knows\nthe boats are tied the lamps are low\nand all the roads are white with snow"
+    items = "\n".join(f"- {n} {what}" for n, what in enumerate(["new lamps", "bags of salt", "road signs", "long ropes", "warm coats"]))
+    docs = spark.createDataFrame([(1, verse), (2, f"What the workers need\n{items}"), (2, f"What the workers need\n{items}")], "doc_id int, text string")
+    got = judge_lines(docs).collect()
+    assert len(got) == 3 and all(r.kept and r.clean_text == r.text for r in got)
+    assert judge_lines(docs.limit(0)).collect() == []
+
+
 def test_menus_over_several_lines(spark):
     prose = "The road was closed for repairs, and all the traffic took the old bridge over the river."
     menu = "Home\nNews\n\nRoad works\nAbout us\nContact"
@@ -194,6 +221,15 @@ def test_evidence_beside_the_text_decides_unclear_pages(spark):
     assert identify_languages(frame.limit(0), docs).collect() == []
 
 
+def test_a_page_is_no_evidence_for_itself(spark):
+    """Its host's other pages decide on an unclear page, and alone on its host it leans on the suffix."""
+    docs = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate([("the road is", "en"), ("die straße ist", "de")] * 20)],
+                                 "doc_id long, text string, lang string")
+    pages = [(i, f"http://a{i}.de/", "die straße ist") for i in range(30)] + [(50, "http://alone.de/", "the"), (51, "http://b.com/", "the road is")]
+    got = {r.page_id: r for r in identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), docs).collect()}
+    assert got[50].text_lang == "en" and got[50].lang == "de" and got[51].lang == "en"
+
+
 def test_visible_text_drops_markup():
     page = "<head><style>p{}</style></head><p>a &amp; b<!-- c --><nav>menu</nav><br>d<script>x</script>"
     assert visible_text(page).split() == ["a", "&", "b", "d"]

@@ -30,28 +30,39 @@ def test_each_source_meets_its_target(spark):
     for r in got:
         sizes[r.source] = sizes.get(r.source, 0) + r["size"]
         taken[r.source] = taken.get(r.source, 0) + r.taken
-        assert 0 <= r.taken <= 3 * r["size"]
+        assert r.taken in {n * r["size"] for n in range(4)}
     want = targets(sizes)
     assert len(got) == len(rows)
     for r in got:
         assert r.target == pytest.approx(want[r.source]) and r.source_size == sizes[r.source]
-    assert taken == {s: round(t) for s, t in want.items()}
+    largest = {s: max(r["size"] for r in got if r.source == s) for s in sizes}
+    assert all(abs(taken[s] - want[s]) <= largest[s] / 2 + 1 for s in sizes)
 
 
-def test_equal_ids_share_the_threshold(spark):
-    rows = [(1, "a b c", "s", None)] * 10 + [(2, "d " * 60, "t", None)]
-    got = mix_sources(docs_of(spark, rows), weights=(1, 9)).collect()
-    assert len({r.taken for r in got if r.source == "s"}) == 1
+@pytest.mark.parametrize("same", [1, None])
+def test_repeated_rows_are_taken_whole_and_near_the_target(spark, same):
+    rows = [(same, "a b c", "s", None)] * 100 + [(same, "d " * 600, "t", None)]
+    mixed = mix_sources(docs_of(spark, rows).repartition(5), weights=(2, 9))
+    got = [r for r in mixed.collect() if r.source == "s"]
+    assert len(got) == 100 and {r.taken for r in got} == {0, 3}
+    assert abs(sum(r.taken for r in got) - got[0].target) <= 1.5
 
 
-def test_written_documents_have_the_taken_words(spark):
-    rows = [(i, f" a{i}\n b  c ", "s" if i % 4 else "t", None) for i in range(40)]
-    mixed = mix_sources(docs_of(spark, rows))
+def test_reruns_agree(spark):
+    docs = docs_of(spark, [(i % 50, "w " * (i % 9), "b" if i % 3 else "c", None) for i in range(300)])
+    first, again = (sorted((r.doc_id, r["size"], r.source, r.taken) for r in mix_sources(d).collect())
+                    for d in (docs.repartition(2), docs.repartition(7)))
+    assert first == again
+
+
+def test_written_documents_are_whole(spark):
+    texts = {i: f" a{i}\n b  c " for i in range(40)} | {40: "long " * 200_000}
+    mixed = mix_sources(docs_of(spark, [(i, t, "s" if i % 4 else "t", None) for i, t in texts.items()]))
     want = {r.doc_id: r.taken for r in mixed.collect() if r.taken}
     got = {}
     for r in write_out_mix(mixed).collect():
         got[r.doc_id] = got.get(r.doc_id, 0) + len(r.text.split())
-        assert f" a{r.doc_id}\n b  c ".startswith(r.text)
+        assert r.text == texts[r.doc_id]
     assert got == want
 
 
