@@ -14,6 +14,7 @@ from roadpulse.functions.timeparts import hour_window_start, utc_date
 from roadpulse.operators import window_metrics as wm
 from roadpulse.operators.measurements import filter_valid, is_valid_reading
 from roadpulse.schemas import READINGS, REGRESSION
+from roadpulse.sources.layout import read_two_ways, write_two_ways
 from roadpulse.sources.runs import commit_run, last_cut, read_latest, read_ranges
 from roadpulse.sources.tables import read_readings, read_written
 from roadpulse.sources.days import DAY, with_day, write_days
@@ -150,3 +151,10 @@ def write_measurements_by_day_query(spark: SparkSession, tables_dir: str) -> Dat
     target = fresh_work_dir(spark, "write_measurements_by_day") + "/measurements"
     write_measurements_by_day(read_readings(spark, tables_dir, with_arrival=True), target)
     return read_measurements_by_day(spark, target)
+
+
+def write_measurements_two_ways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the valid readings so that queries by sensor and by day both skip most files, and read them back."""
+    target = fresh_work_dir(spark, "write_measurements_two_ways") + "/measurements"
+    write_two_ways(filter_valid(read_readings(spark, tables_dir, with_arrival=True)), target)
+    return read_two_ways(spark, target)

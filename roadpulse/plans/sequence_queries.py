@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import fit_quality, levels, overlaps, profiling, sequences, trends
+from roadpulse.operators import fit_quality, influence, levels, overlaps, profiling, sequences, trends
 from roadpulse.operators import window_metrics as wm
 from roadpulse.operators.measurements import filter_valid
-from roadpulse.sources.tables import read_readings
+from roadpulse.sources.tables import read_readings, read_table
 
 GAP_SECONDS = 600
 SESSION_GAP_SECONDS = 300
@@ -115,3 +115,9 @@ def level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filled_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly means without missing hours, for forecasts, correlation and export."""
     return levels.filled_hourly_series(_hourly_aggregates(spark, tables_dir))
+
+
+def delayed_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For stations within three kilometres, the delay at which unusual traffic at one best follows that at the other."""
+    stations = read_table(spark, tables_dir, "stations", ["sensor_id", "latitude", "longitude"])
+    return influence.delayed_influence(filled_hourly_series(spark, tables_dir), stations)
