@@ -1,54 +1,55 @@
-"""Forecasting a sensor's next hourly mean from its daily profile and the previous hour.
-
-The forecast is the sensor's training mean at that hour of day (its daily
-profile) plus a fitted share of the previous hour's departure from the profile:
-``pred = p(h) + beta * (prev - p(h - 1))``. ``beta`` is a least-squares estimate,
-kept only if it lowers the absolute error on the last part of the training
-period; otherwise the profile alone is used. Fitting is a few grouped
-aggregates over the hourly table.
+"""Forecasting a sensor's next hourly mean from its daily profile, the weekday and the previous hour.
+
+The forecast is what the sensor's profile says for that hour of day, times what is usual on that weekday over all
+sensors, plus a share of the previous hour's departure from the same expectation. Whether the weekday helps and how large
+the share is are chosen on weeks that the profile has not seen; then the profile is built from the whole
+training period. Fitting is a few grouped aggregates over the hourly table.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.config import timestamp_lit
-from roadpulse.functions.timeparts import utc_hour
+from roadpulse.functions.timeparts import utc_date, utc_hour
+
+#: Shares of the previous hour's departure that are tried.
+SHARES = [i / 10 for i in range(10)]
 
 
 def _features(hourly: DataFrame) -> DataFrame:
     prev = hourly.select("sensor_id", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_start"),
                          F.col("avg_cars_per_hour").alias("prev_avg"))
-    return hourly.select("sensor_id", "window_start", "avg_cars_per_hour",
-                         utc_hour("window_start").alias("hod"),
-                         F.dayofweek("window_start").alias("weekday")) \
-        .join(prev, ["sensor_id", "window_start"], "left")
+    weekday = F.weekday(utc_date("window_start"))
+    return hourly.select("sensor_id", "window_start", "avg_cars_per_hour", utc_hour("window_start").alias("hod"),
+                         weekday.alias("weekday")).join(prev, ["sensor_id", "window_start"], "left")
 
 
-def _profile(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _expected(rows: DataFrame, train: DataFrame) -> DataFrame:
+    """Add ``base`` and ``base_prev``: what the profiles of ``train`` say for the row's hour and for the one before."""
     by_hour = train.groupBy("sensor_id", "hod").agg(F.avg("avg_cars_per_hour").alias("p_hour"))
     by_sensor = train.groupBy("sensor_id").agg(F.avg("avg_cars_per_hour").alias("p_sensor"))
-    overall = train.agg(F.avg("avg_cars_per_hour").alias("p_all"))
-    return by_hour, by_sensor, overall
+    before = by_hour.select("sensor_id", F.pmod(F.col("hod") + 1, F.lit(24)).alias("hod"), F.col("p_hour").alias("p_prev_hour"))
+    fallback = F.coalesce("p_sensor", F.lit(train.agg(F.avg("avg_cars_per_hour")).first()[0]))
+    return rows.join(by_hour, ["sensor_id", "hod"], "left").join(before, ["sensor_id", "hod"], "left") \
+        .join(by_sensor, "sensor_id", "left").withColumn("base", F.coalesce("p_hour", fallback)) \
+        .withColumn("base_prev", F.coalesce("p_prev_hour", fallback))
 
 
-def _with_profile(rows: DataFrame, by_hour: DataFrame, by_sensor: DataFrame, overall: DataFrame) -> DataFrame:
-    prev_hour = by_hour.select("sensor_id", F.pmod(F.col("hod") + 1, F.lit(24)).alias("hod"),
-                               F.col("p_hour").alias("p_prev_hour"))
-    p_all = overall.first()["p_all"]
-    out = rows.join(by_hour, ["sensor_id", "hod"], "left").join(prev_hour, ["sensor_id", "hod"], "left") \
-        .join(by_sensor, ["sensor_id"], "left")
-    fallback = F.coalesce(F.col("p_sensor"), F.lit(p_all))
-    return out.withColumn("base", F.coalesce(F.col("p_hour"), fallback)) \
-        .withColumn("base_prev", F.coalesce(F.col("p_prev_hour"), fallback))
+def _weekday_factors(fitted: DataFrame) -> list[float]:
+    """For Monday to Sunday, the traffic of all sensors as a multiple of what their profiles say."""
+    sums = fitted.groupBy("weekday").agg((F.sum("avg_cars_per_hour") / F.nullif(F.sum("base"), F.lit(0.0))).alias("f")).collect()
+    known = {r.weekday: r.f for r in sums}
+    return [known.get(day) or 1.0 for day in range(7)]
 
 
-def _prediction(beta: float) -> F.Column:
-    correction = F.coalesce(F.col("prev_avg") - F.col("base_prev"), F.lit(0.0))
-    return F.col("base") + F.lit(beta) * correction
+def _prediction(share: float, weekdays: list[float] | None) -> Column:
+    factor = F.lit(1.0) if weekdays is None else F.element_at(F.array(*map(F.lit, weekdays)), F.col("weekday") + 1)
+    departure = F.coalesce(F.col("prev_avg") - F.col("base_prev") * factor, F.lit(0.0))
+    return F.greatest(F.col("base") * factor + F.lit(share) * departure, F.lit(0.0))
 
 
 def next_hour_forecast(hourly: DataFrame, split: datetime, validation: timedelta = timedelta(days=14)) -> DataFrame:
@@ -58,21 +59,16 @@ def next_hour_forecast(hourly: DataFrame, split: datetime, validation: timedelta
     ``sensor_id, window_start, predicted, actual``.
     """
     rows = _features(hourly)
-    cut = F.col("window_start") < timestamp_lit(split)
-    train, test = rows.where(cut), rows.where(~cut)
-    by_hour, by_sensor, overall = _profile(train)
-    fitted = _with_profile(train, by_hour, by_sensor, overall)
-    dev = F.col("avg_cars_per_hour") - F.col("base")
-    dev_prev = F.col("prev_avg") - F.col("base_prev")
-    sums = fitted.where(F.col("prev_avg").isNotNull()).agg(
-        F.sum(dev * dev_prev).alias("xy"), F.sum(dev_prev * dev_prev).alias("xx")).first()
-    beta_ls = (sums["xy"] / sums["xx"]) if sums["xx"] else 0.0
-    candidates = sorted({0.0, beta_ls, beta_ls / 2, max(0.0, min(1.0, beta_ls))})
-    held_out = fitted.where(F.col("window_start") >= timestamp_lit(split - validation))
-    errors = held_out.agg(*[F.avg(F.abs(_prediction(b) - F.col("avg_cars_per_hour"))).alias(f"e{i}")
-                            for i, b in enumerate(candidates)]).first()
-    scored = [(errors[f"e{i}"], i) for i in range(len(candidates)) if errors[f"e{i}"] is not None]
-    beta = candidates[min(scored)[1]] if scored else 0.0
-    predicted = _with_profile(test, by_hour, by_sensor, overall)
-    return predicted.select("sensor_id", "window_start", _prediction(beta).alias("predicted"),
-                            F.col("avg_cars_per_hour").alias("actual"))
+    train, test = (rows.where(c) for c in (F.col("window_start") < timestamp_lit(split), F.col("window_start") >= timestamp_lit(split)))
+    early = F.col("window_start") < timestamp_lit(split - validation)
+    seen = train.where(early)
+    unseen = _expected(train.where(~early), seen)
+    weekdays = _weekday_factors(_expected(seen, seen))
+    options = [(share, days) for days in (None, weekdays) for share in SHARES]
+    errors = unseen.agg(*[F.avg(F.abs(_prediction(*o) - F.col("avg_cars_per_hour"))) for o in options]).first()
+    best = min(range(len(options)), key=lambda i: (errors[i] if errors[i] is not None else 0.0, i))
+    share, days = options[best]
+    if days is not None:
+        days = _weekday_factors(_expected(train, train))
+    return _expected(test, train).select("sensor_id", "window_start", _prediction(share, days).alias("predicted"),
+                                         F.col("avg_cars_per_hour").alias("actual"))

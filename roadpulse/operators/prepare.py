@@ -47,16 +47,20 @@ class Period:
 
 @dataclass(frozen=True)
 class Preparation:
-    """Parameters of the preparation job."""
+    """Parameters of the preparation job.
+
+    Each month becomes a virtual sensor; months after the first ``max_sensors`` are out of the period. None sets no limit.
+    """
 
     start: date
     months: int = 5
     min_value: float = 1.0
     time_format: str | None = None
+    max_sensors: int | None = 5
 
     @property
     def period(self) -> Period:
-        return Period(self.start, self.months)
+        return Period(self.start, self.months if self.max_sensors is None else min(self.months, self.max_sensors))
 
 
 def parse_measurements(raw: DataFrame, time_format: str | None = None) -> DataFrame:

@@ -98,7 +98,8 @@ def sensor_coverage(readings: DataFrame) -> DataFrame:
 
 def value_histogram(readings: DataFrame, width: float = 250.0) -> DataFrame:
     """Per sensor, valid readings per fixed-width value bin (empty bins give no row)."""
-    lower = F.floor(F.col("value") / F.lit(width)).cast("double") * F.lit(width)
+    # A remainder is exact at any size, where a whole number of bins may not fit 64 bits.
+    lower = F.col("value") - F.col("value") % F.lit(width)
     return filter_valid(readings).groupBy("sensor_id", lower.alias("bin_lower")).agg(
         F.count(F.lit(1)).alias("readings"))
 

@@ -37,7 +37,7 @@ def day_shapes(series: DataFrame) -> DataFrame:
 def _arrays(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     shape = batch.column("shape")
     shape = shape.combine_chunks() if isinstance(shape, pa.ChunkedArray) else shape
-    return batch.column("id").to_numpy(), batch.column("day").to_numpy(), shape.flatten().to_numpy().reshape(batch.num_rows, -1)
+    return batch.column("id").to_numpy(), batch.column("day").to_numpy(), shape.flatten().to_numpy().reshape(batch.num_rows, HOURS)
 
 
 def nearest_earlier(days: np.ndarray, shapes: np.ndarray, among: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

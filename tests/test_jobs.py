@@ -14,7 +14,8 @@ from roadpulse.operators import prepare as prep_ops
 from roadpulse.operators import window_metrics as wm
 from roadpulse.operators.clusters import kmeans
 from roadpulse.operators.fit_quality import residual_outliers
-from roadpulse.operators.profiling import rollup_stats
+from roadpulse.operators.forecast import next_hour_forecast
+from roadpulse.operators.profiling import rollup_stats, value_histogram
 from roadpulse.plans import gate_queries, maintenance, prepare_queries
 from roadpulse.plans.prepare_job import prepare_to_csv
 from roadpulse.plans.window_job import ResultTables, backfill_missing_windows, gated_run, write_window_metrics
@@ -383,3 +384,27 @@ def test_months_shift_in_utc(spark):
         assert at.select(F.unix_seconds(shift_months("t", 1))).first()[0] == datetime(2025, 4, 1, 3, tzinfo=UTC).timestamp()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.mark.parametrize("limit, sensors", [(5, 5), (None, 7)])
+def test_seven_months_give_as_many_sensors_as_allowed(spark, limit, sensors):
+    rows = [("x", f"2025-0{month}-10 00:00:00", "5.0") for month in range(1, 9)]
+    prep = prep_ops.Preparation(date(2025, 1, 1), months=7, max_sensors=limit)
+    found = prep_ops.virtual_sensors(spark.createDataFrame(rows, "sensor_id string, measured_at string, value string"), prep)
+    assert sorted(r.sensor_id for r in found.collect()) == list(range(1, sensors + 1))
+
+
+def test_bins_of_any_size_of_value(spark):
+    values = [0.0, 249.9, 250.0, 1e22, 749.9999999999999]
+    rows = [(1, datetime(2025, 3, 1, tzinfo=UTC), v) for v in values]
+    found = value_histogram(spark.createDataFrame(rows, MEASUREMENTS)).collect()
+    assert sorted((r.bin_lower, r.readings) for r in found) == [(0.0, 2), (250.0, 1), (500.0, 1), (1e22, 1)]
+
+
+def test_forecast_learns_the_weekday(spark):
+    start = datetime(2025, 3, 3, tzinfo=UTC)
+    rows = [(s, start + timedelta(hours=h), (100.0 + 10 * (h % 24)) * (0.3 if h // 24 % 7 >= 5 else 1.0) * s)
+            for s in (1, 2) for h in range(0, 24 * 70, 2)]
+    hourly = spark.createDataFrame(rows, "sensor_id long, window_start timestamp, avg_cars_per_hour double")
+    found = next_hour_forecast(hourly, start + timedelta(days=56)).toPandas()
+    assert len(found) == 2 * 12 * 14 and (found.predicted - found.actual).abs().mean() < 0.05 * found.actual.mean()
