@@ -1,11 +1,12 @@
 """Near-duplicate documents by a MinHash forest and exact Jaccard similarity of word shingles.
 
-1. Copies of a text collapse to one. Each text gets signatures for ``trees`` prefix trees.
-2. Texts that share a prefix in any tree are candidates. The prefix starts at full depth and is
-   shortened until a pair at the threshold shares one with the wanted recall.
-3. Candidates that hang together form a cluster. Its texts meet in tasks of bounded size, which
-   count shared shingles exactly and return a row per text, never a row per pair. A large cluster is
-   dealt into blocks, and every two blocks meet once.
+1. Copies of a text collapse to one. Each text gets a sequence of MinHash values for each of ``trees`` prefix trees.
+2. In each tree texts are sorted by their sequences, so that a text stands beside those with which it shares the longest
+   beginning. Neighbours are candidates however short that beginning is, down to the length at which a pair at the
+   threshold meets in some tree with the wanted recall. Crowded places are thus told apart by long beginnings.
+3. Candidates whose MinHash values differ too much for the threshold are dropped. What still hangs together forms a
+   cluster. Its texts meet in tasks of bounded size, which count shared shingles exactly and return a row per text, never a
+   row per pair. A large cluster is dealt into blocks, and every two blocks meet once.
 4. Links join texts into classes.
 """
 
@@ -25,6 +26,8 @@ from roadpulse.llm.words import column_bytes, hash_words, mix, ngram_hashes, ran
 SHINGLE = 5
 TREES = 24
 MAX_DEPTH = 8
+#: Values that follow a prefix and put the texts of one prefix in order; 16 bits each, packed in a long.
+TAIL = 4
 #: Texts and shingles of one block; two blocks meet in a task.
 BLOCK_TEXTS = 1000
 BLOCK_SHINGLES = 1_000_000
@@ -52,33 +55,59 @@ def _shingles(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return out, n
 
 
-def _prints(texts: list[bytes], trees: int, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key of the whole word sequence, number of shingles, and prefix in each tree, for each text."""
+def _prints(texts: list[bytes], trees: int, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Key of the whole word sequence, number of shingles, and prefix and tail in each tree, for each text."""
     words, counts = hash_words(texts)
     ends = np.cumsum(counts)
     shingles, n = _shingles(words, counts)
     full = np.flatnonzero(n)
-    prefixes = np.zeros((len(texts), trees), dtype=np.uint64)
+    prefixes, tails = np.zeros((2, len(texts), trees), dtype=np.uint64)
     if len(full):
-        factors = np.random.default_rng(4).integers(0, 1 << 31, (trees, depth, 2), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+        factors = np.random.default_rng(4).integers(0, 1 << 31, (trees, depth + TAIL, 2), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
         low, first = shingles.astype(np.uint32), (np.cumsum(n) - n)[full]
         held = np.empty_like(low)
         for tree in range(trees):
-            prefix = np.full(len(full), tree, dtype=np.uint64)
-            for factor, shift in factors[tree]:
+            prefix, tail = np.full(len(full), tree, dtype=np.uint64), np.zeros(len(full), dtype=np.uint64)
+            for level, (factor, shift) in enumerate(factors[tree]):
                 np.multiply(low, factor, out=held)
                 np.bitwise_xor(held, shift, out=held)
-                prefix = mix(prefix + np.minimum.reduceat(held, first))
-            prefixes[full, tree] = prefix
-    return range_hash(words, ends - counts, ends), n, prefixes
+                least = np.minimum.reduceat(held, first).astype(np.uint64)
+                if level < depth:
+                    prefix = mix(prefix + least)
+                else:
+                    tail = tail << np.uint64(16) | mix(least) >> np.uint64(48)
+            prefixes[full, tree], tails[full, tree] = prefix, tail
+    return range_hash(words, ends - counts, ends), n, prefixes, tails
 
 
 def _print_batch(batch: pa.RecordBatch, trees: int, depth: int) -> pa.RecordBatch:
     parts = [_prints(block, trees, depth) for _, block in text_blocks(column_bytes(batch, "text"))]
-    key, n, prefixes = (np.concatenate(p) for p in zip(*parts))
-    lists = pa.ListArray.from_arrays(np.arange(0, prefixes.size + 1, trees, dtype=np.int32), prefixes.view(np.int64).ravel())
+    key, n, *forest = (np.concatenate(p) for p in zip(*parts))
+    prefixes, tails = (pa.ListArray.from_arrays(np.arange(0, values.size + 1, trees, dtype=np.int32), values.view(np.int64).ravel())
+                       for values in forest)
     return pa.record_batch({"doc": batch.column("doc"), "tag": batch.column("tag"), "key": pa.array(key.view(np.int64), mask=n == 0),
-                            "n": n.astype(np.int32), "prefixes": lists})
+                            "n": n.astype(np.int32), "prefixes": prefixes, "tails": tails})
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each two rows in a row that share their prefix."""
+    last = None
+    for batch in batches:
+        if last is not None:
+            batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+        if batch.num_rows:
+            prefix, key = batch.column("prefix").to_numpy(), batch.column("key").to_numpy()
+            met = np.flatnonzero((prefix[1:] == prefix[:-1]) & (key[1:] != key[:-1]))
+            last = batch.slice(batch.num_rows - 1)
+            yield pa.record_batch({"a": key[met], "b": key[met + 1]})
+
+
+def _alike(a: str, b: str, trees: int) -> Column:
+    """Share of the values in two texts' tails that agree, an estimate of their similarity."""
+    def agreeing(x: Column, y: Column) -> Column:
+        apart = x.bitwiseXOR(y)
+        return sum((F.shiftrightunsigned(apart, 16 * i).bitwiseAND(F.lit(0xFFFF)) == 0).cast("int") for i in range(TAIL))
+    return F.aggregate(F.zip_with(a, b, agreeing), F.lit(0), lambda total, n: total + n) / (trees * TAIL)
 
 
 def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
@@ -138,15 +167,23 @@ def _classes(docs: DataFrame, similarity: float, recall: float, trees: int) -> t
     def prints_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_print_batch(b, trees, depth) for b in batches if b.num_rows)
 
-    prints = stored(texts.mapInArrow(prints_of, "doc long, tag long, key long, n int, prefixes array<long>"), "prints")
+    prints = stored(texts.mapInArrow(prints_of, "doc long, tag long, key long, n int, prefixes array<long>, tails array<long>"), "prints")
     distinct = stored(prints.where("key IS NOT NULL").groupBy("key").agg(
         F.min(F.struct("doc", "tag")).alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"),
-        F.first("prefixes").alias("prefixes")).select("key", "first.*", "copies", "n", "prefixes"), "distinct-texts")
-
-    in_tree = distinct.select("key", F.explode("prefixes").alias("prefix"))
-    meeting = in_tree.groupBy("prefix").agg(F.min("key").alias("hub"), F.max("key").alias("other")).where("hub != other")
-    candidates = in_tree.join(meeting.select("prefix", "hub"), "prefix").select(F.col("key").alias("a"), F.col("hub").alias("b"))
-    cluster = connected_components(candidates)
+        F.first("prefixes").alias("prefixes"), F.first("tails").alias("tails"))
+        .select("key", "first.*", "copies", "n", "prefixes", "tails"), "distinct-texts")
+
+    in_tree = distinct.select("key", F.explode(F.arrays_zip("prefixes", "tails")).alias("t")) \
+        .select("key", F.col("t.prefixes").alias("prefix"), F.col("t.tails").alias("tail"))
+    meeting = in_tree.groupBy("prefix").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least != most")
+    shared = in_tree.join(meeting.select("prefix"), "prefix").repartitionByRange("prefix", "tail", "key") \
+        .sortWithinPartitions("prefix", "tail", "key")
+    met = shared.mapInArrow(_neighbours, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    # Estimates lie within five standard deviations of the true similarity.
+    least_alike = similarity - 5 * (similarity * (1 - similarity) / (trees * TAIL)) ** 0.5
+    sides = [distinct.select(F.col("key").alias(side), F.col("tails").alias(f"tails_{side}")) for side in "ab"]
+    candidates = met.join(sides[0], "a").join(sides[1], "b").where(_alike("tails_a", "tails_b", trees) >= least_alike)
+    cluster = connected_components(candidates.select("a", "b"))
     members = cluster.unionByName(cluster.select(F.col("root").alias("node"), "root").distinct())
     members = stored(members.join(distinct.select(F.col("key").alias("node"), "doc", "tag", "n"), "node"), "clusters")
 

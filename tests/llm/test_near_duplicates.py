@@ -128,3 +128,28 @@ def test_one_row_of_each_class_stays(spark):
     assert len([r for r in kept if r[1] in (b, b + " new")]) == 1
     assert sorted((r for r in kept if r[1] not in (b, b + " new")), key=str) == sorted(
         [(1, a, "w"), (3, c, "x"), (None, "other words", None), (7, None, "z"), (8, " ", "z")], key=str)
+
+
+def test_recall_at_the_default_setting_and_growth_with_shared_boilerplate(spark, monkeypatch):
+    """Pairs near the threshold among texts that all share a third of their words; only near copies may meet."""
+    pick = random.Random(11)
+    boilerplate = [f"notice{i}" for i in range(40)]
+    rows = []
+    for group in range(400):
+        base = [f"w{pick.randrange(10**6)}" for _ in range(80)]
+        for copy in range(2):
+            text = list(base)
+            for place in range(pick.randrange(2) * copy):
+                text[20 + 40 * place] = f"new{group}"
+            rows.append((len(rows), " ".join(boilerplate + text)))
+    compare = near_duplicates._compare
+
+    def counted(table, similarity):
+        assert table.num_rows <= 40
+        return compare(table, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.n_links for r in link_near_duplicates(docs).collect()}
+    want = {doc: links for doc, (_, links) in expected(rows, 0.8).items()}
+    assert sum(got.values()) >= 0.97 * sum(want.values()) > 0
