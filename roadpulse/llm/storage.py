@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.config import fresh_work_dir
 
 
+#: Rows that go to a Python task at once; texts are long.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to ``BATCH_ROWS`` rows, unless they are smaller already.
+
+    The setting stays: batches are formed when a result is read, not when it is declared.
+    """
+    rows = int(spark.conf.get(_BATCH_SETTING))
+    if not 0 < rows <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back."""
     path = fresh_work_dir(df.sparkSession, name)
