@@ -15,7 +15,7 @@ from roadpulse.llm.mixing import mix_sources, write_out_mix
 from roadpulse.llm.near_duplicates import keep_one_of_each_class
 from roadpulse.llm.personal_data import add_personal_data
 from roadpulse.llm.spans import mask_spans
-from roadpulse.llm.storage import stored
+from roadpulse.llm.storage import limit_batches, stored
 from roadpulse.sources.tables import read_table
 
 
@@ -28,7 +28,11 @@ def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop lines that are not prose, and documents that fail the quality rules."""
+    """Drop lines that are not prose, and documents that fail the quality rules.
+
+    This and all later stages send at most a thousand texts at once to Python; the session keeps that limit.
+    """
+    limit_batches(spark)
     return _with_text(judge_lines(docs).where("kept"), F.col("clean_text"), docs.columns)
 
 
@@ -63,7 +67,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents."""
+    """Apply all stages to the stored documents.
+
+    Documents without text go in the first stage. Of rows with the same text one stays, whatever their ids, and null ids are ids
+    like any other. An empty table gives an empty result.
+    """
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), "corpus-" + name.replace(" ", "-"))
