@@ -3,19 +3,22 @@ and day-partitioned measurement storage."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from roadpulse.config import fresh_work_dir, timestamp_lit
-from roadpulse.functions.timeparts import hour_window_start, utc_date
+from roadpulse.functions.timeparts import hour_window_start, month_floor, shift_months, utc_date
 from roadpulse.operators import window_metrics as wm
 from roadpulse.operators.measurements import filter_valid, is_valid_reading
-from roadpulse.schemas import READINGS, REGRESSION
+from roadpulse.operators.stored import latest_window_aggregates, latest_window_results
+from roadpulse.schemas import AGGREGATES, READINGS, REGRESSION, WINDOW_KEY
 from roadpulse.sources.layout import read_two_ways, write_two_ways
-from roadpulse.sources.runs import commit_run, last_cut, read_latest, read_ranges
+from roadpulse.sources.runs import commit_run, last_cut, read_all_runs, read_latest, read_ranges
 from roadpulse.sources.tables import read_readings, read_written
 from roadpulse.sources.days import DAY, with_day, write_days
 
@@ -118,6 +121,40 @@ def incremental_window_metrics_query(spark: SparkSession, tables_dir: str) -> Da
     return read_regression_target(spark, f"{work}/regression")
 
 
+def archive_results(table: str, archive: str, latest: Callable[[DataFrame], DataFrame], schema: T.StructType, spark: SparkSession,
+                    cutoff: datetime) -> None:
+    """Keep only each window's latest result in ``table``, and move windows that start before ``cutoff`` to ``archive``.
+
+    The archive is written first: a run that stops in between leaves windows in both, and the next run puts that right.
+    """
+    kept = latest(read_all_runs(spark, table, schema).select(*schema.fieldNames()))
+    old = F.col("window_start") < timestamp_lit(cutoff)
+    commit_run(kept.where(old), archive)
+    commit_run(kept.where(~old), table, complete=True)
+
+
+def archive_cutoff(*tables: DataFrame) -> datetime | None:
+    """The first day of the month before the one with the latest window; None if there is no window."""
+    starts = [t.select("window_start") for t in tables]
+    latest = reduce(DataFrame.unionByName, starts).agg(F.max("window_start").alias("t"))
+    micros = latest.select(F.unix_micros(shift_months(month_floor("t"), -1))).first()[0]
+    return None if micros is None else datetime.fromtimestamp(micros / 1e6, tz=timezone.utc)
+
+
+def archive_result_windows(spark: SparkSession, aggregates: str, regression: str, archive: str) -> DataFrame:
+    """Archive both result tables, which hold committed runs, and list where each window's latest result now lies."""
+    parts = {"aggregates": (aggregates, AGGREGATES, latest_window_aggregates), "regression": (regression, REGRESSION, latest_window_results)}
+    cutoff = archive_cutoff(*[read_all_runs(spark, table, schema) for table, schema, _ in parts.values()])
+    listed = []
+    for result, (table, schema, latest) in parts.items():
+        if cutoff is not None:
+            archive_results(table, f"{archive}/{result}", latest, schema, spark, cutoff)
+        for archived, place in ((False, table), (True, f"{archive}/{result}")):
+            rows = read_latest(spark, place, WINDOW_KEY, schema)
+            listed.append(rows.select(F.lit(result).alias("result"), *WINDOW_KEY, F.lit(archived).alias("archived"), "records_count", "calculated_at"))
+    return reduce(DataFrame.unionByName, listed)
+
+
 def touched_windows(arrived: DataFrame) -> DataFrame:
     """Distinct (sensor, hour window) of the valid readings among ``arrived``."""
     return filter_valid(arrived).select(
