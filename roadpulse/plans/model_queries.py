@@ -7,11 +7,11 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.config import ensure_checkpoint_dir
-from roadpulse.operators import clusters, forecast, levels, profiling
+from roadpulse.operators import clusters, forecast, levels, profiling, road_classes
 from roadpulse.operators import similar_days as days
 from roadpulse.operators import week_forecast
 from roadpulse.operators import window_metrics as wm
-from roadpulse.sources.tables import read_readings
+from roadpulse.sources.tables import read_readings, read_table
 
 CLUSTERS = 4
 FORECAST_FROM = datetime(2025, 5, 18, tzinfo=timezone.utc)
@@ -46,3 +46,15 @@ def next_week_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     hourly = wm.window_aggregates(read_readings(spark, tables_dir)) \
         .select("sensor_id", "window_start", "avg_cars_per_hour").checkpoint(eager=True)
     return week_forecast.forecast_weeks(hourly, FORECAST_WEEKS)
+
+
+def road_class_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, how well its daily profile fits its road class, and which class it fits best."""
+    stations = read_table(spark, tables_dir, "stations", ["sensor_id", "road_class"])
+    return road_classes.class_fit(profiling.daily_profile(read_readings(spark, tables_dir)), stations)
+
+
+def road_class_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily profile to expect at each station from other stations of its road class and lanes."""
+    stations = read_table(spark, tables_dir, "stations", ["sensor_id", "road_class", "lanes"])
+    return road_classes.class_forecast(profiling.daily_profile(read_readings(spark, tables_dir)), stations)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import similar_days as days
 from roadpulse.operators.influence import best_lag, delayed_influence, neighbours
+from roadpulse.operators.road_classes import class_forecast
 from roadpulse.operators.week_forecast import forecast_weeks
 from roadpulse.schemas import READINGS
 from roadpulse.sources.layout import read_two_ways, write_two_ways
@@ -123,3 +124,22 @@ def test_two_way_layout_keeps_every_row(spark, data_root, tmp_path):
     assert rows_of(read_two_ways(spark, f"{tmp_path}/t")) == rows_of(rows.select(*READINGS.fieldNames()))
     write_two_ways(rows.limit(0), f"{tmp_path}/t")
     assert read_two_ways(spark, f"{tmp_path}/t").count() == 0
+
+
+def test_class_forecast_uses_only_other_stations(spark):
+    pick = random.Random(9)
+    level = {"motorway": 900.0, "residential": 90.0}
+    stations = [(i, pick.choice([*level, None]), pick.choice([1, 2, None])) for i in range(60)]
+    readings = [(i, h, level.get(road, 400.0) * (1 + h / 24) * pick.uniform(0.9, 1.1), 10) for i, road, _ in stations if i % 6 for h in range(24) if h != i % 24]
+    table = spark.createDataFrame(stations, "sensor_id long, road_class string, lanes long")
+
+    def forecast(rows):
+        profile = spark.createDataFrame(rows, "sensor_id long, hour_of_day int, avg_value double, readings long")
+        return {(r.sensor_id, r.hour_of_day): (r.predicted, r.actual) for r in class_forecast(profile, table).collect()}
+
+    found = forecast(readings)
+    assert len(found) == 60 * 24 and {h for h in range(24) if found[0, h][1] is not None} == set()
+    assert np.mean([abs(p - a) / a for (i, _), (p, a) in found.items() if a and stations[i][1]]) < 0.2
+    changed = forecast([(i, h, 5.0 if i == 7 else v, n) for i, h, v, n in readings])
+    assert [changed[7, h][0] for h in range(24)] == pytest.approx([found[7, h][0] for h in range(24)])
+    assert len(forecast(readings[:23])) == 59 * 24
