@@ -176,9 +176,12 @@ def _classes(docs: DataFrame, similarity: float, recall: float, trees: int) -> t
     in_tree = distinct.select("key", F.explode(F.arrays_zip("prefixes", "tails")).alias("t")) \
         .select("key", F.col("t.prefixes").alias("prefix"), F.col("t.tails").alias("tail"))
     meeting = in_tree.groupBy("prefix").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least != most")
-    shared = in_tree.join(meeting.select("prefix"), "prefix").repartitionByRange("prefix", "tail", "key") \
-        .sortWithinPartitions("prefix", "tail", "key")
-    met = shared.mapInArrow(_neighbours, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    shared = in_tree.join(meeting.select("prefix", "least"), "prefix")
+    side_by_side = shared.drop("least").repartitionByRange("prefix", "tail", "key").sortWithinPartitions("prefix", "tail", "key") \
+        .mapInArrow(_neighbours, "a long, b long")
+    # Links to one text of each prefix add few candidates, and large groups of copies hang together by short paths.
+    met = side_by_side.unionByName(shared.select(F.col("key").alias("a"), F.col("least").alias("b")).where("a != b")) \
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     # Estimates lie within five standard deviations of the true similarity.
     least_alike = similarity - 5 * (similarity * (1 - similarity) / (trees * TAIL)) ** 0.5
     sides = [distinct.select(F.col("key").alias(side), F.col("tails").alias(f"tails_{side}")) for side in "ab"]

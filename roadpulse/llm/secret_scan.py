@@ -35,8 +35,13 @@ def load_vocabulary(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 
 def looks_random(encoding: tiktoken.Encoding, text: str, ratio: float) -> bool:
-    """Whether ``text`` mixes letters and digits and needs many tokens for its length."""
-    if not (re.search("[0-9]", text) and re.search("[A-Za-z]", text)):
+    """Whether ``text`` needs many tokens for its length; it mixes letters and digits or is letters alone.
+
+    Long words can come near the ratio, so letters alone must stay below nine tenths of it.
+    """
+    if text.isalpha():
+        ratio *= 0.9
+    elif not (re.search("[0-9]", text) and re.search("[A-Za-z]", text)):
         return False
     if _DIGEST.fullmatch(text) or _IDENTIFIER.fullmatch(text):
         return False
