@@ -47,9 +47,13 @@ def run_timestamp(at: datetime | None = None) -> datetime:
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def timestamp_lit(at: datetime) -> Column:
-    """A timestamp literal for an instant (naive values are taken as UTC), independent of the session zone."""
+def epoch_micros(at: datetime) -> int:
+    """Microseconds since the epoch of an instant; naive values are taken as UTC."""
     if at.tzinfo is None:
         at = at.replace(tzinfo=timezone.utc)
-    micros = (at - _EPOCH) // timedelta(microseconds=1)
-    return F.timestamp_micros(F.lit(micros))
+    return (at - _EPOCH) // timedelta(microseconds=1)
+
+
+def timestamp_lit(at: datetime) -> Column:
+    """A timestamp literal for an instant (naive values are taken as UTC), independent of the session zone."""
+    return F.timestamp_micros(F.lit(epoch_micros(at)))

@@ -15,26 +15,36 @@ GLOBAL_ORIGIN = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 #: Residuals below this share of the fitted value are rounding, not deviation.
 ROUNDING = 1e-9
+#: Share of a window's squares below which what the line leaves of them is not known from sums.
+BLURRED = 1e-6
 
 
 def residual_outliers(readings: DataFrame, size: str = wm.HOUR, k: float = 3.0) -> DataFrame:
-    """Valid readings more than ``k`` residual deviations off their window's fitted line.
+    """Valid readings more than ``k`` residual deviations off their window's fitted line, from three readings on.
 
-    Each reading is joined to its window's fit, and the squared residuals themselves are summed per
-    window, which stays exact on steep lines: s = sqrt(SSR / (n - 2)), from three readings on. Both
-    joins can be split when one window is large.
+    The deviation s = sqrt(SSR / (n - 2)) comes from the window's sums, so that each reading is joined to its window's fit once. Where
+    the line explains nearly everything, little is left of these sums but rounding; there the squared residuals
+    themselves are summed. The join can be split when one window is large.
     """
     pts = wm.windowed_points(readings, size)
-    fits = wm.with_fit(pts.groupBy(*wm.KEY).agg(*wm.window_aggregate_columns()), TREND_THRESHOLD) \
-        .where("records_count >= 3").select("sensor_id", "window_start", "intercept", "slope_per_second")
-    fitted = F.col("intercept") + F.col("slope_per_second") * F.col("x")
+    moments = pts.groupBy(*wm.KEY).agg(*wm.window_aggregate_columns())
+    left = F.col("syy") - F.col("slope_per_second") * F.col("sxy")
+    blurred = left <= F.lit(BLURRED) * (F.col("syy") + F.col("records_count") * F.col("mean_y") * F.col("mean_y") * F.lit(BLURRED))
+    fits = wm.with_fit(moments, TREND_THRESHOLD).where("records_count >= 3").select(
+        "sensor_id", "window_start", "intercept", "slope_per_second", blurred.alias("_blurred"),
+        F.sqrt(F.greatest(left, F.lit(0.0)) / (F.col("records_count") - 2)).alias("_s"))
     off = F.col("value") - F.col("fitted")
-    joined = pts.join(fits, ["sensor_id", "window_start"]).withColumn("fitted", fitted).withColumn(
-        "residual", F.when(F.abs(off) > F.lit(ROUNDING) * (F.abs("fitted") + 1), off).otherwise(0.0))
-    spread = joined.groupBy("sensor_id", "window_start").agg(
+
+    def residuals(fit: DataFrame) -> DataFrame:
+        return pts.join(fit, ["sensor_id", "window_start"]) \
+            .withColumn("fitted", F.col("intercept") + F.col("slope_per_second") * F.col("x")) \
+            .withColumn("residual", F.when(F.abs(off) > F.lit(ROUNDING) * (F.abs("fitted") + 1), off).otherwise(0.0))
+
+    near = residuals(fits.where("_blurred").drop("_s"))
+    spread = near.groupBy("sensor_id", "window_start").agg(
         F.sqrt(F.sum(F.col("residual") * F.col("residual")) / (F.count(F.lit(1)) - 2)).alias("_s"))
-    return joined.join(spread.where("_s > 0"), ["sensor_id", "window_start"]) \
-        .where(F.abs("residual") > F.lit(k) * F.col("_s")).select(
+    return residuals(fits.where("NOT _blurred")).unionByName(near.join(spread, ["sensor_id", "window_start"])) \
+        .where((F.col("_s") > 0) & (F.abs("residual") > F.lit(k) * F.col("_s"))).select(
         "sensor_id", "measured_at", "value", "window_start", "fitted", "residual")
 
 
