@@ -210,7 +210,7 @@ def _shard(table: pa.Table) -> pa.RecordBatch:
     spine = np.zeros(nodes, bool)
     spine[np.concatenate(paths)] = True
     saved = np.where(spine, 0, (convs - 1) * own)
-    sums = {"convs": ends.copy(), "children": trie.children(~spine), "leaves": np.zeros(nodes, np.int64), "saved": np.zeros(nodes, np.int64)}
+    sums = {"convs": ends.copy(), "children": trie.children(~spine)} | {s: np.zeros(nodes, np.int64) for s in ("leaves", "saved")}
     # What hangs on the two sequences: whole subtrees, each counted at the node that holds it.
     top = np.flatnonzero(~spine & spine[trie.parent])
     for name, values in (("convs", convs), ("leaves", trie.leaves), ("saved", trie.below(saved))):

@@ -32,7 +32,8 @@ UNBROKEN = 20
 #: So many entries make a menu.
 MENU = 3
 # The marks of all scripts, but for those that set menu entries or references apart.
-_MARKS = "".join(chr(c) for c in range(0x80, 0x12000) if unicodedata.category(chr(c)) == "Po" and chr(c) not in "\u00a7\u00b6\u00b7\u2020\u2021\u2022")
+_MARKS = "".join(c for c in map(chr, range(0x80, 0x12000))
+                 if unicodedata.category(c) == "Po" and c not in "\u00a7\u00b6\u00b7\u2020\u2021\u2022")
 _PUNCTUATION = re.compile(f"[.!?,;:{_MARKS}]")
 #: Letters of other scripts; some of these write whole paragraphs without any mark.
 _OTHER_SCRIPT = re.compile("[^\\W\\d_\u0000-\u052f]")
