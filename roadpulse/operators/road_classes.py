@@ -37,7 +37,8 @@ def class_fit(profile: DataFrame, stations: DataFrame) -> DataFrame:
     levels = full_profiles(profile).join(stations.select("sensor_id", "road_class"), "sensor_id", "left")
     sensors = levels.groupBy("sensor_id", "road_class").agg(F.array_sort(F.collect_list(F.struct("hour_of_day", "level"))).alias("v")) \
         .select("sensor_id", "road_class", F.col("v.level").alias("v"))
-    sums = levels.where("road_class IS NOT NULL").groupBy("road_class", "hour_of_day").agg(F.sum("level").alias("s"), F.count("*").alias("n"))
+    sums = levels.where("road_class IS NOT NULL").groupBy("road_class", "hour_of_day").agg(
+        F.sum("level").alias("s"), F.count("*").alias("n"))
     classes = sums.groupBy("road_class").agg(F.array_sort(F.collect_list(F.struct("hour_of_day", "s"))).alias("s"), F.first("n").alias("n"))
     # One row with 24 sums for each class, of which there are a few.
     listed = classes.agg(F.array_sort(F.collect_list(F.struct("road_class", F.col("s.s").alias("s"), "n"))).alias("classes"))
@@ -45,16 +46,21 @@ def class_fit(profile: DataFrame, stations: DataFrame) -> DataFrame:
     def measured(c: Column) -> Column:
         own = c["road_class"].eqNullSafe(F.col("road_class"))
         others = c["n"] - own.cast("int")
-        centre = F.when(own, F.zip_with(c["s"], F.col("v"), lambda s, v: (s - v) / others)).otherwise(F.transform(c["s"], lambda s: s / others))
-        return F.struct(F.when(others > 0, _distance(centre, F.col("v"))).alias("distance"), (~own).alias("other"), c["road_class"].alias("name"))
+        without_own = F.zip_with(c["s"], F.col("v"), lambda s, v: (s - v) / others)
+        centre = F.when(own, without_own).otherwise(F.transform(c["s"], lambda s: s / others))
+        return F.struct(F.when(others > 0, _distance(centre, F.col("v"))).alias("distance"), (~own).alias("other"),
+                        c["road_class"].alias("name"))
 
-    found = sensors.join(F.broadcast(listed)).withColumn("found", F.filter(F.transform("classes", measured), lambda c: c["distance"].isNotNull())) \
+    found = sensors.join(F.broadcast(listed)) \
+        .withColumn("found", F.filter(F.transform("classes", measured), lambda c: c["distance"].isNotNull())) \
         .withColumn("least", F.array_min(F.transform("found", lambda c: c["distance"])))
     near = F.filter("found", lambda c: c["distance"] <= F.col("least") + _TIE)
-    best = F.array_min(F.transform(near, lambda c: F.struct(c["other"].alias("other"), c["name"].alias("name"), c["distance"].alias("distance"))))
+    best = F.array_min(F.transform(near, lambda c: F.struct(
+        c["other"].alias("other"), c["name"].alias("name"), c["distance"].alias("distance"))))
     own = F.get(F.filter("found", lambda c: ~c["other"]), F.lit(0))
-    return found.withColumn("best", best).select("sensor_id", "road_class", own["distance"].alias("own_distance"),
-                                                 F.col("best.name").alias("closest_class"), F.col("best.distance").alias("closest_distance"))
+    return found.withColumn("best", best).select(
+        "sensor_id", "road_class", own["distance"].alias("own_distance"), F.col("best.name").alias("closest_class"),
+        F.col("best.distance").alias("closest_distance"))
 
 
 def class_forecast(profile: DataFrame, stations: DataFrame) -> DataFrame:

@@ -143,7 +143,8 @@ def similar_days(series: DataFrame, recall: float = 0.95, max_rounds: int = 12)
             .agg(F.avg((F.coalesce("distance", F.lit(np.inf)) > F.col("least") + _CLOSE).cast("double"))).first()[0]
         if (missed or 0.0) <= 1 - recall:
             break
-    leaders = first.select("shape", F.col("f.day").alias("first_day"), F.col("f.sensor_id").alias("first_sensor"), F.col("f.id").alias("leader"))
+    leaders = first.select("shape", F.col("f.day").alias("first_day"), F.col("f.sensor_id").alias("first_sensor"),
+                           F.col("f.id").alias("leader"))
     matched = found.join(shapes.select(F.col("id").alias("match"), F.col("sensor_id").alias("match_sensor_id"),
                                        F.col("day").alias("match_day")), "match").select(
         F.col("id").alias("leader"), "match_sensor_id", "match_day", "distance")

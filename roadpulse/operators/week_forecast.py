@@ -59,9 +59,10 @@ class Smoother:
             self.trend += self.trend_gain * ((level - self.level) / (hour - self.last) - self.trend)
         self.level, self.last = level, hour
         base = np.maximum(level * self.fleet[at], _TINY)
-        self.hours[at] += (np.clip(value / (base * self.days[day]), 0, _MOST) - self.hours[at]) / (self.seen_hours[at] + 1 + self.day_weight)
-        self.days[day] += (np.clip(value / (base * np.maximum(self.hours[at], _TINY)), 0, _MOST) - self.days[day]) / (
-            self.seen_days[day] + 1 + self.week_weight)
+        of_day = np.clip(value / (base * self.days[day]), 0, _MOST)
+        self.hours[at] += (of_day - self.hours[at]) / (self.seen_hours[at] + 1 + self.day_weight)
+        of_week = np.clip(value / (base * np.maximum(self.hours[at], _TINY)), 0, _MOST)
+        self.days[day] += (of_week - self.days[day]) / (self.seen_days[day] + 1 + self.week_weight)
         self.seen_hours[at] += 1
         self.seen_days[day] += 1
         self.seen += 1
@@ -99,7 +100,8 @@ def forecast_weeks(hourly: DataFrame, starts: Sequence[datetime]) -> DataFrame:
     """
     begins = [int(s.astimezone(timezone.utc).timestamp()) // 3600 for s in starts]
     fleets = [_fleet_rhythm(hourly, s) for s in starts]
-    series = hourly.select("sensor_id", F.floor(F.unix_seconds("window_start") / 3600).alias("hour"), F.col("avg_cars_per_hour").alias("value"))
+    series = hourly.select("sensor_id", F.floor(F.unix_seconds("window_start") / 3600).alias("hour"),
+                           F.col("avg_cars_per_hour").alias("value"))
 
     def columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         table = table.sort_by("hour")

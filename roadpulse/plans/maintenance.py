@@ -143,7 +143,8 @@ def archive_cutoff(*tables: DataFrame) -> datetime | None:
 
 def archive_result_windows(spark: SparkSession, aggregates: str, regression: str, archive: str) -> DataFrame:
     """Archive both result tables, which hold committed runs, and list where each window's latest result now lies."""
-    parts = {"aggregates": (aggregates, AGGREGATES, latest_window_aggregates), "regression": (regression, REGRESSION, latest_window_results)}
+    parts = {"aggregates": (aggregates, AGGREGATES, latest_window_aggregates),
+             "regression": (regression, REGRESSION, latest_window_results)}
     cutoff = archive_cutoff(*[read_all_runs(spark, table, schema) for table, schema, _ in parts.values()])
     listed = []
     for result, (table, schema, latest) in parts.items():
@@ -151,7 +152,8 @@ def archive_result_windows(spark: SparkSession, aggregates: str, regression: str
             archive_results(table, f"{archive}/{result}", latest, schema, spark, cutoff)
         for archived, place in ((False, table), (True, f"{archive}/{result}")):
             rows = read_latest(spark, place, WINDOW_KEY, schema)
-            listed.append(rows.select(F.lit(result).alias("result"), *WINDOW_KEY, F.lit(archived).alias("archived"), "records_count", "calculated_at"))
+            listed.append(rows.select(F.lit(result).alias("result"), *WINDOW_KEY, F.lit(archived).alias("archived"),
+                                      "records_count", "calculated_at"))
     return reduce(DataFrame.unionByName, listed)
 
 
