@@ -343,7 +343,7 @@ def test_twelve_months_give_twelve_series(spark):
     lines = [("f", i, "1", f"2024-{i:02d}-03 00:00:00", "5.0", None, None) for i in range(1, 13)]
     raw = spark.createDataFrame(lines, "file_name string, line_no long, sensor_id string, measured_at string, value string, "
                                        "lane string, note string")
-    got = prep_ops.virtual_sensors(raw, prep_ops.Preparation(start=date(2024, 1, 1), months=12))
+    got = prep_ops.virtual_sensors(raw, prep_ops.Preparation(start=date(2024, 1, 1), months=12, max_sensors=None))
     assert sorted(r.sensor_id for r in got.collect()) == list(range(1, 13))
 
 
