@@ -32,7 +32,7 @@ def _hourly_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gap_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silences over ten minutes between a sensor's consecutive valid readings."""
-    return sequences.reporting_gaps(_instants(spark, tables_dir), GAP_SECONDS)
+    return sequences.reporting_gaps(filter_valid(read_readings(spark, tables_dir)), GAP_SECONDS)
 
 
 def session_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

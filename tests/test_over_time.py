@@ -10,6 +10,7 @@ from roadpulse.functions.timeparts import utc_date
 from roadpulse.operators.asof import last_known_before
 from roadpulse.operators.measurements import filter_valid
 from roadpulse.operators.overlaps import simultaneous_groups
+from roadpulse.operators.sequences import reporting_gaps
 from roadpulse.operators.silence import merge_life, signs_of_life, silences
 from roadpulse.operators.summaries import active_sensors, hourly_summaries, merge_summaries, quantile
 from roadpulse.schemas import READINGS
@@ -122,3 +123,31 @@ def test_periods_from_stored_summaries_are_close_to_exact(spark, data_root):
         for p, value in ((0.5, r.p50), (0.95, r.p95)):
             assert values.where(F.col("value") < value).count() <= (p + 0.02) * r.readings
             assert values.where(F.col("value") <= value).count() >= (p - 0.02) * r.readings
+
+
+def sparse_readings(seed, silence):
+    """Microseconds since the epoch and values per sensor, with steps just below, at and above ``silence`` seconds."""
+    pick = random.Random(seed)
+    found = {}
+    for sensor, time in ((1, -3 * 86_400_000_000), (2, 1_740_787_199_999_999), (3, 86_400_000_000 - silence * 1_000_000)):
+        found[sensor] = rows = []
+        for _ in range(400):
+            rows.append((time, float(pick.randrange(9))))
+            time += pick.choice([0, 1, 900_000, 40_000_000, *(silence * 1_000_000 + d for d in (-1, 0, 1)), 7 * silence * 1_000_000])
+    return found
+
+
+def reading_table(spark, readings):
+    rows = [(sensor, *r) for sensor, found in readings.items() for r in found]
+    return spark.createDataFrame(rows, "sensor_id long, us long, value double").selectExpr(
+        "sensor_id", "timestamp_micros(us) AS measured_at", "value")
+
+
+@pytest.mark.parametrize("silence", [1, 600])
+def test_gaps_equal_a_plain_search(spark, silence):
+    readings = sparse_readings(silence, silence)
+    got = reporting_gaps(reading_table(spark, readings), silence).selectExpr(
+        "sensor_id", "unix_micros(gap_start)", "unix_micros(gap_end)", "gap_seconds").collect()
+    want = [(sensor, a, b, (b - a) / 1e6) for sensor, rows in readings.items() for (a, _), (b, _) in zip(rows, rows[1:])
+            if b - a > silence * 1_000_000]
+    assert sorted(map(tuple, got)) == want

@@ -4,7 +4,7 @@ import pytest
 
 from roadpulse.operators import prepare as prep_ops
 from roadpulse.operators import window_metrics as wm
-from roadpulse.plans import prepare_queries
+from roadpulse.plans import prepare_queries, sequence_queries
 
 
 def _plan(df) -> str:
@@ -36,3 +36,9 @@ def test_reports_push_sensor_filter_into_scan(spark, data_root):
     from roadpulse.plans import stored_queries
     plan = _plan(stored_queries.avg_series(spark, f"{data_root}/sf0.001"))
     assert "In(sensor_id, [3,4,5])" in plan
+
+
+@pytest.mark.parametrize("query", [sequence_queries.gap_detection])
+def test_silences_shuffle_time_slots_instead_of_readings(spark, data_root, query):
+    below_first_shuffle = _plan(query(spark, f"{data_root}/sf0.001")).split("Exchange ")[-1]
+    assert "partial_min(measured_at" in below_first_shuffle
