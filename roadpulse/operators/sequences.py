@@ -80,26 +80,22 @@ def reporting_gaps(valid: DataFrame, min_gap_seconds: float = 600.0) -> DataFram
                         ((F.unix_micros("first") - F.unix_micros("previous")) / F.lit(1e6)).alias("gap_seconds"))
 
 
-def sessions(instants: DataFrame, gap_seconds: float = 300.0) -> DataFrame:
-    """Reporting sessions: a new one starts at the first reading and after each silence >= gap.
-
-    ``instants`` holds ``n`` readings and their ``total`` per row.
-    """
-    found = segments(_as_parts(instants), silence_micros=int(gap_seconds * 1_000_000), totals=["n", "total"])
+def sessions(valid: DataFrame, gap_seconds: float = 300.0) -> DataFrame:
+    """Sessions of valid readings: a new one starts at a sensor's first reading and after each silence >= gap."""
+    silence = int(gap_seconds * 1_000_000)
+    found = segments(bursts(valid, silence), silence_micros=silence, totals=["n", "total"])
     return found.select("sensor_id", F.col("first").alias("first_reading"), F.col("last").alias("last_reading"),
                         F.col("n").alias("readings"), (F.col("total") / F.col("n")).alias("avg_value"))
 
 
-def _as_parts(instants: DataFrame) -> DataFrame:
-    return instants.withColumns({"first": F.col("measured_at"), "last": F.col("measured_at")})
-
-
 def zero_runs(instants: DataFrame, min_readings: int = 3) -> DataFrame:
     """Maximal runs of consecutive zero readings per sensor with at least ``min_readings``.
 
     ``instants`` holds one row per sensor and time, spread by :func:`bucket_by_time`.
     """
-    found = segments(_as_parts(instants).withColumn("n", F.lit(1)), kind=F.col("value") == 0.0, totals=["n"])
+    time = F.col("measured_at")
+    parts = instants.withColumns({"first": time, "last": time, "n": F.lit(1)})
+    found = segments(parts, kind=F.col("value") == 0.0, totals=["n"])
     return found.where(F.col("kind") & (F.col("n") >= min_readings)).select(
         "sensor_id", F.col("first").alias("outage_start"), F.col("last").alias("outage_end"),
         F.col("n").alias("zero_readings"))

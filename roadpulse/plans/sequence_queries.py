@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadpulse.operators import fit_quality, influence, levels, overlaps, profiling, sequences, trends
 from roadpulse.operators import window_metrics as wm
@@ -15,13 +14,6 @@ SESSION_GAP_SECONDS = 300
 MIN_OUTAGE_READINGS = 3
 
 
-def _instants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid readings collapsed to one row per (sensor, time) with their count and sum."""
-    valid = sequences.bucket_by_time(filter_valid(read_readings(spark, tables_dir)))
-    return valid.groupBy("sensor_id", "_b", "measured_at").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"))
-
-
 def _hourly_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wm.local_regression(read_readings(spark, tables_dir))
 
@@ -37,7 +29,7 @@ def gap_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reporting sessions split by silences of five minutes or more."""
-    return sequences.sessions(_instants(spark, tables_dir), SESSION_GAP_SECONDS)
+    return sequences.sessions(filter_valid(read_readings(spark, tables_dir)), SESSION_GAP_SECONDS)
 
 
 def outage_periods(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from roadpulse.functions.timeparts import utc_date
 from roadpulse.operators.asof import last_known_before
 from roadpulse.operators.measurements import filter_valid
 from roadpulse.operators.overlaps import simultaneous_groups
-from roadpulse.operators.sequences import reporting_gaps
+from roadpulse.operators.sequences import reporting_gaps, sessions
 from roadpulse.operators.silence import merge_life, signs_of_life, silences
 from roadpulse.operators.summaries import active_sensors, hourly_summaries, merge_summaries, quantile
 from roadpulse.schemas import READINGS
@@ -151,3 +151,16 @@ def test_gaps_equal_a_plain_search(spark, silence):
     want = [(sensor, a, b, (b - a) / 1e6) for sensor, rows in readings.items() for (a, _), (b, _) in zip(rows, rows[1:])
             if b - a > silence * 1_000_000]
     assert sorted(map(tuple, got)) == want
+
+
+@pytest.mark.parametrize("silence", [1, 300])
+def test_sessions_equal_a_plain_search(spark, silence):
+    readings = sparse_readings(silence, silence)
+    got = sessions(reading_table(spark, readings), silence).selectExpr(
+        "sensor_id", "unix_micros(first_reading)", "unix_micros(last_reading)", "readings", "avg_value * readings").collect()
+    want = []
+    for sensor, rows in readings.items():
+        starts = [i for i, (time, _) in enumerate(rows) if i == 0 or time - rows[i - 1][0] >= silence * 1_000_000]
+        for a, b in zip(starts, [*starts[1:], len(rows)]):
+            want.append((sensor, rows[a][0], rows[b - 1][0], b - a, pytest.approx(sum(v for _, v in rows[a:b]))))
+    assert sorted(map(tuple, got)) == want

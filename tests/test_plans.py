@@ -38,7 +38,7 @@ def test_reports_push_sensor_filter_into_scan(spark, data_root):
     assert "In(sensor_id, [3,4,5])" in plan
 
 
-@pytest.mark.parametrize("query", [sequence_queries.gap_detection])
+@pytest.mark.parametrize("query", [sequence_queries.gap_detection, sequence_queries.session_windows])
 def test_silences_shuffle_time_slots_instead_of_readings(spark, data_root, query):
     below_first_shuffle = _plan(query(spark, f"{data_root}/sf0.001")).split("Exchange ")[-1]
     assert "partial_min(measured_at" in below_first_shuffle
